@@ -17,6 +17,31 @@ from eventide.functions.text import DIGITS, SIGNED_DIGITS
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+# Parser options for standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
+
+
+def is_object(text: Column) -> Column:
+    """True when ``text`` is exactly one standard JSON object."""
+    return F.coalesce(parse_object(text).isNotNull(), F.lit(False))
+
+
+def integer_list(text: Column, sql_type: str = "int") -> tuple[Column, Column]:
+    """Read a JSON array (given as its JSON text) of integers; empty reads as null.
+
+    ``bad`` is true when the text is present but is not an array, or holds an
+    element that is not an integer (JSON integer or digit string) in range.
+    """
+    arr = F.when(text.startswith("["), F.from_json(text, "array<string>", STRICT_JSON))
+
+    def elem(e: Column) -> Column:
+        return F.when(e.rlike(SIGNED_DIGITS), e.try_cast(sql_type))
+
+    values = F.transform(arr, elem)
+    bad = text.isNotNull() & (arr.isNull() | F.exists(values, lambda x: x.isNull()))
+    return F.when(~bad & (F.size(values) > 0), values), bad
+
+
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
     v = F.try_parse_json(text)

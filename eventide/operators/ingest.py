@@ -13,9 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import json as J
-from eventide.functions.text import has_text, is_blank, split_keep_leading, strict_long
+from eventide.functions.text import has_text, is_blank, split_keep_leading, strict_int, strict_long
 from eventide.schemas import TAG_BODY_FIELDS
 
+# Body fields read as text so that each value's JSON spelling is kept.
+TAG_BODY_TEXT_SCHEMA = (
+    "bizType string, cityId string, vehicleId string, eventTime string, opStatus string, "
+    "allTagIds string, tagId string, tagName string, tagType string, eventType string"
+)
+CHAT_TEXT_SCHEMA = "chatroomId string, handleResult string, msgType string, createTime string"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few, large files over the cluster before CPU-heavy work.
+
+    A feed landed as one file is read by one task; when a frame has fewer
+    partitions than the default parallelism it is redistributed round-robin.
+    Inputs of many files are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
 _V = "_body_v"
 
 
@@ -44,34 +64,39 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
     integer field that is neither a JSON integer nor a digit string in range,
     or has a non-integer ``allTagIds`` element.  Quoted integers are accepted
     and an empty ``allTagIds`` reads as null.
+
+    The body is validated once with the strict variant parser and its fields
+    are read in one ``from_json`` pass as text, which keeps each number's
+    original spelling (``5.0`` stays ``5.0`` and is not an integer).
     """
     text_raw = F.col("value").cast("string")
     utf8_ok = F.is_valid_utf8(text_raw)
-    df = feed.withColumn("_text", F.when(utf8_ok, text_raw)).withColumn("_utf8_ok", utf8_ok)
+    df = spread(feed).withColumn("_text", F.when(utf8_ok, text_raw)).withColumn("_utf8_ok", utf8_ok)
     text = F.col("_text")
     null_record = F.col("value").isNull() | (
         F.col("_utf8_ok") & (is_blank(text) | text.rlike(r"^\p{javaWhitespace}*null\p{javaWhitespace}*$"))
     )
     df = df.withColumn("_null_rec", null_record)
-    df = df.withColumn(_V, F.when(~F.col("_null_rec"), J.parse_object(text)))
-    v = F.col(_V)
+    df = df.withColumn("_obj", ~F.col("_null_rec") & J.is_object(text))
+    df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(text, TAG_BODY_TEXT_SCHEMA, J.STRICT_JSON)))
 
     typed: dict[str, Column] = {}
     bad_fields: list[tuple[Column, str]] = []
     for json_name, out_name, sql_type in TAG_BODY_FIELDS:
-        value, bad = J.integer_field(v, json_name, sql_type)
+        raw = F.col(f"_j.{json_name}")
+        value = strict_long(raw) if sql_type == "bigint" else strict_int(raw)
         typed[out_name] = value
-        bad_fields.append((bad, f"bad integer field {json_name}"))
-    tags, tags_bad = J.integer_array_field(v, "allTagIds", "int")
+        bad_fields.append((raw.isNotNull() & value.isNull(), f"bad integer field {json_name}"))
+    tags, tags_bad = J.integer_list(F.col("_j.allTagIds"))
     typed["all_tag_ids"] = tags
-    typed["tag_name"] = J.text_field(v, "tagName")
+    typed["tag_name"] = F.col("_j.tagName")
 
     reason = _first_reason(
         [
             (F.col("_null_rec"), "__null__"),
             (~F.col("_utf8_ok"), "body is not valid UTF-8"),
-            (v.isNull(), "body is not one JSON object"),
-            (J.is_missing_or_null(v, "eventTime"), "eventTime is missing or null"),
+            (~F.col("_obj"), "body is not one JSON object"),
+            (F.col("_j.eventTime").isNull(), "eventTime is missing or null"),
             *bad_fields,
             (tags_bad, "allTagIds holds a non-integer element"),
         ]
@@ -92,25 +117,7 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
         .otherwise("rejected")
         .alias("outcome"),
     )
-    return df.select(
-        "seq",
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        "biz_type",
-        "city_id",
-        "vehicle_id",
-        "event_time_ms",
-        "op_status",
-        "all_tag_ids",
-        "tag_id",
-        "tag_name",
-        "tag_type",
-        "event_type",
-        "content",
-        "reject_reason",
-        "outcome",
-    )
+    return df.select(*TAG_EVENT_COLUMNS, "outcome")
 
 
 TAG_EVENT_COLUMNS = [
@@ -152,14 +159,15 @@ def decode_chat_messages(feed: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     blank = value.isNull() | is_blank(value)
-    df = feed.withColumn("_blank", blank).withColumn(_V, F.when(~F.col("_blank"), J.parse_object(value)))
-    v = F.col(_V)
-    ct, ct_bad = J.integer_field(v, "createTime", "bigint", signed_strings=False)
+    df = spread(feed).withColumn("_blank", blank).withColumn("_obj", ~F.col("_blank") & J.is_object(value))
+    df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(value, CHAT_TEXT_SCHEMA, J.STRICT_JSON)))
+    ct_raw = F.col("_j.createTime")
+    ct = strict_long(ct_raw)
     reason = _first_reason(
         [
             (F.col("_blank"), "__blank__"),
-            (v.isNull(), "value is not one JSON object"),
-            (ct_bad, "createTime is not an integer"),
+            (~F.col("_obj"), "value is not one JSON object"),
+            (ct_raw.isNotNull() & ct.isNull(), "createTime is not an integer"),
         ]
     )
     df = df.withColumn("_reason", reason)
@@ -170,11 +178,11 @@ def decode_chat_messages(feed: DataFrame) -> DataFrame:
         "kafka_partition",
         "kafka_offset",
         "kafka_ts",
-        F.when(ok, J.text_field(v, "chatroomId")).alias("chatroom_id"),
-        F.when(ok, J.text_field(v, "handleResult")).alias("handle_result"),
-        F.when(ok, J.text_field(v, "msgType")).alias("msg_type"),
+        F.when(ok, F.col("_j.chatroomId")).alias("chatroom_id"),
+        F.when(ok, F.col("_j.handleResult")).alias("handle_result"),
+        F.when(ok, F.col("_j.msgType")).alias("msg_type"),
         F.when(ok, ct).alias("create_time"),
-        F.when(F.col("_reason") != "__blank__", F.col("_reason")).alias("reject_reason"),
+        F.when(~F.col("_reason").eqNullSafe("__blank__"), F.col("_reason")).alias("reject_reason"),
     )
 
 

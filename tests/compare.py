@@ -28,6 +28,8 @@ def norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 9)
     if hasattr(v, "asDict"):
