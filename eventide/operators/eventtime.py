@@ -133,7 +133,7 @@ def late_row_split(classified: DataFrame) -> DataFrame:
     return classified.select("seq", "payload", "window_start_ms", "status", text.alias("text"))
 
 
-def _window_members(classified: DataFrame) -> DataFrame:
+def window_members(classified: DataFrame) -> DataFrame:
     """Per (payload, window): non-late rows sorted by seq, and the pane bounds.
 
     The members of each window are gathered once; a pane is a prefix of them,
@@ -160,7 +160,7 @@ def allowed_lateness_panes(classified: DataFrame) -> DataFrame:
     The first pane holds the on-time rows; each allowed row re-fires the
     window with all its rows so far.  Output grows with rows times firings.
     """
-    w = _window_members(classified)
+    w = window_members(classified)
     panes = w.select("payload", "window_start_ms", "rows", F.posexplode("pane_ends").alias("p", "end"))
     return panes.select(
         "payload",
@@ -176,7 +176,7 @@ def late_data_rows(classified: DataFrame) -> DataFrame:
 
     Columns ``kind, seq, pane_no, payload, window_start_ms, text``.
     """
-    w = _window_members(classified)
+    w = window_members(classified)
     panes = w.select("payload", "window_start_ms", "rows", F.posexplode("pane_ends").alias("p", "end"))
     members = panes.select(
         "payload",

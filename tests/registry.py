@@ -1,8 +1,8 @@
 """Query name to plan function, by the plan modules' public names."""
 
-from eventide.plans import codes, eventtime, feeds, words
+from eventide.plans import codes, eventtime, feeds, streams, words
 
-MODULES = [words, eventtime, codes, feeds]
+MODULES = [words, eventtime, codes, feeds, streams]
 
 
 def plan(name: str):
