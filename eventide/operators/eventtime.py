@@ -63,11 +63,12 @@ def last_seen_candidate(rows: DataFrame, period_ms: int = 200, offset_ms: int =
     ).drop("_sampled")
 
 
-def with_watermarks(rows: DataFrame, candidates: Mapping[str, Column], blocks: Blocks) -> DataFrame:
-    """Add ``<name>_before`` and ``<name>_after`` for each candidate column."""
+def with_watermarks(rows: DataFrame, candidates: Mapping[str, Column], blocks: Blocks, after: bool = True) -> DataFrame:
+    """Add ``<name>_before`` (and ``<name>_after`` unless ``after`` is false) per candidate."""
     scans = []
     for name, cand in candidates.items():
-        scans.append(Scan(f"{name}_after", "max", cand, inclusive=True))
+        if after:
+            scans.append(Scan(f"{name}_after", "max", cand, inclusive=True))
         scans.append(Scan(f"{name}_before", "max", cand, inclusive=False))
     return prefix_scan(rows, scans, order=["seq"], blocks=blocks, block_order=F.col("seq"))
 

@@ -24,6 +24,18 @@ TAG_BODY_TEXT_SCHEMA = (
 CHAT_TEXT_SCHEMA = "chatroomId string, handleResult string, msgType string, createTime string"
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Fix decoded columns so later filters cannot re-run the decoding.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    and substitutes their expressions, so a filter on three decoded fields
+    would parse each JSON body three more times.  Emitting the row through a
+    one-element ``inline`` makes the columns generator output, which filters
+    are not pushed through; each body is parsed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan of few, large files over the cluster before CPU-heavy work.
 
@@ -117,7 +129,7 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
         .otherwise("rejected")
         .alias("outcome"),
     )
-    return df.select(*TAG_EVENT_COLUMNS, "outcome")
+    return settle(df.select(*TAG_EVENT_COLUMNS, "outcome"))
 
 
 TAG_EVENT_COLUMNS = [
@@ -172,17 +184,19 @@ def decode_chat_messages(feed: DataFrame) -> DataFrame:
     )
     df = df.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
-    return df.select(
-        "seq",
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        F.when(ok, F.col("_j.chatroomId")).alias("chatroom_id"),
-        F.when(ok, F.col("_j.handleResult")).alias("handle_result"),
-        F.when(ok, F.col("_j.msgType")).alias("msg_type"),
-        F.when(ok, ct).alias("create_time"),
-        F.when(~F.col("_reason").eqNullSafe("__blank__"), F.col("_reason")).alias("reject_reason"),
+    return settle(
+        df.select(
+            "seq",
+            "topic",
+            "kafka_partition",
+            "kafka_offset",
+            "kafka_ts",
+            F.when(ok, F.col("_j.chatroomId")).alias("chatroom_id"),
+            F.when(ok, F.col("_j.handleResult")).alias("handle_result"),
+            F.when(ok, F.col("_j.msgType")).alias("msg_type"),
+            F.when(ok, ct).alias("create_time"),
+            F.when(~F.col("_reason").eqNullSafe("__blank__"), F.col("_reason")).alias("reject_reason"),
+        )
     )
 
 
@@ -225,11 +239,13 @@ def parse_record_keys(probes: DataFrame) -> DataFrame:
     v = F.col(_V)
     absent = J.field(v, "record").isNull()
     reason = F.when(v.isNull(), F.lit("value is not one JSON object")).when(absent, F.lit("record field is missing"))
-    return df.select(
-        "*",
-        F.when(reason.isNull(), J.text_field(v, "record")).alias("record"),
-        reason.alias("reject_reason"),
-    ).drop(_V)
+    return settle(
+        df.select(
+            "*",
+            F.when(reason.isNull(), J.text_field(v, "record")).alias("record"),
+            reason.alias("reject_reason"),
+        ).drop(_V)
+    )
 
 
 def parse_dict_lines(lines: DataFrame) -> DataFrame:
@@ -276,11 +292,13 @@ def parse_timed_words(lines: DataFrame) -> DataFrame:
     status = F.when(~two, "filtered").when(ts.isNull(), "rejected").otherwise("kept")
     df = df.withColumn("status", status)
     kept = F.col("status") == "kept"
-    return df.select(
-        *[c for c in lines.columns],
-        "status",
-        F.when(kept, ts).alias("ts_ms"),
-        F.when(kept, F.get(F.col("_f"), 1)).alias("word"),
+    return settle(
+        df.select(
+            *[c for c in lines.columns],
+            "status",
+            F.when(kept, ts).alias("ts_ms"),
+            F.when(kept, F.get(F.col("_f"), 1)).alias("word"),
+        )
     )
 
 
@@ -303,12 +321,14 @@ def parse_tick_lines(lines: DataFrame) -> DataFrame:
     )
     df = df.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return df.select(
-        *[c for c in lines.columns],
-        F.when(ok, ts).alias("ts_ms"),
-        F.when(ok, F.get(F.col("_f"), 1)).alias("payload"),
-        F.when(ok & (n >= 3), wm).alias("source_wm_ms"),
-        "reject_reason",
+    return settle(
+        df.select(
+            *[c for c in lines.columns],
+            F.when(ok, ts).alias("ts_ms"),
+            F.when(ok, F.get(F.col("_f"), 1)).alias("payload"),
+            F.when(ok & (n >= 3), wm).alias("source_wm_ms"),
+            "reject_reason",
+        )
     )
 
 

@@ -7,7 +7,7 @@ there is no key, into a single task.  Here the order column is cut into
 contiguous *blocks*:
 
 1. inside each ``(key, block)`` a window computes the running value;
-2. a grouped aggregate (with map-side partial aggregation) summarises each
+2. a grouped aggregate over the same partitioning summarises each
    ``(key, block)``;
 3. a window over that small summary carries the value of all earlier blocks;
 4. the carry is joined back on ``(key, block)`` and combined.
@@ -40,8 +40,8 @@ class Blocks:
     count: int
 
     def column(self, order: Column) -> Column:
-        b = F.floor((order - F.lit(self.low)) / F.lit(self.width)).cast("int")
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.count - 1))
+        b = F.floor((order - F.lit(self.low)) / F.lit(self.width))
+        return F.least(F.greatest(b, F.lit(0)), F.lit(self.count - 1)).cast("int")
 
 
 def plan_blocks(
@@ -129,7 +129,10 @@ def prefix_scan(
             summary_aggs.append(F.max(v).alias(f"_bk_{s.out}"))
         else:
             summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), order_struct)).alias(f"_bk_{s.out}"))
-    summary = df.groupBy(*part).agg(*summary_aggs)
+    # Summarise from the windowed rows: they are already hash-partitioned on
+    # (key, block), so this aggregate adds no exchange and the input is
+    # shuffled once for both the window and the summary.
+    summary = within.groupBy(*part).agg(*summary_aggs)
 
     w_prev = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

@@ -184,7 +184,7 @@ def lateness_policy_audit(
         "punctuated": E.punctuated_candidate(),
         "ascending": E.ascending_candidate(),
     }
-    wm = E.with_watermarks(marked, cands, blocks)
+    wm = E.with_watermarks(marked, cands, blocks, after=False)
     end = E.window_start(F.col("ts_ms"), size_ms) + F.lit(size_ms)
     per_policy = F.explode(
         F.array(*[F.struct(F.lit(p).alias("policy"), E.window_status(F.col(f"{p}_before"), end, lateness_ms).alias("status")) for p in POLICIES])
