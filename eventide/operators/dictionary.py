@@ -129,21 +129,20 @@ def version_diff(snapshots: DataFrame) -> DataFrame:
 # Merged dictionary table
 
 
-MERGED_COLUMNS = ["code", "name", "first_snapshot_no", "changed_snapshot_no", "last_loaded_at", "last_snapshot_no"]
-
-
 def poll_finals(lines: DataFrame) -> DataFrame:
     """``code, snapshot_no, loaded_at, name``: a code's name after each poll holding it."""
     return lines.groupBy("code", "snapshot_no", "loaded_at").agg(F.max_by("name", "line_no").alias("name"))
 
 
 def fold_polls(entries: DataFrame) -> DataFrame:
-    """Fold per-poll names into the merged table.
-
-    ``entries`` has ``code, snapshot_no, loaded_at, name`` and optional
-    ``first_snapshot_no, changed_snapshot_no`` carried from an earlier state
-    row.  Per code: the final name, the first poll, and the earliest poll from
-    which the name never differs from the final one.
+    """Fold per-poll names into merged rows ``code, name, first_snapshot_no, changed_snapshot_no``.
+
+    ``entries`` has ``code, snapshot_no, loaded_at, name`` and may carry
+    ``first_snapshot_no, changed_snapshot_no`` from an existing table row
+    placed before every new poll.  Per code: the final name, the first poll,
+    and the earliest poll from which the name never differs from the final
+    one (a rename and rename back counts from the rename back).  Groups are
+    one row per code and poll of a bounded dictionary.
     """
     if "first_snapshot_no" not in entries.columns:
         entries = entries.withColumn("first_snapshot_no", F.col("snapshot_no")).withColumn(
@@ -151,26 +150,18 @@ def fold_polls(entries: DataFrame) -> DataFrame:
         )
     w = Window.partitionBy("code").orderBy("loaded_at", "snapshot_no")
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    e = entries.withColumn("_next", F.lead("snapshot_no").over(w)).withColumn(
-        "_final", F.last("name").over(w_all)
-    )
+    e = entries.withColumn("_next", F.lead("snapshot_no").over(w)).withColumn("_final", F.last("name").over(w_all))
     order = F.struct("loaded_at", "snapshot_no")
     agg = e.groupBy("code").agg(
         F.max_by("name", order).alias("name"),
         F.min_by("first_snapshot_no", order).alias("first_snapshot_no"),
         F.max_by("_next", F.when(F.col("name") != F.col("_final"), order)).alias("_after_diff"),
-        F.max_by("changed_snapshot_no", F.when(F.col("name") == F.col("_final"), order)).alias("_own"),
         F.min_by("changed_snapshot_no", order).alias("_first_changed"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.max_by("snapshot_no", order).alias("last_snapshot_no"),
     )
-    # Without a differing entry, the run of the final name starts at the first
-    # entry's own start (a carried state row keeps its earlier start).
     changed = F.coalesce(F.col("_after_diff"), F.col("_first_changed"))
-    return agg.select("code", "name", "first_snapshot_no", changed.alias("changed_snapshot_no"), "last_loaded_at", "last_snapshot_no")
+    return agg.select("code", "name", "first_snapshot_no", changed.alias("changed_snapshot_no"))
 
 
 def merged_dictionary(snapshots: DataFrame) -> DataFrame:
     """The merged table after every poll: ``code, name, first_snapshot_no, changed_snapshot_no``."""
-    lines = valid_dict_lines(snapshots)
-    return fold_polls(poll_finals(lines)).select("code", "name", "first_snapshot_no", "changed_snapshot_no")
+    return fold_polls(poll_finals(valid_dict_lines(snapshots)))

@@ -49,9 +49,19 @@ def dictionary_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.version_diff(_dict(spark, source_dir))
 
 
-def dictionary_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged dictionary table as it stands after every poll."""
-    return D.merged_dictionary(_dict(spark, source_dir))
+def dictionary_merge(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every poll into the persistent dictionary table and read it back."""
+    from eventide.session import scratch_dir
+    from eventide.sources.merge import merge_dictionary, read_dictionary_table
+
+    table = table_dir or scratch_dir(spark, "dictionary_merge")
+    merge_dictionary(spark, _dict(spark, source_dir), table)
+    return read_dictionary_table(spark, table)
+
+
+def run_dictionary_merge(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Merge the polls found in ``source_dir`` into the table at ``output_dir``."""
+    return dictionary_merge(spark, source_dir, table_dir=output_dir)
 
 
 # ---------------------------------------------------------------------------

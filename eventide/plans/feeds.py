@@ -59,9 +59,20 @@ def run_tag_event_export(spark: SparkSession, source_dir: str, output_dir: str)
     return output_dir
 
 
-def tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per Kafka record identity, from its first delivery."""
-    return FD.first_delivery(read_table(spark, source_dir, "tag_feed"))
+def tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge first deliveries into the deduplicated table and read it back."""
+    from eventide.session import scratch_dir
+    from eventide.sources.merge import merge_first_deliveries
+
+    table = table_dir or scratch_dir(spark, "tag_feed_dedup")
+    feed = read_table(spark, source_dir, "tag_feed")
+    merge_first_deliveries(spark, feed, table).unpersist()
+    return spark.read.schema(feed.schema).parquet(table)
+
+
+def run_tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Merge the feed in ``source_dir`` into the deduplicated table at ``output_dir``."""
+    return tag_feed_redelivery_dedup(spark, source_dir, table_dir=output_dir)
 
 
 # ---------------------------------------------------------------------------
