@@ -12,14 +12,16 @@ def delay_quantiles(
     kept: DataFrame,
     qs: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
     accuracy: int = 10_000,
+    arrival: str = "received_at",
+    event_ms: str = "ts_ms",
 ) -> DataFrame:
-    """``q, delay_ms, max_delay_ms, n`` over ``received_at - ts_ms``.
+    """``q, delay_ms, max_delay_ms, n`` over arrival time minus event time.
 
     ``percentile_approx`` keeps a bounded sketch per task and merges them; with
     ``accuracy`` A each returned value is a data value whose rank is within
     N/A of q*N.  The maximum and count are exact.
     """
-    delay = F.unix_millis("received_at") - F.col("ts_ms")
+    delay = F.unix_millis(arrival) - F.col(event_ms)
     stats = kept.select(delay.alias("d")).agg(
         F.percentile_approx("d", list(qs), accuracy).alias("p"),
         F.max("d").alias("max_delay_ms"),

@@ -43,6 +43,18 @@ def run_vehicle_city_argmax(spark: SparkSession, source_dir: str, output_dir: st
     return write_table(vehicle_city_argmax(spark, source_dir, size_ms), output_dir)
 
 
+def vehicle_event_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantiles of broker time minus event time over accepted tag events.
+
+    Sizes the delay of the vehicle arg-max watermark: a delay at the q-th
+    quantile loses roughly a 1-q share of records as late.
+    """
+    from eventide.operators.quantiles import delay_quantiles
+
+    events = I.accepted_tag_events(read_table(spark, source_dir, "tag_feed"))
+    return delay_quantiles(events, arrival="kafka_ts", event_ms="event_time_ms")
+
+
 def tag_reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode outcomes per hour of broker time."""
     return FD.reject_summary(I.decode_tag_events(read_table(spark, source_dir, "tag_feed")))
