@@ -7,13 +7,13 @@ there is no key, into a single task.  Here the order column is cut into
 contiguous *blocks*:
 
 1. inside each ``(key, block)`` a window computes the running value;
-2. a grouped aggregate over the same partitioning summarises each
+2. a grouped aggregate, partial on the map side, summarises each
    ``(key, block)``;
 3. a window over that small summary carries the value of all earlier blocks;
 4. the carry is joined back on ``(key, block)`` and combined.
 
 Step 1 and the join share the ``(key, block)`` hash partitioning, so the big
-side is shuffled once.  Without a key the summary has one row per block, a size
+side is shuffled once; the carry is small (one row per key and block).  Without a key the summary has one row per block, a size
 fixed by ``max_blocks``, and is broadcast.  A key holding a third of all rows is
 spread over every block.
 """
@@ -129,10 +129,11 @@ def prefix_scan(
             summary_aggs.append(F.max(v).alias(f"_bk_{s.out}"))
         else:
             summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), order_struct)).alias(f"_bk_{s.out}"))
-    # Summarise from the windowed rows: they are already hash-partitioned on
-    # (key, block), so this aggregate adds no exchange and the input is
-    # shuffled once for both the window and the summary.
-    summary = within.groupBy(*part).agg(*summary_aggs)
+    # The summary aggregates the input with map-side partial aggregation, so
+    # it shuffles one row per (key, block) and task.  A shuffle upstream of the
+    # input is shared with the window branch through exchange reuse at run
+    # time; only map-side work upstream (a scan, a parse) runs twice.
+    summary = df.groupBy(*part).agg(*summary_aggs)
 
     w_prev = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

@@ -21,8 +21,12 @@ from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK, Blocks, Scan, plan_b
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``seq``; copies of a line are dropped."""
-    return lines.dropDuplicates(["seq"])
+    """One row per ``seq``; copies of a line are dropped.
+
+    Copies are equal in every column, so a hash ``distinct`` over the selected
+    columns drops them with map-side partial aggregation and no sort.
+    """
+    return lines.distinct()
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
