@@ -2,8 +2,7 @@
 
 Folders are named by the hour of a clock column formatted ``yyyyMMddHH``
 (Hive style, ``hour=yyyyMMddHH``, so readers prune by hour).  Appending adds
-new files and never rewrites an earlier hour.  Each task writes the hours it
-holds, so a busy hour is written by many tasks rather than one.
+new files and never rewrites an earlier hour.
 """
 
 from __future__ import annotations
@@ -17,9 +16,16 @@ ARCHIVE_SCHEMA = "line string, hour string"
 
 
 def archive_rows(lines: DataFrame, clock: Column | None = None) -> DataFrame:
-    """``hour, line`` for each distinct line (rows with the same ``seq`` are one line)."""
+    """``hour, line`` for each distinct line (rows with the same ``seq`` are one line).
+
+    Lines are range-partitioned on ``seq``, which also clusters copies for the
+    ``distinct``, so the archive costs one shuffle; as the clock rises with
+    ``seq``, each task then holds one or two hours and writes one file per
+    hour it holds, while a busy hour spreads over many tasks.
+    """
     clock = F.col("received_at") if clock is None else clock
-    return lines.dropDuplicates(["seq"]).select(utc_hour_label(clock).alias("hour"), F.col("line"))
+    rows = lines.select("seq", clock.alias("_clock"), "line").repartitionByRange("seq").distinct()
+    return rows.select(utc_hour_label(F.col("_clock")).alias("hour"), F.col("line"))
 
 
 def append_hourly(rows: DataFrame, base_dir: str) -> str:
