@@ -45,3 +45,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files (one line per row) with their arrival order.
+
+    Text files carry no line numbers, so each file is read whole and split on
+    newlines: ``file_path, file_time, line_no`` (1-based) and ``line``.  Order
+    lines by ``(file_time, file_path, line_no)`` to obtain arrival order.  Each
+    file is one task, so land socket text in files of bounded size.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+    )
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    return files.select(
+        "file_path", "file_time", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
+    ).select("file_path", "file_time", (F.col("line_no") + 1).alias("line_no"), "line")
