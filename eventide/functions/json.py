@@ -1,10 +1,10 @@
-"""JSON field extraction on Spark's variant type.
+"""Strict JSON validation and field extraction with Spark built-ins.
 
-Bodies are parsed once with ``try_parse_json`` (strict JSON: unquoted keys,
-single quotes, NaN, leading zeros and duplicate keys fail) into a variant
-column.  Each field is then read with ``variant_get`` so the JSON token type is
-known: a quoted ``"5"`` and a bare ``5`` are told apart, and ``5.0`` is not an
-integer.  Everything stays inside the JVM and whole-stage code generation.
+Bodies are validated with ``try_parse_json`` (strict JSON: unquoted keys,
+single quotes, NaN, leading zeros and duplicate keys fail) and must be one
+object with nothing after it.  Fields are then read as text in one
+``from_json`` pass, which keeps each number's spelling, or from the variant
+where a JSON null must be told apart from an absent field.
 """
 
 from __future__ import annotations
@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventide.functions.text import DIGITS, SIGNED_DIGITS
-
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
+from eventide.functions.text import SIGNED_DIGITS
 
 # Parser options for standard JSON only.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
@@ -59,56 +56,6 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, _path(name), "variant")
 
 
-def field_type(v: Column, name: str) -> Column:
-    """JSON type name of a field (``BIGINT``, ``STRING``, ``VOID`` ...), null if absent."""
-    return F.schema_of_variant(field(v, name))
-
-
-def is_missing_or_null(v: Column, name: str) -> Column:
-    f = field(v, name)
-    return f.isNull() | F.is_variant_null(f)
-
-
 def text_field(v: Column, name: str) -> Column:
     """A field as text: strings unchanged, numbers and booleans as their JSON text."""
     return F.try_variant_get(v, _path(name), "string")
-
-
-def integer_field(v: Column, name: str, sql_type: str = "int", signed_strings: bool = True) -> tuple[Column, Column]:
-    """Read an integer field that may arrive as a JSON integer or a digit string.
-
-    Returns ``(value, bad)``: ``value`` is null when the field is absent, null
-    or bad; ``bad`` is true when the field is present, not null and is not an
-    integer within ``sql_type``'s range.
-    """
-    t = field_type(v, name)
-    txt = text_field(v, name)
-    pattern = SIGNED_DIGITS if signed_strings else DIGITS
-    ok_token = t.isin(*_INT_TYPES) | ((t == "STRING") & txt.rlike(pattern))
-    value = F.when(ok_token, txt.try_cast(sql_type))
-    present = t.isNotNull() & (t != "VOID")
-    bad = present & value.isNull()
-    return value, bad
-
-
-def integer_array_field(v: Column, name: str, sql_type: str = "int") -> tuple[Column, Column]:
-    """Read an array of integers; an empty array reads as null.
-
-    ``bad`` is true when the field is present and not null but is not an array,
-    or holds an element that is not an integer (JSON integer or digit string)
-    within ``sql_type``'s range.
-    """
-    t = field_type(v, name)
-    arr = F.try_variant_get(v, _path(name), "array<variant>")
-
-    def elem_value(e: Column) -> Column:
-        et = F.schema_of_variant(e)
-        etxt = F.try_variant_get(e, "$", "string")
-        ok = et.isin(*_INT_TYPES) | ((et == "STRING") & etxt.rlike(SIGNED_DIGITS))
-        return F.when(ok, etxt.try_cast(sql_type))
-
-    values = F.transform(arr, elem_value)
-    present = t.isNotNull() & (t != "VOID")
-    bad = present & (arr.isNull() | F.exists(values, lambda x: x.isNull()))
-    value = F.when(~bad & (F.size(values) > 0), values)
-    return value, bad

@@ -45,10 +45,6 @@ def _meta_value(state: VersionedState, version: int | None, col: str):
     return rows[0][col] if rows else None
 
 
-def _schema_of(df: DataFrame) -> StructType:
-    return df.schema
-
-
 # ---------------------------------------------------------------------------
 # Stateless decoding: tag and chat feeds
 
