@@ -23,6 +23,7 @@ SAME_RESULT_AS = {
     "code_lookup_stream": "code_lookup_keyed",
     "tick_late_data_stream": "tick_late_data_windows",
     "hourly_line_archive_stream": "hourly_line_archive",
+    "word_count_fanout_stream": "word_count_fanout",
 }
 
 

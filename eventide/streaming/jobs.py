@@ -664,3 +664,81 @@ def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: in
         F.concat(F.lit("on time:"), F.col("r.line")).alias("text"),
     )
     return read_output(spark, f"{output_dir}/rows", TICK_OUT).select(*[f.name for f in TICK_OUT.fields]).unionByName(unfired)
+
+
+# ---------------------------------------------------------------------------
+# Word count fan-out: one read, three branches
+
+
+FANOUT_STATE = {
+    "meta": _s(("hw_seq", LongType())),
+    "counts": _s(("branch", StringType()), ("word", StringType()), ("n", LongType())),
+}
+FANOUT_OUT = _s(("seq", LongType()), ("pos", IntegerType()), ("word", StringType()), ("n", LongType()))
+FANOUT_BRANCHES = ("running", "prefixed", "total")
+
+
+def run_word_count_fanout_stream(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    prefix: str = "xx_",
+    max_files_per_trigger: int | None = None,
+    rows_per_block: int = 2_000_000,
+) -> None:
+    """The three word count branches as one continuous job.
+
+    Each micro-batch is read and tokenized once (persisted) and feeds the
+    running count, the prefixed running count and the shared total, each
+    written to its own output.  State: per-branch counts (the total keeps one
+    counter under the empty word) and the largest ``seq`` processed.
+    """
+    state = VersionedState(spark, f"{output_dir}/_state", FANOUT_STATE)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prev = state.version_before(batch_id)
+        hw = _meta_value(state, prev, "hw_seq")
+        lines = batch.select("seq", "line")
+        if hw is not None:
+            lines = lines.where(F.col("seq") > F.lit(hw))
+        lines = lines.persist()
+        blocks = W.line_blocks(lines, rows_per_block)
+        tokens = W.tokenize(lines).persist()
+        counts = state.load("counts", prev)
+        branches = {
+            "running": (W.running_word_count(tokens, blocks), F.col("word")),
+            "prefixed": (W.prefixed_word_count(tokens, blocks, prefix), F.col("word")),
+            "total": (W.bucket_running_total(tokens, blocks).withColumnRenamed("total", "n"), F.lit("")),
+        }
+        totals = []
+        for name, (rows, key) in branches.items():
+            before = counts.where(F.col("branch") == name).select(F.col("word").alias("_k"), F.col("n").alias("_before"))
+            keyed = rows.withColumn("_k", key)
+            out = keyed.join(before, "_k", "left").select(
+                "seq", F.col("pos").cast("int").alias("pos"), "word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n")
+            )
+            write_batch(out, f"{output_dir}/{name}", batch_id)
+            totals.append(keyed.groupBy(F.lit(name).alias("branch"), F.col("_k").alias("word")).agg(F.count(F.lit(1)).alias("n")))
+        new_counts = counts
+        for t in totals:
+            new_counts = new_counts.unionByName(t)
+        new_counts = new_counts.groupBy("branch", "word").agg(F.sum("n").alias("n"))
+        new_hw = lines.agg(F.max("seq")).first()[0]
+        meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], FANOUT_STATE["meta"])
+        state.save({"meta": meta, "counts": new_counts}, batch_id)
+        tokens.unpersist()
+        lines.unpersist()
+
+    run_available(stream_table(spark, source_dir, "word_lines", max_files_per_trigger), process, checkpoint_dir)
+
+
+def read_word_count_fanout_stream(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The three branches' rows with a ``branch`` column."""
+    out = None
+    for name in FANOUT_BRANCHES:
+        df = read_output(spark, f"{output_dir}/{name}", FANOUT_OUT).select(
+            F.lit(name).alias("branch"), "seq", "pos", "word", "n"
+        )
+        out = df if out is None else out.unionByName(df)
+    return out

@@ -75,6 +75,7 @@ JOBS = {
     "dictionary_change_stream": (["dict_snapshots"], J.run_dictionary_change_stream, J.read_dictionary_change_stream, codes.dictionary_change_feed),
     "code_lookup_stream": (["dict_snapshots", "code_feed"], J.run_code_lookup_stream, J.read_code_lookup_stream, codes.code_lookup_keyed),
     "tick_late_data_stream": (["tick_lines"], J.run_tick_late_data_stream, J.read_tick_late_data_stream, eventtime.tick_late_data_windows),
+    "word_count_fanout_stream": (["word_lines"], J.run_word_count_fanout_stream, J.read_word_count_fanout_stream, words.word_count_fanout),
 }
 
 
