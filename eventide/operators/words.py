@@ -122,19 +122,16 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.00
     so the shuffle carries at most that many rows per partition.  Summaries are
     added; estimates undercount by at most ``error * N``, so reporting words
     with an estimate of at least ``(support - error) * N`` returns every word
-    at or above the support and none below ``support - error``.  The small
-    partial table is checkpointed so the token pass runs once; only the
-    scalar N reaches the driver.
+    at or above the support and none below ``support - error``.  The summed
+    table is checkpointed so the token pass runs once; only the scalar N
+    reaches the driver.
     """
     capacity = math.ceil(1.0 / error)
     words = tokens.select(F.col("token").alias("word"))
     partials = words.mapInPandas(lambda it: _misra_gries(it, capacity), "word string, n bigint")
-    partials = partials.checkpoint(eager=True)
-    n_total = partials.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    threshold = (support - error) * n_total
-    return (
-        partials.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("n").cast("bigint").alias("n_est"))
-        .where(F.col("n_est") >= F.lit(threshold))
-    )
+    # Summed per word (the null word sums the token counts into N), then
+    # checkpointed: at most one row per word kept by some summary.
+    est = partials.groupBy("word").agg(F.sum("n").cast("bigint").alias("n_est")).checkpoint(eager=True)
+    n_total = est.where(F.col("word").isNull()).first()
+    threshold = (support - error) * (n_total["n_est"] if n_total else 0)
+    return est.where(F.col("word").isNotNull() & (F.col("n_est") >= F.lit(threshold)))

@@ -74,12 +74,12 @@ def run_tag_event_export(spark: SparkSession, source_dir: str, output_dir: str)
 def tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge first deliveries into the deduplicated table and read it back."""
     from eventide.session import scratch_dir
-    from eventide.sources.merge import merge_first_deliveries
+    from eventide.sources.merge import merge_first_deliveries, read_first_deliveries
 
     table = table_dir or scratch_dir(spark, "tag_feed_dedup")
     feed = read_table(spark, source_dir, "tag_feed")
     merge_first_deliveries(spark, feed, table).unpersist()
-    return spark.read.schema(feed.schema).parquet(table)
+    return read_first_deliveries(spark, table, feed.schema)
 
 
 def run_tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:

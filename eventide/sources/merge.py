@@ -77,19 +77,57 @@ def merge_dictionary(spark: SparkSession, snapshots: DataFrame, table_dir: str)
     return version
 
 
-def merge_first_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str, identity: list[str] = KAFKA_IDENTITY) -> DataFrame:
+def merge_first_deliveries(
+    spark: SparkSession,
+    feed: DataFrame,
+    table_dir: str,
+    max_partitions: int = 100_000,
+) -> DataFrame:
     """Insert records whose identity the table does not hold yet; return what was added.
 
     Within the input the first delivery (smallest ``seq``) of each identity is
-    kept; identities already in the table are skipped by an anti join that
-    reads only the identity columns, so merging the same input, or any part of
-    it, again adds nothing.  Inputs are expected in arrival order, as a feed
-    delivers them.
+    kept; identities already in the table are skipped by an anti join, so
+    merging the same input, or any part of it, again adds nothing.  The table
+    is partitioned by ``topic`` and ``kafka_partition``.  Only table rows at or
+    above the input's smallest offset per topic-partition can match, so that
+    bound (one row per Kafka partition, a size fixed by the topics) becomes a
+    literal filter which prunes folders and skips Parquet row groups; the
+    anti join reads the identity columns of that slice only.  Inputs are
+    expected in arrival order, as a feed delivers them.
     """
-    fresh = first_delivery(feed, identity)
+    fresh = first_delivery(feed, KAFKA_IDENTITY).persist()
     if exists(spark, table_dir):
-        held = spark.read.parquet(table_dir).select(*identity)
-        fresh = fresh.join(held, identity, "left_anti")
-    fresh = fresh.persist()
-    fresh.write.mode("append").parquet(table_dir)
-    return fresh
+        bounds = (
+            fresh.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("lo")).limit(max_partitions + 1).collect()
+        )
+        if len(bounds) > max_partitions:
+            raise ValueError(f"more than {max_partitions} topic partitions in one merge")
+        held = spark.read.schema(_identity_schema(feed)).parquet(table_dir).select(*KAFKA_IDENTITY)
+        if bounds:
+            slice_ = None
+            for b in bounds:
+                cond = (
+                    F.col("topic").eqNullSafe(F.lit(b["topic"]))
+                    & F.col("kafka_partition").eqNullSafe(F.lit(b["kafka_partition"]))
+                    & (F.col("kafka_offset") >= F.lit(b["lo"]))
+                )
+                slice_ = cond if slice_ is None else slice_ | cond
+            held = held.where(slice_)
+            fresh_new = fresh.join(held, KAFKA_IDENTITY, "left_anti")
+        else:
+            fresh_new = fresh
+    else:
+        fresh_new = fresh
+    added = fresh_new.persist()
+    added.write.mode("append").partitionBy("topic", "kafka_partition").parquet(table_dir)
+    fresh.unpersist()
+    return added
+
+
+def read_first_deliveries(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The deduplicated table with the feed's column order."""
+    return spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+
+
+def _identity_schema(feed: DataFrame) -> StructType:
+    return StructType([f for f in feed.schema.fields if f.name in KAFKA_IDENTITY])

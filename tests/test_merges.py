@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dictionary import merged_dictionary
 from eventide.operators.feeds import first_delivery
-from eventide.sources.merge import merge_dictionary, merge_first_deliveries, read_dictionary_table
+from eventide.sources.merge import merge_dictionary, merge_first_deliveries, read_dictionary_table, read_first_deliveries
 from eventide.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -29,7 +29,7 @@ def test_first_delivery_merge_adds_nothing_twice(spark, scratch):
     merge_first_deliveries(spark, feed.where(F.col("kafka_partition") < 3), table)
     merge_first_deliveries(spark, feed, table)
     merge_first_deliveries(spark, feed.where(F.col("kafka_partition") == 1), table)
-    got = spark_rows(spark.read.parquet(table).select(*feed.columns))
+    got = spark_rows(read_first_deliveries(spark, table, feed.schema))
     assert got == spark_rows(first_delivery(feed))
 
 
