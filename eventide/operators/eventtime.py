@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
@@ -134,41 +134,54 @@ def late_row_split(classified: DataFrame) -> DataFrame:
     return classified.select("seq", "payload", "window_start_ms", "status", text.alias("text"))
 
 
-def window_members(classified: DataFrame) -> DataFrame:
-    """Per (payload, window): non-late rows sorted by seq, and the pane bounds.
+def pane_members(classified: DataFrame) -> DataFrame:
+    """One row per (pane, member): every firing of every window, as rows.
 
-    The members of each window are gathered once; a pane is a prefix of them,
-    so panes are slices of one array rather than a join of rows with panes.
+    Within a (payload, window) the non-late rows form the panes: first, when
+    there are on-time rows, a pane of them; then one pane per allowed row
+    holding the rows up to it.  On-time rows always precede allowed ones, so a
+    member's panes are a range: an on-time row is in panes ``1 .. last``; the
+    ``k``-th allowed row is in panes ``off + k .. last``, where ``off`` is 1
+    when the window has on-time rows and ``last = off + allowed rows``.  Three
+    window counts give the range and ``explode(sequence(...))`` emits it, so no
+    window's rows are gathered into one array.
+
+    Output: ``payload, window_start_ms, pane_no, seq, line, status, off``.
     """
     members = classified.where(F.col("status") != "late")
-    per_window = members.groupBy("payload", "window_start_ms").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "status", "line"))).alias("rows"),
-        F.sum(F.when(F.col("status") == "on_time", 1).otherwise(0)).alias("n_on_time"),
+    w = Window.partitionBy("payload", "window_start_ms")
+    w_run = w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_on = F.when(F.col("status") == "on_time", 1).otherwise(0)
+    is_allowed = F.when(F.col("status") == "allowed", 1).otherwise(0)
+    m = (
+        members.withColumn("_n_on", F.sum(is_on).over(w))
+        .withColumn("_n_allowed", F.sum(is_allowed).over(w))
+        .withColumn("_k", F.sum(is_allowed).over(w_run))
     )
-    # Pane ends: the on-time prefix (when non-empty), then every allowed row.
-    idx = F.sequence(F.lit(1), F.size("rows"))
-    ends = F.filter(
-        idx,
-        lambda i: ((i == F.col("n_on_time")) & (F.col("n_on_time") > 0))
-        | (F.element_at(F.col("rows"), i)["status"] == F.lit("allowed")),
+    off = F.when(F.col("_n_on") > 0, 1).otherwise(0)
+    first = F.when(F.col("status") == "on_time", F.lit(1)).otherwise(off + F.col("_k"))
+    last = off + F.col("_n_allowed")
+    return m.select(
+        "payload",
+        "window_start_ms",
+        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("pane_no"),
+        "seq",
+        "line",
+        "status",
+        off.alias("off"),
     )
-    return per_window.withColumn("pane_ends", ends)
 
 
 def allowed_lateness_panes(classified: DataFrame) -> DataFrame:
     """``payload, window_start_ms, pane_no, seqs, n``: every firing of every window.
 
     The first pane holds the on-time rows; each allowed row re-fires the
-    window with all its rows so far.  Output grows with rows times firings.
+    window with all its rows so far.  The seq list of each pane is the
+    output itself, gathered per pane.
     """
-    w = window_members(classified)
-    panes = w.select("payload", "window_start_ms", "rows", F.posexplode("pane_ends").alias("p", "end"))
-    return panes.select(
-        "payload",
-        "window_start_ms",
-        (F.col("p") + 1).cast("int").alias("pane_no"),
-        F.transform(F.slice("rows", 1, F.col("end")), lambda r: r["seq"]).alias("seqs"),
-        F.col("end").cast("bigint").alias("n"),
+    rows = pane_members(classified)
+    return rows.groupBy("payload", "window_start_ms", "pane_no").agg(
+        F.array_sort(F.collect_list("seq")).alias("seqs"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -177,21 +190,13 @@ def late_data_rows(classified: DataFrame) -> DataFrame:
 
     Columns ``kind, seq, pane_no, payload, window_start_ms, text``.
     """
-    w = window_members(classified)
-    panes = w.select("payload", "window_start_ms", "rows", F.posexplode("pane_ends").alias("p", "end"))
-    members = panes.select(
-        "payload",
-        "window_start_ms",
-        (F.col("p") + 1).cast("int").alias("pane_no"),
-        F.explode(F.slice("rows", 1, F.col("end"))).alias("r"),
-    )
-    main = members.select(
+    main = pane_members(classified).select(
         F.lit("on_time").alias("kind"),
-        F.col("r.seq").alias("seq"),
+        "seq",
         "pane_no",
         "payload",
         "window_start_ms",
-        F.concat(F.lit("on time:"), F.col("r.line")).alias("text"),
+        F.concat(F.lit("on time:"), F.col("line")).alias("text"),
     )
     late = classified.where(F.col("status") == "late").select(
         F.lit("late").alias("kind"),

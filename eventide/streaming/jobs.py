@@ -11,7 +11,7 @@ end of input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -604,17 +604,24 @@ def run_tick_late_data_stream(
 
 
 def _pane_rows(members: DataFrame) -> DataFrame:
-    """All pane member rows of the windows in ``members``, with the pane's last seq."""
-    w = E.window_members(members)
-    panes = w.select("payload", "window_start_ms", "rows", F.posexplode("pane_ends").alias("p", "end"))
-    return panes.select(
+    """Pane member rows of the windows in ``members``, with the seq that fired each pane.
+
+    Pane 1 of a window with on-time rows fires when the watermark passes the
+    window (``pane_seq`` null); every other pane is fired by its allowed row.
+    """
+    rows = E.pane_members(members)
+    allowed = members.where(F.col("status") == "allowed")
+    ranks = allowed.select(
         "payload",
         "window_start_ms",
-        (F.col("p") + 1).cast("int").alias("pane_no"),
-        F.element_at("rows", F.col("end"))["seq"].alias("pane_seq"),
-        F.element_at("rows", F.col("end"))["status"].alias("pane_status"),
-        F.explode(F.slice("rows", 1, F.col("end"))).alias("r"),
+        "seq",
+        F.row_number().over(Window.partitionBy("payload", "window_start_ms").orderBy("seq")).alias("_rank"),
     )
+    on_time_pane = (F.col("off") == 1) & (F.col("pane_no") == 1)
+    rows = rows.withColumn("_rank", F.when(~on_time_pane, F.col("pane_no") - F.col("off")))
+    fired_by = ranks.select("payload", "window_start_ms", "_rank", F.col("seq").alias("pane_seq"))
+    joined = rows.join(fired_by, ["payload", "window_start_ms", "_rank"], "left")
+    return joined.withColumn("pane_status", F.when(on_time_pane, "on_time").otherwise("allowed"))
 
 
 def _fired_panes(members: DataFrame, fresh: DataFrame, wm_prev, wm_new, size_ms: int) -> DataFrame:
@@ -638,11 +645,11 @@ def _fired_panes(members: DataFrame, fresh: DataFrame, wm_prev, wm_new, size_ms:
     )
     return rows.where(fired).select(
         F.lit("on_time").alias("kind"),
-        F.col("r.seq").alias("seq"),
+        "seq",
         "pane_no",
         "payload",
         "window_start_ms",
-        F.concat(F.lit("on time:"), F.col("r.line")).alias("text"),
+        F.concat(F.lit("on time:"), F.col("line")).alias("text"),
     )
 
 
@@ -655,13 +662,13 @@ def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: in
     members = state.load("members", v)
     if wm is not None:
         members = members.where(F.col("window_start_ms") + F.lit(size_ms - 1) > F.lit(wm))
-    unfired = _pane_rows(members).select(
+    unfired = E.pane_members(members).select(
         F.lit("on_time").alias("kind"),
-        F.col("r.seq").alias("seq"),
+        "seq",
         "pane_no",
         "payload",
         "window_start_ms",
-        F.concat(F.lit("on time:"), F.col("r.line")).alias("text"),
+        F.concat(F.lit("on time:"), F.col("line")).alias("text"),
     )
     return read_output(spark, f"{output_dir}/rows", TICK_OUT).select(*[f.name for f in TICK_OUT.fields]).unionByName(unfired)
 
