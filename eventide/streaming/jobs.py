@@ -192,7 +192,7 @@ def run_threshold_alerts_stream(
         rows = batch.select("seq", "sensor", "value")
         if hw is not None:
             rows = rows.where(F.col("seq") > F.lit(hw))
-        rows = rows.dropDuplicates(["seq"]).persist()
+        rows = rows.distinct().persist()
         pending = state.load("pending", prev)
         hits = rows.where(F.col("value") >= F.lit(threshold)).unionByName(pending)
         blocks = plan_blocks(hits.select("seq"), F.col("seq"), rows_per_block)
