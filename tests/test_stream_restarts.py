@@ -126,3 +126,39 @@ def test_rerun_without_new_input_adds_nothing(spark, scratch):
     first = spark_rows(J.read_threshold_alerts_stream(spark, out))
     J.run_threshold_alerts_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
     assert spark_rows(J.read_threshold_alerts_stream(spark, out)) == first
+
+
+def _land_with_late_copies(source_dir, name, dest_dir, n_copies=5):
+    """Two part files where the second repeats the last rows of the first (made-up redeliveries)."""
+    import pyarrow as pa
+
+    table = pq.read_table(os.path.join(source_dir, f"{name}.parquet")).sort_by([("seq", "ascending")])
+    half = table.num_rows // 2
+    first, second = table.slice(0, half), table.slice(half)
+    second = pa.concat_tables([first.slice(half - n_copies), second])
+    folder = os.path.join(dest_dir, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    for i, chunk in enumerate([first, second]):
+        path = os.path.join(folder, f"part-{i:04d}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_copies_in_a_later_batch_count_once(spark, scratch):
+    source = os.path.join(data_root(), SCALE)
+    for table, run, read, batch in [
+        ("word_lines", J.run_running_word_count_stream, J.read_running_word_count_stream, words.running_word_count),
+        ("readings", J.run_threshold_alerts_stream, J.read_threshold_alerts_stream, feeds.threshold_alerts),
+    ]:
+        landing = os.path.join(scratch, f"landing-{table}")
+        _land_with_late_copies(source, table, landing)
+        out, ckpt = os.path.join(scratch, f"out-{table}"), os.path.join(scratch, f"ckpt-{table}")
+        run(spark, landing, out, ckpt, max_files_per_trigger=1)
+        assert spark_rows(read(spark, out)) == spark_rows(batch(spark, source)), table
+    landing = os.path.join(scratch, "landing-word_lines")
+    out, ckpt = os.path.join(scratch, "archive"), os.path.join(scratch, "ckpt-archive")
+    S.run_hourly_line_archive_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    from eventide.sources.tables import read_table
+
+    expected = spark_rows(AR.archive_rows(read_table(spark, source, "word_lines")).select("hour", "line"))
+    assert spark_rows(AR.read_archive(spark, out)) == expected
