@@ -21,6 +21,15 @@ def timed_word_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_timed_words(read_table(spark, source_dir, "timed_words")).select("seq", "status", "ts_ms", "word")
 
 
+def run_timed_word_parse(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
+    """Write kept lines to ``kept`` and filtered or rejected lines apart, to ``invalid``."""
+    parsed = timed_word_parse(spark, source_dir)
+    return {
+        "kept": write_table(parsed.where(F.col("status") == "kept"), f"{output_dir}/kept"),
+        "invalid": write_table(parsed.where(F.col("status") != "kept"), f"{output_dir}/invalid"),
+    }
+
+
 def _kept_words(spark: SparkSession, source_dir: str, rows_per_block: int) -> tuple[DataFrame, Blocks]:
     raw = read_table(spark, source_dir, "timed_words")
     blocks = plan_blocks(raw.select("seq"), F.col("seq"), rows_per_block)

@@ -551,7 +551,7 @@ def run_tick_late_data_stream(
     max_files_per_trigger: int | None = None,
     rows_per_block: int = 2_000_000,
 ) -> None:
-    """The late-data job on a stream: pane rows to ``main``, late rows to ``late``.
+    """The late-data job on a stream: pane rows to ``main``, late rows to ``late``, written apart.
 
     A window's first pane (its on-time rows) fires in the batch where the
     source watermark passes its end - 1; each allowed row fires a pane in its
@@ -591,7 +591,8 @@ def run_tick_late_data_stream(
         )
         members = state.load("members", prev).unionByName(fresh.where(F.col("status") != "late")).persist()
         panes = _fired_panes(members, fresh, wm_prev, wm_new, size_ms)
-        write_batch(panes.unionByName(late), f"{output_dir}/rows", batch_id)
+        write_batch(panes, f"{output_dir}/main", batch_id)
+        write_batch(late, f"{output_dir}/late", batch_id)
         done = F.lit(False) if wm_new is None else (F.col("window_end_ms") - 1 + F.lit(lateness_ms) <= F.lit(wm_new))
         state.save(
             {"meta": spark.createDataFrame([(new_hw, wm_new)], TICK_STATE["meta"]), "members": members.where(~done)}, batch_id
@@ -670,7 +671,9 @@ def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: in
         "window_start_ms",
         F.concat(F.lit("on time:"), F.col("line")).alias("text"),
     )
-    return read_output(spark, f"{output_dir}/rows", TICK_OUT).select(*[f.name for f in TICK_OUT.fields]).unionByName(unfired)
+    cols = [f.name for f in TICK_OUT.fields]
+    written = read_output(spark, f"{output_dir}/main", TICK_OUT).unionByName(read_output(spark, f"{output_dir}/late", TICK_OUT))
+    return written.select(*cols).unionByName(unfired)
 
 
 # ---------------------------------------------------------------------------

@@ -31,6 +31,17 @@ def test_writers_split_outputs(spark, scratch):
     n_tokens = words.line_tokenize(spark, src).count()
     assert all(spark.read.parquet(p).count() == n_tokens for p in fan.values())
 
+    parsed = eventtime.run_timed_word_parse(spark, src, os.path.join(scratch, "parsed"))
+    assert spark.read.parquet(parsed["invalid"]).where(F.col("status") == "kept").count() == 0
+    assert spark.read.parquet(parsed["kept"]).where(F.col("status") != "kept").count() == 0
+
+    arch = streams.run_hourly_line_archive(spark, src, os.path.join(scratch, "archive"))
+    n_lines = read_table(spark, src, "word_lines").select("seq").distinct().count()
+    assert spark.read.option("lineSep", "\n").text(arch).count() == n_lines
+    # appending adds new files next to the earlier ones
+    streams.run_hourly_line_archive(spark, src, arch)
+    assert spark.read.option("lineSep", "\n").text(arch).count() == 2 * n_lines
+
     wwc = eventtime.run_windowed_word_count(spark, src, os.path.join(scratch, "wwc"))
     assert spark.read.parquet(wwc["invalid"]).where(F.col("status") == "kept").count() == 0
 
