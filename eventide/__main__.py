@@ -16,7 +16,7 @@ import ast
 from pyspark.sql import SparkSession
 
 from eventide.plans import codes, eventtime, feeds, streams, words, write_table
-from eventide.session import configure
+from eventide.session import configure, input_bytes, size_shuffles
 from eventide.streaming import jobs, sinks
 
 PLAN_MODULES = [words, eventtime, codes, feeds, streams]
@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     params = {k: _value(v) for k, v in params.items()}
     spark = configure(SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate())
+    size_shuffles(spark, input_bytes(spark, args.input))
     kind, fn = find_job(args.job)
     if kind == "stream":
         if not args.checkpoint:

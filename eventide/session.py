@@ -7,6 +7,7 @@ the session and never replaced by a machine-local folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def size_shuffles(spark: SparkSession, data_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Set the shuffle partition count so each partition holds about ``partition_bytes``.
+
+    Never fewer partitions than cores.  Adaptive execution still coalesces
+    small partitions and splits skewed ones at run time; this sets the upper
+    bound it starts from, so a large input is not squeezed into a default of
+    a few hundred partitions that would spill.
+    """
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(data_bytes / partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes // 2))
+    return parts
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -43,3 +43,16 @@ def test_command_line_writes_query_result(spark, scratch):
     out = os.path.join(scratch, "routed")
     fn(spark, os.path.join(data_root(), "sf0.001"), out)
     assert sorted(d for d in os.listdir(out) if d.startswith("route=")) == ["route=0", "route=1"]
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from eventide.session import input_bytes, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        n = input_bytes(spark, os.path.join(data_root(), "sf0.01"))
+        assert n > 0
+        assert size_shuffles(spark, 100 * 1024**4) == 100 * 1024**4 // (256 * 1024**2)
+        assert size_shuffles(spark, n) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
