@@ -49,6 +49,7 @@ def test_shuffle_partitions_follow_input_size(spark):
     from eventide.session import input_bytes, size_shuffles
 
     before = spark.conf.get("spark.sql.shuffle.partitions")
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     try:
         n = input_bytes(spark, os.path.join(data_root(), "sf0.01"))
         assert n > 0
@@ -56,3 +57,4 @@ def test_shuffle_partitions_follow_input_size(spark):
         assert size_shuffles(spark, n) == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory)
