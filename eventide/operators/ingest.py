@@ -48,6 +48,7 @@ def spread(df: DataFrame) -> DataFrame:
         return df.repartition(parallelism)
     return df
 
+
 _V = "_body_v"
 
 

@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, output_dir: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to ``output_dir`` and return the location."""
+def write_table(df: DataFrame, output_dir: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to ``output_dir`` and return the location.
+
+    By default an existing location is an error: jobs never replace data
+    they did not write in the same run.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

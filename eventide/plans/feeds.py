@@ -67,7 +67,7 @@ def tag_event_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_tag_event_export(spark: SparkSession, source_dir: str, output_dir: str) -> str:
     """Write the original bodies as UTF-8 text, one record per line."""
-    tag_event_export(spark, source_dir).select("value").write.mode("overwrite").text(output_dir)
+    tag_event_export(spark, source_dir).select("value").write.mode("errorifexists").text(output_dir)
     return output_dir
 
 

@@ -58,22 +58,39 @@ def to_landing(records: DataFrame, seq: F.Column | None = None) -> DataFrame:
     )
 
 
+def landing_columns(landed: DataFrame, topic: str) -> DataFrame:
+    """The landing table's columns for ``topic``: tag bodies stay bytes, others become text."""
+    if topic in BINARY_TOPICS:
+        return landed.select("seq", "topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts")
+    return landed.select("seq", "topic", "kafka_partition", "kafka_offset", "kafka_ts", F.col("value_text").alias("value"))
+
+
 def land_topics(
-    records: DataFrame, tables_dir: str, checkpoint_dir: str, topic_tables: dict[str, str]
-):
-    """Append each topic's records to its landing table (``topic -> table name``)."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        landed = to_landing(batch).persist()
-        for topic, table in topic_tables.items():
-            rows = landed.where(F.col("topic") == topic)
-            value = F.col("value") if topic in BINARY_TOPICS else F.col("value_text").alias("value")
-            cols = ["seq", "topic", "kafka_partition", "kafka_offset"]
-            cols += ["msg_key", value, "kafka_ts"] if topic in BINARY_TOPICS else ["kafka_ts", value]
-            rows.select(*cols).write.mode("overwrite").parquet(f"{tables_dir}/{table}.parquet/batch_id={batch_id}")
-        landed.unpersist()
-
-    return records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir).start()
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic_tables: dict[str, str],
+    tables_dir: str,
+    checkpoint_dir: str,
+    starting_offsets: str = "latest",
+    options: dict[str, str] | None = None,
+) -> list:
+    """Append each topic to its landing table (``topic -> table name``), exactly once.
+
+    One query per topic: Spark's Kafka source tracks offsets in the
+    checkpoint and the Parquet file sink commits each micro-batch through its
+    metadata log, so a restart neither loses nor repeats records.
+    """
+    queries = []
+    for topic, table in topic_tables.items():
+        records = read_topics(spark, bootstrap_servers, [topic], starting_offsets, options)
+        q = (
+            landing_columns(to_landing(records), topic)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint_dir}/{table}")
+            .start(f"{tables_dir}/{table}.parquet")
+        )
+        queries.append(q)
+    return queries
 
 
 def as_kafka_records(landing: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Without a transactional table format, a merge writes a new version of the
 table next to the old ones and commits it with a marker file
 (:class:`~eventide.streaming.state.VersionedState`); readers take the newest
-committed version, so a failed merge leaves the table as it was.
+committed version, so a failed merge leaves the table as it was and no
+earlier version is overwritten.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def merge_dictionary(spark: SparkSession, snapshots: DataFrame, table_dir: str)
         polls = snapshots.where(after)
     newest = polls.agg(F.max_by(F.struct("loaded_at", "snapshot_no"), F.struct("loaded_at", "snapshot_no")).alias("m")).first()["m"]
     if newest is None:
-        return v
+        return None if v is None else state.batch_of(v)
     entries = poll_finals(valid_dict_lines(polls))
     if applied is not None:
         current = state.load("dictionary", v).select(
@@ -71,10 +72,10 @@ def merge_dictionary(spark: SparkSession, snapshots: DataFrame, table_dir: str)
         )
         fresh = entries.withColumn("first_snapshot_no", F.col("snapshot_no")).withColumn("changed_snapshot_no", F.col("snapshot_no"))
         entries = current.unionByName(fresh)
-    version = 0 if v is None else v + 1
+    attempt = state.begin(0 if v is None else state.batch_of(v) + 1)
     applied_row = spark.createDataFrame([(newest["loaded_at"], newest["snapshot_no"])], APPLIED)
-    state.save({"dictionary": fold_polls(entries), "applied": applied_row}, version)
-    return version
+    state.save({"dictionary": fold_polls(entries), "applied": applied_row}, attempt)
+    return state.batch_of(attempt)
 
 
 def merge_first_deliveries(

@@ -33,7 +33,7 @@ from eventide.operators.scan import Scan, plan_blocks, prefix_scan
 from eventide.operators.vehicles import ARGMAX_COLUMNS, window_argmax, with_window
 from eventide.schemas import DICT_SNAPSHOTS
 from eventide.sources.tables import stream_table
-from eventide.streaming.state import VersionedState, read_output, run_available, write_batch
+from eventide.streaming.state import VersionedState, run_available
 
 
 def _s(*fields) -> StructType:
@@ -53,11 +53,14 @@ def run_vehicle_tag_stream_ingest(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Decode the tag feed continuously into ``events`` and ``quarantine`` tables."""
+    state = VersionedState(spark, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         decoded = decode_tag_events(batch).select(*TAG_EVENT_COLUMNS).persist()
-        write_batch(decoded.where(F.col("reject_reason").isNull()), f"{output_dir}/events", batch_id)
-        write_batch(decoded.where(F.col("reject_reason").isNotNull()), f"{output_dir}/quarantine", batch_id)
+        state.write(decoded.where(F.col("reject_reason").isNull()), "events", att)
+        state.write(decoded.where(F.col("reject_reason").isNotNull()), "quarantine", att)
+        state.save({}, att)
         decoded.unpersist()
 
     run_available(stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
@@ -65,8 +68,8 @@ def run_vehicle_tag_stream_ingest(
 
 def read_vehicle_tag_stream_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
     schema = decode_tag_events(spark.createDataFrame([], stream_schema("tag_feed"))).select(*TAG_EVENT_COLUMNS).schema
-    return read_output(spark, f"{output_dir}/events", schema).unionByName(
-        read_output(spark, f"{output_dir}/quarantine", schema)
+    return VersionedState(spark, output_dir).read("events", schema).unionByName(
+        VersionedState(spark, output_dir).read("quarantine", schema)
     ).select(*TAG_EVENT_COLUMNS)
 
 
@@ -77,16 +80,19 @@ def run_chat_message_stream_ingest(
     spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Bind chat callbacks continuously into one table, rejects included with their reason."""
+    state = VersionedState(spark, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(decode_chat_messages(batch).select(*CHAT_COLUMNS), f"{output_dir}/messages", batch_id)
+        att = state.begin(batch_id)
+        state.write(decode_chat_messages(batch).select(*CHAT_COLUMNS), "messages", att)
+        state.save({}, att)
 
     run_available(stream_table(spark, source_dir, "chat_feed", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_chat_message_stream_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
     schema = decode_chat_messages(spark.createDataFrame([], stream_schema("chat_feed"))).select(*CHAT_COLUMNS).schema
-    return read_output(spark, f"{output_dir}/messages", schema)
+    return VersionedState(spark, output_dir).read("messages", schema)
 
 
 def stream_schema(name: str) -> StructType:
@@ -120,9 +126,10 @@ def run_running_word_count_stream(
     feed arrives in ``seq`` order, so a line at or below that ``seq`` is a
     copy already counted.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", RWC_STATE)
+    state = VersionedState(spark, output_dir, RWC_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         hw = _meta_value(state, prev, "hw_seq")
         lines = batch.select("seq", "line")
@@ -136,18 +143,18 @@ def run_running_word_count_stream(
         out = within.join(counts.withColumnRenamed("n", "_before"), "word", "left").select(
             "seq", F.col("pos").cast("int").alias("pos"), "word", (F.col("n") + F.coalesce(F.col("_before"), F.lit(0))).alias("n")
         )
-        write_batch(out, f"{output_dir}/rows", batch_id)
+        state.write(out, "rows", att)
         new_counts = counts.unionByName(W.word_totals(tokens)).groupBy("word").agg(F.sum("n").alias("n"))
         new_hw = lines.agg(F.max("seq")).first()[0]
         meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], RWC_STATE["meta"])
-        state.save({"meta": meta, "counts": new_counts}, batch_id)
+        state.save({"meta": meta, "counts": new_counts}, att)
         lines.unpersist()
 
     run_available(stream_table(spark, source_dir, "word_lines", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_running_word_count_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_output(spark, f"{output_dir}/rows", RWC_OUT).select("seq", "pos", "word", "n")
+    return VersionedState(spark, output_dir).read("rows", RWC_OUT).select("seq", "pos", "word", "n")
 
 
 # ---------------------------------------------------------------------------
@@ -184,9 +191,10 @@ def run_threshold_alerts_stream(
     State: the buffered readings of each sensor (fewer than ``count``), the
     number of alerts raised per sensor, and the largest ``seq`` processed.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", ALERT_STATE)
+    state = VersionedState(spark, output_dir, ALERT_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         hw = _meta_value(state, prev, "hw_seq")
         rows = batch.select("seq", "sensor", "value")
@@ -202,7 +210,7 @@ def run_threshold_alerts_stream(
         alerts = A.alert_rows(
             full.withColumn("alert_no", F.col("alert_no") + F.coalesce(F.col("n_alerts"), F.lit(0)))
         )
-        write_batch(alerts, f"{output_dir}/alerts", batch_id)
+        state.write(alerts, "alerts", att)
         new_pending = groups.where(F.col("size") < count).select(F.explode("items").alias("r"), "sensor").select(
             F.col("r.seq").alias("seq"), "sensor", F.col("r.value").alias("value")
         )
@@ -211,7 +219,7 @@ def run_threshold_alerts_stream(
         ).groupBy("sensor").agg(F.sum("n_alerts").alias("n_alerts"))
         new_hw = rows.agg(F.max("seq")).first()[0]
         meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], ALERT_STATE["meta"])
-        state.save({"meta": meta, "pending": new_pending, "alerts": new_raised}, batch_id)
+        state.save({"meta": meta, "pending": new_pending, "alerts": new_raised}, att)
         groups.unpersist()
         rows.unpersist()
 
@@ -219,7 +227,7 @@ def run_threshold_alerts_stream(
 
 
 def read_threshold_alerts_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_output(spark, f"{output_dir}/alerts", ALERT_OUT).select(*[f.name for f in ALERT_OUT.fields])
+    return VersionedState(spark, output_dir).read("alerts", ALERT_OUT).select(*[f.name for f in ALERT_OUT.fields])
 
 
 # ---------------------------------------------------------------------------
@@ -254,9 +262,10 @@ def run_windowed_word_count_stream(
     State: the largest event time so far, the largest ``seq`` processed and
     the partial counts of windows not yet closed.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", WWC_STATE)
+    state = VersionedState(spark, output_dir, WWC_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
         hw, carried = (meta[0]["hw_seq"], meta[0]["max_ts"]) if meta else (None, None)
@@ -291,13 +300,13 @@ def run_windowed_word_count_stream(
             closed = F.lit(False)
         else:
             closed = F.col("window_start_ms") + F.lit(size_ms - 1) <= F.lit(max(new_max, 0) - delay_ms)
-        write_batch(merged.where(closed).select("window_start_ms", "word", "first_ts_ms", "n"), f"{output_dir}/windows", batch_id)
+        state.write(merged.where(closed).select("window_start_ms", "word", "first_ts_ms", "n"), "windows", att)
         state.save(
             {
                 "meta": spark.createDataFrame([(new_hw, new_max)], WWC_STATE["meta"]),
                 "open": merged.where(~closed),
             },
-            batch_id,
+            att,
         )
         merged.unpersist()
         kept.unpersist()
@@ -307,9 +316,9 @@ def run_windowed_word_count_stream(
 
 def read_windowed_word_count_stream(spark: SparkSession, output_dir: str) -> DataFrame:
     """Closed windows written so far plus the windows still open."""
-    state = VersionedState(spark, f"{output_dir}/_state", WWC_STATE)
+    state = VersionedState(spark, output_dir, WWC_STATE)
     still_open = state.load("open", state.latest()).select("window_start_ms", "word", "first_ts_ms", "n")
-    return read_output(spark, f"{output_dir}/windows", WWC_OUT).select("window_start_ms", "word", "first_ts_ms", "n").unionByName(still_open)
+    return VersionedState(spark, output_dir).read("windows", WWC_OUT).select("window_start_ms", "word", "first_ts_ms", "n").unionByName(still_open)
 
 
 # ---------------------------------------------------------------------------
@@ -340,9 +349,10 @@ def run_vehicle_city_argmax_stream(
     """
     out_schema = _argmax_state_schema(spark)
     schemas = {"meta": _s(("hw_seq", LongType()), ("max_ts", LongType())), "open": out_schema}
-    state = VersionedState(spark, f"{output_dir}/_state", schemas)
+    state = VersionedState(spark, output_dir, schemas)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
         hw, carried = (meta[0]["hw_seq"], meta[0]["max_ts"]) if meta else (None, None)
@@ -365,9 +375,9 @@ def run_vehicle_city_argmax_stream(
         new_max = max([v for v in (carried, stats["m"]) if v is not None], default=None)
         new_hw = stats["s"] if stats["s"] is not None else hw
         closed = F.lit(False) if new_max is None else (F.col("window_end_ms") - 1 <= F.lit(new_max - delay_ms))
-        write_batch(merged.where(closed), f"{output_dir}/windows", batch_id)
+        state.write(merged.where(closed), "windows", att)
         state.save(
-            {"meta": spark.createDataFrame([(new_hw, new_max)], schemas["meta"]), "open": merged.where(~closed)}, batch_id
+            {"meta": spark.createDataFrame([(new_hw, new_max)], schemas["meta"]), "open": merged.where(~closed)}, att
         )
         merged.unpersist()
         events.unpersist()
@@ -377,8 +387,8 @@ def run_vehicle_city_argmax_stream(
 
 def read_vehicle_city_argmax_stream(spark: SparkSession, output_dir: str) -> DataFrame:
     out_schema = _argmax_state_schema(spark)
-    state = VersionedState(spark, f"{output_dir}/_state", {"open": out_schema})
-    return read_output(spark, f"{output_dir}/windows", out_schema).select(*ARGMAX_COLUMNS).unionByName(
+    state = VersionedState(spark, output_dir, {"open": out_schema})
+    return VersionedState(spark, output_dir).read("windows", out_schema).select(*ARGMAX_COLUMNS).unionByName(
         state.load("open", state.latest()).select(*ARGMAX_COLUMNS)
     )
 
@@ -399,9 +409,10 @@ def run_dictionary_change_stream(
     in front of the batch's polls so the first of them is compared with it,
     then left out of the output.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", {"last": DICT_SNAPSHOTS})
+    state = VersionedState(spark, output_dir, {"last": DICT_SNAPSHOTS})
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         last = state.load("last", prev)
         last_no = last.agg(F.max("snapshot_no")).first()[0]
@@ -410,17 +421,17 @@ def run_dictionary_change_stream(
         emitted = change_feed(last.unionByName(polls))
         if last_no is not None:
             emitted = emitted.where(F.col("snapshot_no") > F.lit(last_no))
-        write_batch(emitted, f"{output_dir}/changes", batch_id)
+        state.write(emitted, "changes", att)
         newest = polls.agg(F.max("snapshot_no")).first()[0]
         keep = polls.where(F.col("snapshot_no") == F.lit(newest)) if newest is not None else last
-        state.save({"last": keep}, batch_id)
+        state.save({"last": keep}, att)
         polls.unpersist()
 
     run_available(stream_table(spark, source_dir, "dict_snapshots", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_dictionary_change_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_output(spark, f"{output_dir}/changes", CHANGE_OUT).select("snapshot_no", "loaded_at", "line_no", "line")
+    return VersionedState(spark, output_dir).read("changes", CHANGE_OUT).select("snapshot_no", "loaded_at", "line_no", "line")
 
 
 # ---------------------------------------------------------------------------
@@ -484,9 +495,10 @@ def run_code_lookup_stream(
     the dictionary stream has passed its arrival time; until then it waits in
     state.  State: the dictionary lines read so far and the waiting probes.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", LOOKUP_STATE)
+    state = VersionedState(spark, output_dir, LOOKUP_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         batch = batch.persist()
         dictionary = state.load("dictionary", prev).unionByName(
@@ -498,8 +510,8 @@ def run_code_lookup_stream(
         seen_until = dictionary.agg(F.max("loaded_at")).first()[0]
         ready = F.lit(False) if seen_until is None else (F.col("arrival_ts") < F.lit(seen_until))
         answered = asof_lookup(probes.where(ready), dictionary, "code", "arrival_ts").select("seq", "code", "result")
-        write_batch(answered, f"{output_dir}/results", batch_id)
-        state.save({"dictionary": dictionary, "pending": probes.where(~ready)}, batch_id)
+        state.write(answered, "results", att)
+        state.save({"dictionary": dictionary, "pending": probes.where(~ready)}, att)
         dictionary.unpersist()
         batch.unpersist()
 
@@ -508,12 +520,12 @@ def run_code_lookup_stream(
 
 def read_code_lookup_stream(spark: SparkSession, output_dir: str) -> DataFrame:
     """Answered probes plus the waiting ones resolved against the dictionary read so far."""
-    state = VersionedState(spark, f"{output_dir}/_state", LOOKUP_STATE)
+    state = VersionedState(spark, output_dir, LOOKUP_STATE)
     v = state.latest()
     waiting = asof_lookup(state.load("pending", v), state.load("dictionary", v), "code", "arrival_ts").select(
         "seq", "code", "result"
     )
-    return read_output(spark, f"{output_dir}/results", LOOKUP_OUT).select("seq", "code", "result").unionByName(waiting)
+    return VersionedState(spark, output_dir).read("results", LOOKUP_OUT).select("seq", "code", "result").unionByName(waiting)
 
 
 # ---------------------------------------------------------------------------
@@ -558,9 +570,10 @@ def run_tick_late_data_stream(
     own batch.  State: the watermark, the largest ``seq`` and the rows of
     windows that can still fire.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", TICK_STATE)
+    state = VersionedState(spark, output_dir, TICK_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
         hw, wm_prev = (meta[0]["hw_seq"], meta[0]["wm"]) if meta else (None, None)
@@ -591,11 +604,11 @@ def run_tick_late_data_stream(
         )
         members = state.load("members", prev).unionByName(fresh.where(F.col("status") != "late")).persist()
         panes = _fired_panes(members, fresh, wm_prev, wm_new, size_ms)
-        write_batch(panes, f"{output_dir}/main", batch_id)
-        write_batch(late, f"{output_dir}/late", batch_id)
+        state.write(panes, "main", att)
+        state.write(late, "late", att)
         done = F.lit(False) if wm_new is None else (F.col("window_end_ms") - 1 + F.lit(lateness_ms) <= F.lit(wm_new))
         state.save(
-            {"meta": spark.createDataFrame([(new_hw, wm_new)], TICK_STATE["meta"]), "members": members.where(~done)}, batch_id
+            {"meta": spark.createDataFrame([(new_hw, wm_new)], TICK_STATE["meta"]), "members": members.where(~done)}, att
         )
         members.unpersist()
         fresh.unpersist()
@@ -656,7 +669,7 @@ def _fired_panes(members: DataFrame, fresh: DataFrame, wm_prev, wm_new, size_ms:
 
 def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: int = 2000) -> DataFrame:
     """Rows written so far plus the first pane of windows the watermark never passed."""
-    state = VersionedState(spark, f"{output_dir}/_state", TICK_STATE)
+    state = VersionedState(spark, output_dir, TICK_STATE)
     v = state.latest()
     meta = state.load("meta", v).collect()
     wm = meta[0]["wm"] if meta else None
@@ -672,7 +685,7 @@ def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: in
         F.concat(F.lit("on time:"), F.col("line")).alias("text"),
     )
     cols = [f.name for f in TICK_OUT.fields]
-    written = read_output(spark, f"{output_dir}/main", TICK_OUT).unionByName(read_output(spark, f"{output_dir}/late", TICK_OUT))
+    written = VersionedState(spark, output_dir).read("main", TICK_OUT).unionByName(VersionedState(spark, output_dir).read("late", TICK_OUT))
     return written.select(*cols).unionByName(unfired)
 
 
@@ -704,9 +717,10 @@ def run_word_count_fanout_stream(
     written to its own output.  State: per-branch counts (the total keeps one
     counter under the empty word) and the largest ``seq`` processed.
     """
-    state = VersionedState(spark, f"{output_dir}/_state", FANOUT_STATE)
+    state = VersionedState(spark, output_dir, FANOUT_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         hw = _meta_value(state, prev, "hw_seq")
         lines = batch.select("seq", "line")
@@ -728,7 +742,7 @@ def run_word_count_fanout_stream(
             out = keyed.join(before, "_k", "left").select(
                 "seq", F.col("pos").cast("int").alias("pos"), "word", (F.col("n") + F.coalesce("_before", F.lit(0))).alias("n")
             )
-            write_batch(out, f"{output_dir}/{name}", batch_id)
+            state.write(out, name, att)
             totals.append(keyed.groupBy(F.lit(name).alias("branch"), F.col("_k").alias("word")).agg(F.count(F.lit(1)).alias("n")))
         new_counts = counts
         for t in totals:
@@ -736,7 +750,7 @@ def run_word_count_fanout_stream(
         new_counts = new_counts.groupBy("branch", "word").agg(F.sum("n").alias("n"))
         new_hw = lines.agg(F.max("seq")).first()[0]
         meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], FANOUT_STATE["meta"])
-        state.save({"meta": meta, "counts": new_counts}, batch_id)
+        state.save({"meta": meta, "counts": new_counts}, att)
         tokens.unpersist()
         lines.unpersist()
 
@@ -747,7 +761,7 @@ def read_word_count_fanout_stream(spark: SparkSession, output_dir: str) -> DataF
     """The three branches' rows with a ``branch`` column."""
     out = None
     for name in FANOUT_BRANCHES:
-        df = read_output(spark, f"{output_dir}/{name}", FANOUT_OUT).select(
+        df = VersionedState(spark, output_dir).read(name, FANOUT_OUT).select(
             F.lit(name).alias("branch"), "seq", "pos", "word", "n"
         )
         out = df if out is None else out.unionByName(df)
