@@ -92,6 +92,23 @@ def name_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def version_starts(snapshots: DataFrame) -> DataFrame:
+    """The rows of ``snapshots`` that give their code a new name (valid lines only).
+
+    ``name_versions`` of these rows equals ``name_versions`` of all rows, and
+    so does that of these rows plus any later lines, so a continuous lookup
+    keeps only these as its dictionary state.
+    """
+    lines = valid_dict_lines(snapshots)
+    w = Window.partitionBy("code").orderBy(*LINE_ORDER)
+    return (
+        lines.withColumn("_prev", F.lag("name").over(w))
+        .withColumn("_rn", F.row_number().over(w))
+        .where((F.col("_rn") == 1) | (F.col("_prev") != F.col("name")))
+        .select("line_id", "snapshot_no", "loaded_at", "line_no", "line")
+    )
+
+
 def poll_maps(snapshots: DataFrame) -> DataFrame:
     """``snapshot_no, code, name``: each poll's own map (larger line_no wins)."""
     lines = valid_dict_lines(snapshots)

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from eventide.operators import alerts as A
 from eventide.operators import eventtime as E
 from eventide.operators import words as W
-from eventide.operators.dictionary import change_feed
+from eventide.operators.dictionary import change_feed, version_starts
 from eventide.operators.ingest import TAG_EVENT_COLUMNS, decode_chat_messages, decode_tag_events, parse_tick_lines, parse_timed_words
 from eventide.operators.lookup import asof_lookup
 from eventide.operators.scan import Scan, plan_blocks, prefix_scan
@@ -451,6 +451,7 @@ LOOKUP_ITEM = _s(
 )
 LOOKUP_OUT = _s(("seq", LongType()), ("code", StringType()), ("result", StringType()))
 LOOKUP_STATE = {
+    "meta": _s(("seen_until", TimestampType())),
     "dictionary": DICT_SNAPSHOTS,
     "pending": _s(("seq", LongType()), ("code", StringType()), ("arrival_ts", TimestampType())),
 }
@@ -493,7 +494,9 @@ def run_code_lookup_stream(
 
     The two inputs advance independently, so a probe is answered only once
     the dictionary stream has passed its arrival time; until then it waits in
-    state.  State: the dictionary lines read so far and the waiting probes.
+    state.  State: the dictionary lines that start a new name for their code
+    (all that as-of lookups need, so it grows with renames, not with polls),
+    the time the dictionary has been read up to, and the waiting probes.
     """
     state = VersionedState(spark, output_dir, LOOKUP_STATE)
 
@@ -501,17 +504,18 @@ def run_code_lookup_stream(
         att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         batch = batch.persist()
-        dictionary = state.load("dictionary", prev).unionByName(
-            batch.where(F.col("kind") == "dict").select(*[f.name for f in DICT_SNAPSHOTS.fields])
-        ).persist()
+        polled = batch.where(F.col("kind") == "dict").select(*[f.name for f in DICT_SNAPSHOTS.fields])
+        dictionary = version_starts(state.load("dictionary", prev).unionByName(polled)).persist()
         probes = state.load("pending", prev).unionByName(
             batch.where(F.col("kind") == "probe").select("seq", F.col("value").alias("code"), "arrival_ts")
         )
-        seen_until = dictionary.agg(F.max("loaded_at")).first()[0]
+        seen = [_meta_value(state, prev, "seen_until"), polled.agg(F.max("loaded_at")).first()[0]]
+        seen_until = max([t for t in seen if t is not None], default=None)
         ready = F.lit(False) if seen_until is None else (F.col("arrival_ts") < F.lit(seen_until))
         answered = asof_lookup(probes.where(ready), dictionary, "code", "arrival_ts").select("seq", "code", "result")
         state.write(answered, "results", att)
-        state.save({"dictionary": dictionary, "pending": probes.where(~ready)}, att)
+        meta = spark.createDataFrame([(seen_until,)], LOOKUP_STATE["meta"])
+        state.save({"meta": meta, "dictionary": dictionary, "pending": probes.where(~ready)}, att)
         dictionary.unpersist()
         batch.unpersist()
 
