@@ -101,62 +101,6 @@ def stream_schema(name: str) -> StructType:
     return TABLES[name]
 
 
-# ---------------------------------------------------------------------------
-# Running word count
-
-
-RWC_OUT = _s(("seq", LongType()), ("pos", IntegerType()), ("word", StringType()), ("n", LongType()))
-RWC_STATE = {
-    "meta": _s(("hw_seq", LongType())),
-    "counts": _s(("word", StringType()), ("n", LongType())),
-}
-
-
-def run_running_word_count_stream(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    rows_per_block: int = 2_000_000,
-) -> None:
-    """Running word counts that continue across micro-batches and restarts.
-
-    State: each word's count so far and the largest ``seq`` processed.  The
-    feed arrives in ``seq`` order, so a line at or below that ``seq`` is a
-    copy already counted.
-    """
-    state = VersionedState(spark, output_dir, RWC_STATE)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        att = state.begin(batch_id)
-        prev = state.version_before(batch_id)
-        hw = _meta_value(state, prev, "hw_seq")
-        lines = batch.select("seq", "line")
-        if hw is not None:
-            lines = lines.where(F.col("seq") > F.lit(hw))
-        lines = lines.persist()
-        blocks = W.line_blocks(lines, rows_per_block)
-        tokens = W.tokenize(lines)
-        within = W.running_word_count(tokens, blocks)
-        counts = state.load("counts", prev)
-        out = within.join(counts.withColumnRenamed("n", "_before"), "word", "left").select(
-            "seq", F.col("pos").cast("int").alias("pos"), "word", (F.col("n") + F.coalesce(F.col("_before"), F.lit(0))).alias("n")
-        )
-        state.write(out, "rows", att)
-        new_counts = counts.unionByName(W.word_totals(tokens)).groupBy("word").agg(F.sum("n").alias("n"))
-        new_hw = lines.agg(F.max("seq")).first()[0]
-        meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], RWC_STATE["meta"])
-        state.save({"meta": meta, "counts": new_counts}, att)
-        lines.unpersist()
-
-    run_available(stream_table(spark, source_dir, "word_lines", max_files_per_trigger), process, checkpoint_dir)
-
-
-def read_running_word_count_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    return VersionedState(spark, output_dir).read("rows", RWC_OUT).select("seq", "pos", "word", "n")
-
-
 # ---------------------------------------------------------------------------
 # Threshold alerts
 

@@ -69,7 +69,7 @@ ORDER = {
 JOBS = {
     "vehicle_tag_stream_ingest": (["tag_feed"], J.run_vehicle_tag_stream_ingest, J.read_vehicle_tag_stream_ingest, feeds.vehicle_tag_ingest),
     "chat_message_stream_ingest": (["chat_feed"], J.run_chat_message_stream_ingest, J.read_chat_message_stream_ingest, feeds.chat_message_ingest),
-    "running_word_count_stream": (["word_lines"], J.run_running_word_count_stream, J.read_running_word_count_stream, words.running_word_count),
+    "running_word_count_stream": (["word_lines"], S.run_running_word_count_stream, S.read_running_word_count_stream, words.running_word_count),
     "threshold_alerts_stream": (["readings"], J.run_threshold_alerts_stream, J.read_threshold_alerts_stream, feeds.threshold_alerts),
     "windowed_word_count_stream": (["timed_words"], J.run_windowed_word_count_stream, J.read_windowed_word_count_stream, eventtime.windowed_word_count),
     "dictionary_change_stream": (["dict_snapshots"], J.run_dictionary_change_stream, J.read_dictionary_change_stream, codes.dictionary_change_feed),
@@ -147,7 +147,7 @@ def _land_with_late_copies(source_dir, name, dest_dir, n_copies=5):
 def test_copies_in_a_later_batch_count_once(spark, scratch):
     source = os.path.join(data_root(), SCALE)
     for table, run, read, batch in [
-        ("word_lines", J.run_running_word_count_stream, J.read_running_word_count_stream, words.running_word_count),
+        ("word_lines", S.run_running_word_count_stream, S.read_running_word_count_stream, words.running_word_count),
         ("readings", J.run_threshold_alerts_stream, J.read_threshold_alerts_stream, feeds.threshold_alerts),
     ]:
         landing = os.path.join(scratch, f"landing-{table}")
