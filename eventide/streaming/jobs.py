@@ -23,7 +23,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from eventide.operators import alerts as A
 from eventide.operators import eventtime as E
 from eventide.operators import words as W
 from eventide.operators.dictionary import change_feed, version_starts
@@ -101,79 +100,6 @@ def stream_schema(name: str) -> StructType:
     return TABLES[name]
 
 
-# ---------------------------------------------------------------------------
-# Threshold alerts
-
-
-ALERT_OUT = _s(
-    ("sensor", StringType()),
-    ("alert_no", IntegerType()),
-    ("message", StringType()),
-    ("vals", ArrayType(LongType())),
-    ("first_seq", LongType()),
-    ("last_seq", LongType()),
-)
-ALERT_STATE = {
-    "meta": _s(("hw_seq", LongType())),
-    "pending": _s(("seq", LongType()), ("sensor", StringType()), ("value", LongType())),
-    "alerts": _s(("sensor", StringType()), ("n_alerts", LongType())),
-}
-
-
-def run_threshold_alerts_stream(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    threshold: int = 100,
-    count: int = 3,
-    max_files_per_trigger: int | None = None,
-    rows_per_block: int = 2_000_000,
-) -> None:
-    """Threshold alerts whose partial buffers survive batches and restarts.
-
-    State: the buffered readings of each sensor (fewer than ``count``), the
-    number of alerts raised per sensor, and the largest ``seq`` processed.
-    """
-    state = VersionedState(spark, output_dir, ALERT_STATE)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        att = state.begin(batch_id)
-        prev = state.version_before(batch_id)
-        hw = _meta_value(state, prev, "hw_seq")
-        rows = batch.select("seq", "sensor", "value")
-        if hw is not None:
-            rows = rows.where(F.col("seq") > F.lit(hw))
-        rows = rows.distinct().persist()
-        pending = state.load("pending", prev)
-        hits = rows.where(F.col("value") >= F.lit(threshold)).unionByName(pending)
-        blocks = plan_blocks(hits.select("seq"), F.col("seq"), rows_per_block)
-        groups = A.buffer_groups(hits, blocks, threshold, count).persist()
-        raised = state.load("alerts", prev)
-        full = groups.where(F.col("size") == count).join(raised, "sensor", "left")
-        alerts = A.alert_rows(
-            full.withColumn("alert_no", F.col("alert_no") + F.coalesce(F.col("n_alerts"), F.lit(0)))
-        )
-        state.write(alerts, "alerts", att)
-        new_pending = groups.where(F.col("size") < count).select(F.explode("items").alias("r"), "sensor").select(
-            F.col("r.seq").alias("seq"), "sensor", F.col("r.value").alias("value")
-        )
-        new_raised = raised.unionByName(
-            groups.where(F.col("size") == count).groupBy("sensor").agg(F.count(F.lit(1)).alias("n_alerts"))
-        ).groupBy("sensor").agg(F.sum("n_alerts").alias("n_alerts"))
-        new_hw = rows.agg(F.max("seq")).first()[0]
-        meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], ALERT_STATE["meta"])
-        state.save({"meta": meta, "pending": new_pending, "alerts": new_raised}, att)
-        groups.unpersist()
-        rows.unpersist()
-
-    run_available(stream_table(spark, source_dir, "readings", max_files_per_trigger), process, checkpoint_dir)
-
-
-def read_threshold_alerts_stream(spark: SparkSession, output_dir: str) -> DataFrame:
-    return VersionedState(spark, output_dir).read("alerts", ALERT_OUT).select(*[f.name for f in ALERT_OUT.fields])
-
-
 # ---------------------------------------------------------------------------
 # Windowed word count (exact replay of the bounded watermark)
 

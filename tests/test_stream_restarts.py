@@ -70,7 +70,7 @@ JOBS = {
     "vehicle_tag_stream_ingest": (["tag_feed"], J.run_vehicle_tag_stream_ingest, J.read_vehicle_tag_stream_ingest, feeds.vehicle_tag_ingest),
     "chat_message_stream_ingest": (["chat_feed"], J.run_chat_message_stream_ingest, J.read_chat_message_stream_ingest, feeds.chat_message_ingest),
     "running_word_count_stream": (["word_lines"], S.run_running_word_count_stream, S.read_running_word_count_stream, words.running_word_count),
-    "threshold_alerts_stream": (["readings"], J.run_threshold_alerts_stream, J.read_threshold_alerts_stream, feeds.threshold_alerts),
+    "threshold_alerts_stream": (["readings"], S.run_threshold_alerts_stream, S.read_threshold_alerts_stream, feeds.threshold_alerts),
     "windowed_word_count_stream": (["timed_words"], J.run_windowed_word_count_stream, J.read_windowed_word_count_stream, eventtime.windowed_word_count),
     "dictionary_change_stream": (["dict_snapshots"], J.run_dictionary_change_stream, J.read_dictionary_change_stream, codes.dictionary_change_feed),
     "code_lookup_stream": (["dict_snapshots", "code_feed"], J.run_code_lookup_stream, J.read_code_lookup_stream, codes.code_lookup_keyed),
@@ -122,10 +122,10 @@ def test_rerun_without_new_input_adds_nothing(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(source, "readings", landing, parts=3, first=None, order=["seq"])
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    J.run_threshold_alerts_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
-    first = spark_rows(J.read_threshold_alerts_stream(spark, out))
-    J.run_threshold_alerts_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
-    assert spark_rows(J.read_threshold_alerts_stream(spark, out)) == first
+    S.run_threshold_alerts_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    first = spark_rows(S.read_threshold_alerts_stream(spark, out))
+    S.run_threshold_alerts_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    assert spark_rows(S.read_threshold_alerts_stream(spark, out)) == first
 
 
 def _land_with_late_copies(source_dir, name, dest_dir, n_copies=5):
@@ -148,7 +148,7 @@ def test_copies_in_a_later_batch_count_once(spark, scratch):
     source = os.path.join(data_root(), SCALE)
     for table, run, read, batch in [
         ("word_lines", S.run_running_word_count_stream, S.read_running_word_count_stream, words.running_word_count),
-        ("readings", J.run_threshold_alerts_stream, J.read_threshold_alerts_stream, feeds.threshold_alerts),
+        ("readings", S.run_threshold_alerts_stream, S.read_threshold_alerts_stream, feeds.threshold_alerts),
     ]:
         landing = os.path.join(scratch, f"landing-{table}")
         _land_with_late_copies(source, table, landing)
