@@ -2,8 +2,10 @@
 
 Each public function takes ``(spark, source_dir, **params)``, reads the tables
 it needs from ``source_dir`` with their declared schemas and returns the
-result as a DataFrame without running it.  ``run_*`` entry points take input
-and output locations plus parameters and write the results.
+result as a DataFrame.  Batch queries return it unexecuted; the continuous
+jobs in :mod:`eventide.plans.streams` first run to the end of the input and
+return what they wrote.  ``run_*`` entry points take input and output
+locations plus parameters and write the results.
 """
 
 from __future__ import annotations
