@@ -43,8 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the default parallelism it is redistributed round-robin.
     Inputs of many files are returned unchanged.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) skip this optimisation.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
