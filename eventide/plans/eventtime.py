@@ -181,8 +181,8 @@ def lateness_policy_audit(
 ) -> DataFrame:
     """How many rows each watermark policy keeps on time, accepts late or loses.
 
-    All five running watermarks come from one prefix scan; the counts are one
-    grouped aggregate over the unpivoted statuses, padded with zero rows.
+    All five running watermarks come from one prefix scan; the fifteen counts
+    (zero included) come from one aggregate.
     """
     ticks, blocks = _ticks(spark, source_dir, rows_per_block)
     marked = E.last_seen_candidate(ticks)
@@ -195,11 +195,14 @@ def lateness_policy_audit(
     }
     wm = E.with_watermarks(marked, cands, blocks, after=False)
     end = E.window_start(F.col("ts_ms"), size_ms) + F.lit(size_ms)
-    per_policy = F.explode(
-        F.array(*[F.struct(F.lit(p).alias("policy"), E.window_status(F.col(f"{p}_before"), end, lateness_ms).alias("status")) for p in POLICIES])
-    )
-    counts = wm.select(per_policy.alias("x")).groupBy("x.policy", "x.status").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.createDataFrame([(p, s) for p in POLICIES for s in STATUSES], "policy string, status string")
-    return grid.join(F.broadcast(counts), ["policy", "status"], "left").select(
-        "policy", "status", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
-    )
+    sums = [
+        F.coalesce(F.sum(F.when(E.window_status(F.col(f"{p}_before"), end, lateness_ms) == s, 1).otherwise(0)), F.lit(0))
+        .cast("bigint")
+        .alias(f"{p}__{s}")
+        for p in POLICIES
+        for s in STATUSES
+    ]
+    # One row of 15 counts (a global aggregate, partial on the map side), then unpivoted.
+    totals = wm.agg(*sums)
+    pairs = ", ".join(f"'{p}', '{s}', `{p}__{s}`" for p in POLICIES for s in STATUSES)
+    return totals.selectExpr(f"stack({len(POLICIES) * len(STATUSES)}, {pairs}) as (policy, status, n)")
