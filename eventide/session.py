@@ -29,10 +29,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def input_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (a metadata call, no data read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+    from eventide.sources.fs import total_bytes
+
+    return total_bytes(spark, path)
 
 
 def size_shuffles(spark: SparkSession, data_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_hour_label
+from eventide.sources.fs import list_names
 
 ARCHIVE_SCHEMA = "line string, hour string"
 
@@ -38,8 +39,6 @@ def append_hourly(rows: DataFrame, base_dir: str) -> str:
 
 def read_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The archive read back as ``hour, line``; lines split on newline only."""
-    from eventide.streaming.state import list_names
-
     if not any(n.startswith("hour=") for n in list_names(spark, base_dir)):
         return spark.createDataFrame([], "hour string, line string")
     return spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", "\n").text(base_dir).select("hour", "line")

@@ -16,7 +16,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from eventide.operators.dictionary import fold_polls, poll_finals
 from eventide.operators.feeds import KAFKA_IDENTITY, first_delivery
 from eventide.operators.ingest import valid_dict_lines
-from eventide.streaming.state import VersionedState, exists
+from eventide.sources.fs import exists
+from eventide.streaming.state import VersionedState
 
 DICTIONARY_TABLE = StructType(
     [
