@@ -71,27 +71,6 @@ def run_tag_event_export(spark: SparkSession, source_dir: str, output_dir: str)
     return output_dir
 
 
-def export_tag_events_to_topic(
-    spark: SparkSession, source_dir: str, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None
-) -> None:
-    """Publish the original bodies to a Kafka topic, keyed by ``seq``.
-
-    Records are delimited by the topic, so a body is sent exactly as
-    received even if it holds line breaks between JSON tokens.  Needs the
-    Spark Kafka connector.
-    """
-    writer = (
-        tag_event_export(spark, source_dir)
-        .select(F.col("seq").cast("string").alias("key"), F.col("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-    )
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
-
-
 def tag_feed_redelivery_dedup(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge first deliveries into the deduplicated table and read it back."""
     from eventide.session import scratch_dir

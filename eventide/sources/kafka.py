@@ -93,6 +93,31 @@ def land_topics(
     return queries
 
 
+def write_topic(
+    df: DataFrame,
+    bootstrap_servers: str,
+    topic: str,
+    key: str = "seq",
+    value: str = "value",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Publish ``value`` (keyed by ``key``) to a Kafka topic.
+
+    Records are delimited by the topic, so text is sent exactly as it is even
+    when it holds line breaks; for example ``tag_event_export`` bodies.  Needs
+    the Spark Kafka connector.
+    """
+    writer = (
+        df.select(F.col(key).cast("string").alias("key"), F.col(value).alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def as_kafka_records(landing: DataFrame) -> DataFrame:
     """Landing rows back in Kafka's record layout, to replay a landed topic."""
     value = F.col("value").cast("binary")
