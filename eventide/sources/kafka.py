@@ -14,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Value type of each landing table: tag bodies stay bytes, others are text.
-BINARY_TOPICS = {"vehicle-tags"}
-
-
 def read_topics(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -58,11 +54,22 @@ def to_landing(records: DataFrame, seq: F.Column | None = None) -> DataFrame:
     )
 
 
+TAG_TOPICS = {"vehicle-tags"}
+CODE_TOPICS = {"codes", "code-keys", "code-mixed"}
+
+
 def landing_columns(landed: DataFrame, topic: str) -> DataFrame:
-    """The landing table's columns for ``topic``: tag bodies stay bytes, others become text."""
-    if topic in BINARY_TOPICS:
+    """The landing table's columns for ``topic``.
+
+    Tag bodies stay bytes and keep the message key; chat and code messages
+    become text, and the code table calls the broker time ``arrival_ts``.
+    """
+    if topic in TAG_TOPICS:
         return landed.select("seq", "topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts")
-    return landed.select("seq", "topic", "kafka_partition", "kafka_offset", "kafka_ts", F.col("value_text").alias("value"))
+    text = F.col("value_text").alias("value")
+    if topic in CODE_TOPICS:
+        return landed.select("seq", "topic", "kafka_partition", "kafka_offset", F.col("kafka_ts").alias("arrival_ts"), text)
+    return landed.select("seq", "topic", "kafka_partition", "kafka_offset", "kafka_ts", text)
 
 
 def land_topics(

@@ -55,12 +55,13 @@ def test_route_partition_writer_places_routes(spark, scratch):
 
 def test_kafka_record_mapping_round_trip(spark):
     src = os.path.join(data_root(), SF)
-    for table in ("tag_feed", "chat_feed", "code_feed"):
+    for table, topics in (("tag_feed", ["vehicle-tags"]), ("chat_feed", ["group-callbacks"]), ("code_feed", ["codes", "code-keys", "code-mixed"])):
         landed = read_table(spark, src, table)
-        back = K.to_landing(K.as_kafka_records(landed), seq=F.col("seq"))
-        cols = ["seq", "topic", "kafka_partition", "kafka_offset"]
-        expected = landed.select(*cols, F.col("value").cast("binary").alias("value"))
-        assert spark_rows(back.select(*cols, "value")) == spark_rows(expected)
+        for topic in topics:
+            part = landed.where(F.col("topic") == topic)
+            back = K.landing_columns(K.to_landing(K.as_kafka_records(part), seq=F.col("seq")), topic)
+            assert back.schema.simpleString() == part.schema.simpleString()
+            assert spark_rows(back) == spark_rows(part)
     assert streams.kafka_live_ingest(spark, src).count() == sum(
         read_table(spark, src, t).count() for t in ("tag_feed", "chat_feed", "code_feed")
     )
