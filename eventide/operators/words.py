@@ -10,9 +10,11 @@ makes up a third of the feed is still counted by many tasks.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from eventide.functions.text import split_keep_leading
 from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK, Blocks, Scan, plan_blocks, prefix_scan
 
 
+# The partition summaries run in Python workers; ship this module's functions
+# by value so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``seq``; copies of a line are dropped.
 
