@@ -97,7 +97,11 @@ def merge_first_deliveries(
     anti join reads the identity columns of that slice only.  Inputs are
     expected in arrival order, as a feed delivers them.
     """
-    fresh = first_delivery(feed, KAFKA_IDENTITY).persist()
+    # Range partitioning on the identity clusters each record for the dedupe
+    # (no second exchange) and gives each task a contiguous offset range, so
+    # the partitioned write makes about one file per task and Kafka partition
+    # it holds, and a busy Kafka partition spans many tasks.
+    fresh = first_delivery(feed.repartitionByRange(*KAFKA_IDENTITY), KAFKA_IDENTITY).persist()
     if exists(spark, table_dir):
         bounds = (
             fresh.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("lo")).limit(max_partitions + 1).collect()
@@ -115,7 +119,7 @@ def merge_first_deliveries(
                 )
                 slice_ = cond if slice_ is None else slice_ | cond
             held = held.where(slice_)
-            fresh_new = fresh.join(held, KAFKA_IDENTITY, "left_anti")
+            fresh_new = fresh.join(held, KAFKA_IDENTITY, "left_anti").repartitionByRange(*KAFKA_IDENTITY)
         else:
             fresh_new = fresh
     else:
