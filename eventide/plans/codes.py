@@ -108,8 +108,13 @@ def code_lookup_routed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_code_lookup_routed(spark: SparkSession, source_dir: str, output_dir: str) -> str:
-    """Write the routed lookup with one partition folder per route."""
-    return write_table(code_lookup_routed(spark, source_dir), output_dir, partition_by=["route"])
+    """Write the routed lookup with one partition folder per route.
+
+    Range partitioning on ``(route, seq)`` keeps each task within one route,
+    so folders hold few files and a busy route spans many tasks.
+    """
+    placed = code_lookup_routed(spark, source_dir).repartitionByRange("route", "seq")
+    return write_table(placed, output_dir, partition_by=["route"])
 
 
 def code_lookup_mixed_feed(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
@@ -153,15 +158,17 @@ def code_route_partition(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.withColumn("route", L.route_of(F.col("code")))
 
 
-def run_code_route_partition(spark: SparkSession, source_dir: str, output_dir: str, partitions: int = 2) -> str:
-    """Write items into one folder per route, each route's rows in its own task.
+def run_code_route_partition(spark: SparkSession, source_dir: str, output_dir: str, partitions: int | None = None) -> str:
+    """Write items into one folder per route (``route=0`` and ``route=1``).
 
-    ``repartitionById`` places route r in partition r, so the two routes are
-    written by two tasks without hashing them together; ``partitions`` only
-    sets how many partitions exist and never changes a route.
+    Items are range-partitioned on ``(route, side, id)``: each task holds a
+    contiguous slice of one route, so a route holding most items is written
+    by many tasks, each folder gets about one file per task, and
+    ``partitions`` (the task count) never changes a route.
     """
     items = code_route_partition(spark, source_dir)
-    placed = items.repartitionById(max(2, partitions), F.col("route"))
+    cols = [F.col("route"), F.col("side"), F.col("id")]
+    placed = items.repartitionByRange(partitions, *cols) if partitions else items.repartitionByRange(*cols)
     return write_table(placed, output_dir, partition_by=["route"])
 
 
