@@ -10,9 +10,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.decontamination import benchmark_leaks
+from eventide.llm.encoding import tokenizer_file
+from eventide.llm.language import identify_language, piece_probabilities
+from eventide.llm.packing import pack_documents
+from eventide.llm.quality import judge_quality
 from eventide.llm.repeated_windows import remove_repeated_windows
+from eventide.llm.simhash import near_duplicate_groups
 from eventide.llm.suffix_array import remove_repeated_strings
 from eventide.llm.texts import documents
+from eventide.llm.token_counts import count_tokens, vocabulary_pieces
+from eventide.llm.token_files import token_digests, write_tokens
+from eventide.llm.toxicity import learn_grammar, score_toxicity
+from eventide.session import scratch_dir
+
+#: One document in five is never learned from.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the ``labels`` of those not held out.
+
+    Returns ``doc_id, held_out, score, predicted``; ``predicted`` is 1 from a
+    score of 0.5.
+    """
+    docs = documents(spark, source_dir)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    scored = score_toxicity(docs, learn_grammar(docs, labels.where(~HELD_OUT)))
+    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as grammar-compressed token files and read them back.
+
+    Returns, from the files, ``doc_id, start, n_tokens, ids_crc32``.
+    """
+    path = scratch_dir(spark, "token-files")
+    write_tokens(documents(spark, source_dir), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_digests(spark, path)
+
+
+def language(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from those not held out.
+
+    Returns ``doc_id, held_out, lang_pred, score``.
+    """
+    docs, vocabulary = documents(spark, source_dir), vocabulary_pieces()
+    langs, p = piece_probabilities(docs.where(~HELD_OUT), vocabulary)
+    return identify_language(docs, vocabulary, langs, p).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words and unigram tokens every document has: ``doc_id, n_words, n_tokens``."""
+    return count_tokens(documents(spark, source_dir), vocabulary_pieces())
+
+
+def quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind each verdict.
+
+    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept, perplexity``.
+    """
+    return judge_quality(documents(spark, source_dir))
+
+
+def contaminated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items found in documents: ``doc_id, item_id, start, similarity``."""
+    return benchmark_leaks(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: ``doc_id, fingerprint, component_id``."""
+    groups = near_duplicate_groups(documents(spark, source_dir), shingle=3, distance=2)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def packed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 2048 tokens.
+
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """
+    return pack_documents(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0, capacity=2048)
 
 
 def repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
