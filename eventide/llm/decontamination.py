@@ -15,7 +15,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.scratch import Scratch
+
 _BLOCKS, _BITS = 8, 8
+_MOST_SENT = 1_000_000  # item shingles, of some 40 bytes each
 
 
 def _words(text: str, size: int) -> Column:
@@ -57,6 +60,25 @@ def _flips(radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for n in range(radius // _BLOCKS + 1) for bits in combinations(range(_BITS), n)]
 
 
+def _aligned(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """For each shingle that a document shares with an item, the window that lines up with the item.
+
+    The items' shingles are sent to the documents if they are few enough.  Then
+    nothing else of a document is shuffled.  Otherwise the shingles are joined by
+    a shuffle, and the windows cut in a second join.
+    """
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n_all") - F.col("length"))).alias("start")
+    window = F.slice("all", F.col("start") + 1, F.col("length")).alias("window")
+    # With the outer form, no filter on the arrays is inferred that would compute them again.
+    sized = documents.withColumn("n_all", F.size("all"))
+    if places.count() <= _MOST_SENT:
+        shared = sized.select("doc_id", "all", "n_all", F.posexplode_outer("all").alias("at", "hash")).join(F.broadcast(places), "hash")
+        return shared.select("doc_id", "item_id", "all", "length", start).select("doc_id", "item_id", "start", window)
+    shared = sized.select("doc_id", "n_all", F.posexplode_outer("all").alias("at", "hash")).join(places, "hash")
+    shared = shared.select("doc_id", "item_id", "length", start).distinct()
+    return documents.join(shared, "doc_id").select("doc_id", "item_id", "start", window)
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similarity: float = 0.8, radius: int = 23) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``start`` and ``similarity`` for each item found in a document.
 
@@ -67,30 +89,25 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, similar
     ``radius`` is the most bits in which fingerprints may differ: 23 of 64 is
     over four standard deviations above what a similarity of 0.8 leads to.
     """
+    # Written tables keep later steps from repeating the expressions behind them.
+    scratch = Scratch(docs.sparkSession, "leaks")
     item = (
         items.where("item_id is not null")
         .select("item_id", _words("text", shingle).alias("words"))
         .select("item_id", _joined("words", shingle).alias("own"))
-        .where("size(own) > 0")
     )
-    places = item.select("item_id", F.size("own").alias("length"), F.posexplode("own").alias("item_at", "hash"))
+    item = scratch.save(item.withColumn("item_print", _fingerprint("own")), "items")
+    places = item.select("item_id", F.size("own").alias("length"), F.posexplode_outer("own").alias("item_at", "hash")).where("hash is not null")
     documents = (
         docs.where("doc_id is not null")
         .select("doc_id", _words("text", shingle).alias("words"))
         .select("doc_id", _joined("words", shingle).alias("all"))
     )
-    # Only shingles that stand in an item leave this join; the window is cut from the document's array there.
-    aligned = (
-        documents.select("doc_id", "all", F.posexplode("all").alias("at", "hash"))
-        .join(places, "hash")
-        .withColumn("start", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("all") - F.col("length"))))
-        .select("doc_id", "item_id", "start", F.slice("all", F.col("start") + 1, F.col("length")).alias("window"))
-    )
+    aligned = _aligned(documents, places)
     windows = aligned.groupBy("doc_id", "item_id", "start").agg(F.first("window").alias("window"))
-    windows = windows.withColumn("print", _fingerprint("window"))
+    windows = scratch.save(windows.withColumn("print", _fingerprint("window")), "windows")
     probes = (
-        item.withColumn("item_print", _fingerprint("own"))
-        .select("item_id", "item_print", F.posexplode(_blocks("item_print")).alias("block", "value"))
+        item.select("item_id", "item_print", F.posexplode(_blocks("item_print")).alias("block", "value"))
         .select("item_id", "item_print", "block", F.explode(F.array(*[F.col("value").bitwiseXOR(F.lit(f)) for f in _flips(radius)])).alias("value"))
     )
     near = (

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 import xxhash
 
+from eventide.llm import decontamination
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.simhash import block_masks, near_duplicate_groups
 
@@ -49,7 +51,9 @@ def test_every_close_pair_agrees_under_a_mask():
             assert any((a ^ b) & m % (1 << 64) == 0 for m in block_masks(distance))
 
 
-def test_leaks_are_found_and_clean_documents_are_not(spark):
+@pytest.mark.parametrize("most_sent", [0, 1_000_000])
+def test_leaks_are_found_and_clean_documents_are_not(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(decontamination, "_MOST_SENT", most_sent)
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choice("abcdeé") for _ in range(4)) for _ in range(n))
     items = [(i, text(rng.randint(15, 50))) for i in range(20)] + [(90, None), (91, "too short"), (None, text(20))]
