@@ -1,11 +1,10 @@
-"""Encode texts with a public tokenizer file, each distinct word once per worker."""
+"""Encode texts with a public tokenizer file, each distinct word once per task."""
 
 from __future__ import annotations
 
 import os
 import re
 from array import array
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,6 +34,7 @@ class WordEncoder:
     """
 
     def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # Without white space in its output, words split at ASCII white space encode independently.
@@ -65,10 +65,3 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.frombuffer(self._ids, dtype=np.uint32)[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)] if len(self._ids) else np.zeros(0, np.uint32)
         return ids, ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
-
-
-@lru_cache(maxsize=2)
-def encoder(content: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer file, kept between tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(content)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.encoding import encoder
+from eventide.llm.encoding import WordEncoder
 from eventide.llm.scratch import Scratch
 from eventide.llm.texts import pieces
 
@@ -138,7 +138,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = WordEncoder(tokenizer).encode
         for rows, _, _ in pieces(batches):
             ids, starts = encode([t or "" for t in rows.column("text").to_pylist()])
             out: list[tuple] = []

@@ -205,12 +205,14 @@ def measure(docs: DataFrame, carried: list[str], order: int, model) -> DataFrame
 def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    usual = F.coalesce(F.col("surprise").between(F.col("_low"), F.col("_high")), F.lit(True))
+    # The mean over a short text varies more, by the root of its length.
+    wide = F.col("_wide") * F.greatest(F.lit(1.0), F.sqrt(F.col("_typical") / F.greatest(F.col("word_chars"), F.lit(1))))
+    usual = F.coalesce(F.col("surprise").between(F.col("_low") - wide, F.col("_high") + wide), F.lit(True))
     return (
         measured.join(F.broadcast(bands), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & usual)
-        .drop("_lang", "_low", "_high")
+        .drop("_lang", "_low", "_high", "_wide", "_typical")
     )
 
 
@@ -223,14 +225,14 @@ def _judged(docs: DataFrame, order: int, spread: float, bits: int) -> tuple[Data
     measured = scratch.save(measure(narrow, ["doc_id", "lang"], order, model), "measured")
     quartiles = (
         measured.where("n_words >= 10").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"))
-        .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 1000).alias("q"))
+        .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 1000).alias("q"), F.percentile_approx("word_chars", 0.5, 1000).alias("_typical"))
         .where("q is not null")
     )
     wide = F.lit(spread) * F.greatest(F.col("q")[2] - F.col("q")[0], 0.02 * F.col("q")[1])
-    bands = quartiles.select("_lang", (F.col("q")[0] - wide).alias("_low"), (F.col("q")[2] + wide).alias("_high"))
+    bands = quartiles.select("_lang", F.col("q")[0].alias("_low"), F.col("q")[2].alias("_high"), wide.alias("_wide"), "_typical")
     # One row for each language: collected, so that its size is known before it is broadcast.
     rows = bands.collect()
-    return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double"), model
+    return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double, _wide double, _typical long"), model
 
 
 def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0, bits: int = 22) -> DataFrame:
@@ -239,7 +241,7 @@ def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0, bits: in
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
     5-word windows that the text repeats.  ``kept``: not so, and the perplexity
     per byte lies within ``spread`` interquartile ranges of the quartiles of its
-    language, in bits.  Texts with a null ``lang`` form a language of their own.
+    language, in bits; the bands are wider for texts shorter than usual.  Texts with a null ``lang`` form a language of their own.
     A null text has no word and fails.  ``order`` (up to 5) is the length of
     the n-grams; the model has at most ``2**bits`` entries.
     """

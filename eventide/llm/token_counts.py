@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, vocabulary: list[str], scores: np.ndarray | No
     Each word, with a mark for the space before it, is cut into the pieces whose
     scores (log probabilities) add up highest; characters in no piece count as
     one token each.  The distinct words of a batch share one trie, and a
-    worker keeps the counts of words it has seen.  A null or empty text has no
+    task keeps the counts of words it has seen.  A null or empty text has no
     token.
     """
     pieces_of = Vocabulary(vocabulary)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.encoding import encoder
+from eventide.llm.encoding import WordEncoder
 from eventide.llm.texts import pieces
 
 _SHARD_TOKENS = 2_000_000
@@ -130,7 +130,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, vo
             types = [pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int32(), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in _SCHEMA.split(", ")])
 
-        encode = encoder(tokenizer).encode
+        encode = WordEncoder(tokenizer).encode
         for rows, _, _ in pieces(batches):
             found, starts = encode([t or "" for t in rows.column("text").to_pylist()])
             ids.append(np.insert(found, starts[1:], end_id))
