@@ -18,11 +18,6 @@ from eventide.functions.text import SIGNED_DIGITS
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
 
 
-def is_object(text: Column) -> Column:
-    """True when ``text`` is exactly one standard JSON object."""
-    return F.coalesce(parse_object(text).isNotNull(), F.lit(False))
-
-
 def integer_list(text: Column, sql_type: str = "int") -> tuple[Column, Column]:
     """Read a JSON array (given as its JSON text) of integers; empty reads as null.
 
@@ -40,11 +35,21 @@ def integer_list(text: Column, sql_type: str = "int") -> tuple[Column, Column]:
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(text)
-    starts = text.rlike(r"^[ \t\r\n]*\{")
-    ends = text.rlike(r"\}[ \t\r\n]*$")
-    return F.when(starts & ends, v)
+    """Variant of ``text`` when it is exactly one JSON object, else null.
+
+    The text is parsed as the first element of an array that ends with the
+    text's own digest.  Anything after the object moves or breaks that element,
+    which a parser that stops at the object's end would not notice.
+    """
+    digest = F.md5(text.cast("binary"))
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(v, "$[1]", "string") == digest
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & whole, F.variant_get(v, "$[0]", "variant"))
+
+
+def kind(v: Column, name: str) -> Column:
+    """The SQL type of a field's JSON value, such as ``STRING``, ``BIGINT`` or ``ARRAY<BIGINT>``."""
+    return F.schema_of_variant(field(v, name))
 
 
 def _path(name: str) -> str:
@@ -54,8 +59,3 @@ def _path(name: str) -> str:
 def field(v: Column, name: str) -> Column:
     """The field as a variant; SQL null when absent, variant null for JSON null."""
     return F.variant_get(v, _path(name), "variant")
-
-
-def text_field(v: Column, name: str) -> Column:
-    """A field as text: strings unchanged, numbers and booleans as their JSON text."""
-    return F.try_variant_get(v, _path(name), "string")

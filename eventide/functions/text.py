@@ -13,18 +13,19 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In these patterns ``\z`` is the end of the text; ``$`` would also match before a last line break.
 # Java's Character.isWhitespace, which counts tab and U+3000 as blank.
-JAVA_BLANK = r"^\p{javaWhitespace}*$"
+JAVA_BLANK = r"^\p{javaWhitespace}*\z"
 JAVA_NON_BLANK = r"[^\p{javaWhitespace}]"
 # An optionally signed run of decimal digits, nothing else (no padding).
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def split_keep_leading(col: Column, delimiter: str) -> Column:
     """Split ``col`` on a literal ``delimiter`` the way ``String.split`` does."""
     d = "\t" if delimiter == "\t" else re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{d})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{d})+\z", "")
     return (
         F.when(col.isNull(), F.lit(None).cast("array<string>"))
         .when(col == "", F.array(F.lit("")))

@@ -36,24 +36,6 @@ def settle(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few, large files over the cluster before CPU-heavy work.
-
-    A feed landed as one file is read by one task; when a frame has fewer
-    partitions than the default parallelism it is redistributed round-robin.
-    Inputs of many files are returned unchanged.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) skip this optimisation.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 _V = "_body_v"
 
 
@@ -89,13 +71,14 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
     """
     text_raw = F.col("value").cast("string")
     utf8_ok = F.is_valid_utf8(text_raw)
-    df = spread(feed).withColumn("_text", F.when(utf8_ok, text_raw)).withColumn("_utf8_ok", utf8_ok)
+    df = feed.withColumn("_text", F.when(utf8_ok, text_raw)).withColumn("_utf8_ok", utf8_ok)
     text = F.col("_text")
     null_record = F.col("value").isNull() | (
-        F.col("_utf8_ok") & (is_blank(text) | text.rlike(r"^\p{javaWhitespace}*null\p{javaWhitespace}*$"))
+        F.col("_utf8_ok") & (is_blank(text) | text.rlike(r"^\p{javaWhitespace}*null\p{javaWhitespace}*\z"))
     )
     df = df.withColumn("_null_rec", null_record)
-    df = df.withColumn("_obj", ~F.col("_null_rec") & J.is_object(text))
+    df = df.withColumn(_V, F.when(~F.col("_null_rec"), J.parse_object(text)))
+    df = df.withColumn("_obj", F.col(_V).isNotNull()).withColumn("_tags_kind", J.kind(F.col(_V), "allTagIds"))
     df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(text, TAG_BODY_TEXT_SCHEMA, J.STRICT_JSON)))
 
     typed: dict[str, Column] = {}
@@ -106,6 +89,7 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
         typed[out_name] = value
         bad_fields.append((raw.isNotNull() & value.isNull(), f"bad integer field {json_name}"))
     tags, tags_bad = J.integer_list(F.col("_j.allTagIds"))
+    tags_bad = tags_bad | (F.col("_j.allTagIds").isNotNull() & ~F.col("_tags_kind").startswith("ARRAY"))
     typed["all_tag_ids"] = tags
     typed["tag_name"] = F.col("_j.tagName")
 
@@ -177,10 +161,12 @@ def decode_chat_messages(feed: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     blank = value.isNull() | is_blank(value)
-    df = spread(feed).withColumn("_blank", blank).withColumn("_obj", ~F.col("_blank") & J.is_object(value))
+    df = feed.withColumn("_blank", blank).withColumn(_V, F.when(~F.col("_blank"), J.parse_object(value)))
+    df = df.withColumn("_obj", F.col(_V).isNotNull())
     df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(value, CHAT_TEXT_SCHEMA, J.STRICT_JSON)))
     ct_raw = F.col("_j.createTime")
-    ct = strict_long(ct_raw)
+    quoted = J.kind(F.col(_V), "createTime") == "STRING"
+    ct = F.when(quoted, strict_long(ct_raw, signed=False)).otherwise(strict_long(ct_raw))
     reason = _first_reason(
         [
             (F.col("_blank"), "__blank__"),
@@ -248,7 +234,7 @@ def parse_record_keys(probes: DataFrame) -> DataFrame:
     return settle(
         df.select(
             "*",
-            F.when(reason.isNull(), J.text_field(v, "record")).alias("record"),
+            F.when(reason.isNull(), F.from_json("value", "record string", J.STRICT_JSON)["record"]).alias("record"),
             reason.alias("reject_reason"),
         ).drop(_V)
     )

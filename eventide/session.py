@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A body with a repeated key is still one JSON object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

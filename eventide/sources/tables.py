@@ -56,7 +56,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
     )
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(
         "file_path", "file_time", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
     ).select("file_path", "file_time", (F.col("line_no") + 1).alias("line_no"), "line")
