@@ -1,11 +1,14 @@
-"""Encode texts with a public tokenizer file, each distinct word once per task."""
+"""Encode texts with a public tokenizer file, each distinct word once per worker."""
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from collections.abc import Iterator
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,7 +17,8 @@ _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A byte-level tokenizer never joins what these parts separate: a word with the
 #: space before it, or white space up to the last before a word.
 _PARTS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-_MOST_WORDS = 300_000
+_MOST_WORDS = 500_000
+_MARK = b"0"  # a digit is always a token of its own where white space is dropped
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,6 +43,7 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # Without white space in its output, words split at ASCII white space encode independently.
         self._drops_spaces = self._tokenizer.encode("a \n b", add_special_tokens=False).ids == self._tokenizer.encode("a b", add_special_tokens=False).ids
+        (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._clear()
 
     def _clear(self) -> None:
@@ -48,16 +53,30 @@ class WordEncoder:
     def _split(self, text: str) -> list:
         return text.encode().split() if self._drops_spaces else _PARTS.findall(text)
 
+    def _encode(self, new: list) -> Iterator[list[int]]:
+        if not self._drops_spaces:
+            return (x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))
+        # Many words in one text, with a mark between them, take half the time of as many texts.
+        plain = [w.decode() for w in new if _MARK not in w]
+        lines = [f" {_MARK.decode()} ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]
+        joined = chain.from_iterable(self._cut(x.ids) for x in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+        return (next(joined) if _MARK not in w else self._tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in new)
+
+    def _cut(self, ids: list[int]) -> Iterator[list[int]]:
+        begin = 0
+        for end in [*np.flatnonzero(np.array(ids) == self._mark).tolist(), len(ids)]:
+            yield ids[begin:end]
+            begin = end + 1
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end (uint32), and where each text starts and the last ends."""
         words = [self._split(t) for t in texts]
         if len(self._at) > _MOST_WORDS:
             self._clear()
         new = list({w for own in words for w in own if w not in self._at})
-        plain = [w.decode() for w in new] if self._drops_spaces else new
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
+        for word, found in zip(new, self._encode(new), strict=True):
             self._at[word] = len(self._starts) - 1
-            self._ids.extend(found.ids)
+            self._ids.extend(found)
             self._starts.append(len(self._ids))
         at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(words)), np.int64)
         starts = np.frombuffer(self._starts, dtype=np.int64)
@@ -65,3 +84,11 @@ class WordEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.frombuffer(self._ids, dtype=np.uint32)[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)] if len(self._ids) else np.zeros(0, np.uint32)
         return ids, ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
+
+
+def encoder(content: str) -> WordEncoder:
+    """The encoder for a tokenizer file; a worker process keeps it from task to task."""
+    kept = sys.modules.setdefault("_kept_encoders", ModuleType("_kept_encoders")).__dict__
+    if content not in kept:
+        kept[content] = WordEncoder(content)
+    return kept[content]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.encoding import WordEncoder
+from eventide.llm.encoding import encoder
 from eventide.llm.texts import pieces
 
 _SHARD_TOKENS = 2_000_000
@@ -50,14 +50,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 4
     rules: list[tuple[int, int]] = []
     free = (1 << 16) - first_rule
     for turn in range(rounds):
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
         found, n = np.unique(pairs[~last[:-1]], return_counts=True)
         frequent = np.flatnonzero(n >= least)
         frequent = frequent[np.argsort(-n[frequent], kind="stable")]
         sides: dict[int, int] = {}
         new: list[int] = []
         for pair in found[frequent].tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
+            left, right = pair >> 16, pair & 0xFFFF
             if left != right and sides.get(left, 0) == 0 and sides.get(right, 1) == 1:
                 sides[left], sides[right] = 0, 1
                 new.append(pair)
@@ -65,15 +65,19 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 4
                     break
         if not new:
             break
-        by_value = np.sort(np.array(new, dtype=np.uint64))
-        place = np.minimum(np.searchsorted(by_value, pairs), len(by_value) - 1)
-        at = np.flatnonzero((by_value[place] == pairs) & ~last[:-1])
-        symbols[at] = first_rule + len(rules) + place[at]
+        by_value = np.sort(np.array(new, dtype=np.uint32))
+        side = np.full(1 << 16, -1, dtype=np.int8)
+        side[list(sides)] = list(sides.values())
+        at = np.flatnonzero((side[symbols[:-1]] == 0) & (side[symbols[1:]] == 1) & ~last[:-1])
+        place = np.minimum(np.searchsorted(by_value, pairs[at]), len(by_value) - 1)
+        known = by_value[place] == pairs[at]
+        at = at[known]
+        symbols[at] = first_rule + len(rules) + place[known]
         last[at] |= last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules += [(p >> 32, p & 0xFFFFFFFF) for p in by_value.tolist()]
+        rules += [(p >> 16, p & 0xFFFF) for p in by_value.tolist()]
     full = np.flatnonzero(last) + 1
     return np.array(rules, dtype="<u4").reshape(-1, 2), symbols.astype("<u2"), np.concatenate([[0], full])[np.cumsum(np.diff(ends, prepend=0) > 0)]
 
@@ -130,7 +134,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, vo
             types = [pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int32(), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in _SCHEMA.split(", ")])
 
-        encode = WordEncoder(tokenizer).encode
+        encode = encoder(tokenizer).encode
         for rows, _, _ in pieces(batches):
             found, starts = encode([t or "" for t in rows.column("text").to_pylist()])
             ids.append(np.insert(found, starts[1:], end_id))
