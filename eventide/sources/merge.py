@@ -27,11 +27,19 @@ DICTIONARY_TABLE = StructType(
         StructField("changed_snapshot_no", IntegerType()),
     ]
 )
-APPLIED = StructType([StructField("loaded_at", TimestampType()), StructField("snapshot_no", IntegerType())])
+#: The name each merged poll gives each code.
+POLL_NAMES = StructType(
+    [
+        StructField("code", StringType()),
+        StructField("snapshot_no", IntegerType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("name", StringType()),
+    ]
+)
 
 
 def _dictionary_state(spark: SparkSession, table_dir: str) -> VersionedState:
-    return VersionedState(spark, table_dir, {"dictionary": DICTIONARY_TABLE, "applied": APPLIED})
+    return VersionedState(spark, table_dir, {"dictionary": DICTIONARY_TABLE})
 
 
 def read_dictionary_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -43,48 +51,27 @@ def read_dictionary_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_dictionary(spark: SparkSession, snapshots: DataFrame, table_dir: str) -> int | None:
     """Merge dictionary polls into the table keyed by code; never delete.
 
-    Only polls after the last one applied, in ``(loaded_at, snapshot_no)``
-    order, are merged, so re-applying a poll changes nothing; polls whose
-    content did not change leave names and change points as they are.  New
-    codes are inserted and renamed codes updated.  Returns the committed
-    version, or None when there was nothing new.
+    Polls may come in any order: the names of every merged poll are kept next
+    to the table, and a late poll takes its place by ``(loaded_at,
+    snapshot_no)``.  A poll merged before is skipped.  Returns the committed
+    version, or None when the table is empty and stays so.
     """
     state = _dictionary_state(spark, table_dir)
     v = state.latest()
-    applied = state.load("applied", v).first()
-    polls = snapshots
-    if applied is not None:
-        after = (F.col("loaded_at") > F.lit(applied["loaded_at"])) | (
-            (F.col("loaded_at") == F.lit(applied["loaded_at"])) & (F.col("snapshot_no") > F.lit(applied["snapshot_no"]))
-        )
-        polls = snapshots.where(after)
-    newest = polls.agg(F.max_by(F.struct("loaded_at", "snapshot_no"), F.struct("loaded_at", "snapshot_no")).alias("m")).first()["m"]
-    if newest is None:
+    merged = state.read("polls", POLL_NAMES)
+    known = merged.select(F.col("loaded_at").alias("_at"), F.col("snapshot_no").alias("_no")).distinct()
+    fresh = poll_finals(valid_dict_lines(snapshots)).select(*POLL_NAMES.fieldNames())
+    fresh = fresh.join(known, F.col("loaded_at").eqNullSafe(F.col("_at")) & F.col("snapshot_no").eqNullSafe(F.col("_no")), "left_anti").persist()
+    if fresh.isEmpty():
         return None if v is None else state.batch_of(v)
-    entries = poll_finals(valid_dict_lines(polls))
-    if applied is not None:
-        current = state.load("dictionary", v).select(
-            "code",
-            F.lit(applied["snapshot_no"]).cast("int").alias("snapshot_no"),
-            F.lit(applied["loaded_at"]).cast("timestamp").alias("loaded_at"),
-            "name",
-            "first_snapshot_no",
-            "changed_snapshot_no",
-        )
-        fresh = entries.withColumn("first_snapshot_no", F.col("snapshot_no")).withColumn("changed_snapshot_no", F.col("snapshot_no"))
-        entries = current.unionByName(fresh)
     attempt = state.begin(0 if v is None else state.batch_of(v) + 1)
-    applied_row = spark.createDataFrame([(newest["loaded_at"], newest["snapshot_no"])], APPLIED)
-    state.save({"dictionary": fold_polls(entries), "applied": applied_row}, attempt)
+    state.write(fresh, "polls", attempt)
+    state.save({"dictionary": fold_polls(merged.unionByName(fresh))}, attempt)
+    fresh.unpersist()
     return state.batch_of(attempt)
 
 
-def merge_first_deliveries(
-    spark: SparkSession,
-    feed: DataFrame,
-    table_dir: str,
-    max_partitions: int = 100_000,
-) -> DataFrame:
+def merge_first_deliveries(spark: SparkSession, feed: DataFrame, table_dir: str) -> DataFrame:
     """Insert records whose identity the table does not hold yet; return what was added.
 
     Within the input the first delivery (smallest ``seq``) of each identity is
@@ -92,9 +79,8 @@ def merge_first_deliveries(
     merging the same input, or any part of it, again adds nothing.  The table
     is partitioned by ``topic`` and ``kafka_partition``.  Only table rows at or
     above the input's smallest offset per topic-partition can match, so that
-    bound (one row per Kafka partition, a size fixed by the topics) becomes a
-    literal filter which prunes folders and skips Parquet row groups; the
-    anti join reads the identity columns of that slice only.  Inputs are
+    bound (one row per Kafka partition) cuts the table down before the anti
+    join, which reads the identity columns only.  Inputs are
     expected in arrival order, as a feed delivers them.
     """
     # Range partitioning on the identity clusters each record for the dedupe
@@ -103,25 +89,10 @@ def merge_first_deliveries(
     # it holds, and a busy Kafka partition spans many tasks.
     fresh = first_delivery(feed.repartitionByRange(*KAFKA_IDENTITY), KAFKA_IDENTITY).persist()
     if exists(spark, table_dir):
-        bounds = (
-            fresh.groupBy("topic", "kafka_partition").agg(F.min("kafka_offset").alias("lo")).limit(max_partitions + 1).collect()
-        )
-        if len(bounds) > max_partitions:
-            raise ValueError(f"more than {max_partitions} topic partitions in one merge")
+        bounds = fresh.groupBy(F.col("topic").alias("_topic"), F.col("kafka_partition").alias("_partition")).agg(F.min("kafka_offset").alias("_lo"))
         held = spark.read.schema(_identity_schema(feed)).parquet(table_dir).select(*KAFKA_IDENTITY)
-        if bounds:
-            slice_ = None
-            for b in bounds:
-                cond = (
-                    F.col("topic").eqNullSafe(F.lit(b["topic"]))
-                    & F.col("kafka_partition").eqNullSafe(F.lit(b["kafka_partition"]))
-                    & (F.col("kafka_offset") >= F.lit(b["lo"]))
-                )
-                slice_ = cond if slice_ is None else slice_ | cond
-            held = held.where(slice_)
-            fresh_new = fresh.join(held, KAFKA_IDENTITY, "left_anti").repartitionByRange(*KAFKA_IDENTITY)
-        else:
-            fresh_new = fresh
+        reached = (F.col("topic") == F.col("_topic")) & (F.col("kafka_partition") == F.col("_partition")) & (F.col("kafka_offset") >= F.col("_lo"))
+        fresh_new = fresh.join(held.join(bounds, reached, "left_semi"), KAFKA_IDENTITY, "left_anti").repartitionByRange(*KAFKA_IDENTITY)
     else:
         fresh_new = fresh
     added = fresh_new.persist()

@@ -61,7 +61,7 @@ def run_vehicle_tag_stream_ingest(
         state.save({}, att)
         decoded.unpersist()
 
-    run_available(stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_vehicle_tag_stream_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def run_chat_message_stream_ingest(
         state.write(decode_chat_messages(batch).select(*CHAT_COLUMNS), "messages", att)
         state.save({}, att)
 
-    run_available(stream_table(spark, source_dir, "chat_feed", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "chat_feed", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_chat_message_stream_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_schema(name: str) -> StructType:
 
 WWC_OUT = _s(("window_start_ms", LongType()), ("word", StringType()), ("first_ts_ms", LongType()), ("n", LongType()))
 WWC_STATE = {
-    "meta": _s(("hw_seq", LongType()), ("max_ts", LongType())),
+    "meta": _s(("max_ts", LongType())),
     "open": _s(
         ("window_start_ms", LongType()),
         ("word", StringType()),
@@ -128,8 +128,8 @@ def run_windowed_word_count_stream(
 ) -> None:
     """Window counts emitted once, when the watermark closes the window.
 
-    State: the largest event time so far, the largest ``seq`` processed and
-    the partial counts of windows not yet closed.
+    State: the largest event time so far and the partial counts of windows not
+    yet closed.
     """
     state = VersionedState(spark, output_dir, WWC_STATE)
 
@@ -137,10 +137,8 @@ def run_windowed_word_count_stream(
         att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
-        hw, carried = (meta[0]["hw_seq"], meta[0]["max_ts"]) if meta else (None, None)
+        carried = meta[0]["max_ts"] if meta else None
         kept = parse_timed_words(batch).where(F.col("status") == "kept").select("seq", "ts_ms", "word")
-        if hw is not None:
-            kept = kept.where(F.col("seq") > F.lit(hw))
         kept = kept.persist()
         blocks = plan_blocks(kept.select("seq"), F.col("seq"), rows_per_block)
         rows = prefix_scan(kept, [Scan("max_before", "max", F.col("ts_ms"), inclusive=False)], ["seq"], blocks, F.col("seq"))
@@ -162,9 +160,8 @@ def run_windowed_word_count_stream(
             )
             .persist()
         )
-        stats = kept.agg(F.max("ts_ms").alias("m"), F.max("seq").alias("s")).first()
+        stats = kept.agg(F.max("ts_ms").alias("m")).first()
         new_max = max([v for v in (carried, stats["m"]) if v is not None], default=None)
-        new_hw = stats["s"] if stats["s"] is not None else hw
         if new_max is None:
             closed = F.lit(False)
         else:
@@ -172,7 +169,7 @@ def run_windowed_word_count_stream(
         state.write(merged.where(closed).select("window_start_ms", "word", "first_ts_ms", "n"), "windows", att)
         state.save(
             {
-                "meta": spark.createDataFrame([(new_hw, new_max)], WWC_STATE["meta"]),
+                "meta": spark.createDataFrame([(new_max,)], WWC_STATE["meta"]),
                 "open": merged.where(~closed),
             },
             att,
@@ -180,7 +177,7 @@ def run_windowed_word_count_stream(
         merged.unpersist()
         kept.unpersist()
 
-    run_available(stream_table(spark, source_dir, "timed_words", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "timed_words", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_windowed_word_count_stream(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -214,20 +211,18 @@ def run_vehicle_city_argmax_stream(
     Over accepted records in ``seq`` order the watermark after a row is the
     largest event time so far minus ``delay_ms``; a row is late, and dropped,
     when the watermark before it is at least its window end - 1.  State: the
-    largest event time, the largest ``seq`` and the winner of each open window.
+    largest event time and the winner of each open window.
     """
     out_schema = _argmax_state_schema(spark)
-    schemas = {"meta": _s(("hw_seq", LongType()), ("max_ts", LongType())), "open": out_schema}
+    schemas = {"meta": _s(("max_ts", LongType())), "open": out_schema}
     state = VersionedState(spark, output_dir, schemas)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
-        hw, carried = (meta[0]["hw_seq"], meta[0]["max_ts"]) if meta else (None, None)
+        carried = meta[0]["max_ts"] if meta else None
         events = decode_tag_events(batch).where(F.col("outcome") == "accepted")
-        if hw is not None:
-            events = events.where(F.col("seq") > F.lit(hw))
         events = events.persist()
         blocks = plan_blocks(events.select("seq"), F.col("seq"), rows_per_block)
         rows = prefix_scan(
@@ -240,18 +235,17 @@ def run_vehicle_city_argmax_stream(
         merged = window_argmax(
             state.load("open", prev).unionByName(candidates).drop("window_start_ms", "window_end_ms"), size_ms
         ).persist()
-        stats = events.agg(F.max("event_time_ms").alias("m"), F.max("seq").alias("s")).first()
+        stats = events.agg(F.max("event_time_ms").alias("m")).first()
         new_max = max([v for v in (carried, stats["m"]) if v is not None], default=None)
-        new_hw = stats["s"] if stats["s"] is not None else hw
         closed = F.lit(False) if new_max is None else (F.col("window_end_ms") - 1 <= F.lit(new_max - delay_ms))
         state.write(merged.where(closed), "windows", att)
         state.save(
-            {"meta": spark.createDataFrame([(new_hw, new_max)], schemas["meta"]), "open": merged.where(~closed)}, att
+            {"meta": spark.createDataFrame([(new_max,)], schemas["meta"]), "open": merged.where(~closed)}, att
         )
         merged.unpersist()
         events.unpersist()
 
-    run_available(stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_vehicle_city_argmax_stream(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -296,7 +290,7 @@ def run_dictionary_change_stream(
         state.save({"last": keep}, att)
         polls.unpersist()
 
-    run_available(stream_table(spark, source_dir, "dict_snapshots", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "dict_snapshots", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_dictionary_change_stream(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -388,7 +382,7 @@ def run_code_lookup_stream(
         dictionary.unpersist()
         batch.unpersist()
 
-    run_available(_lookup_items(spark, source_dir, max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, _lookup_items(spark, source_dir, max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_code_lookup_stream(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -423,7 +417,7 @@ TICK_MEMBER = _s(
     ("window_end_ms", LongType()),
     ("status", StringType()),
 )
-TICK_STATE = {"meta": _s(("hw_seq", LongType()), ("wm", LongType())), "members": TICK_MEMBER}
+TICK_STATE = {"meta": _s(("wm", LongType())), "members": TICK_MEMBER}
 
 
 def run_tick_late_data_stream(
@@ -440,8 +434,8 @@ def run_tick_late_data_stream(
 
     A window's first pane (its on-time rows) fires in the batch where the
     source watermark passes its end - 1; each allowed row fires a pane in its
-    own batch.  State: the watermark, the largest ``seq`` and the rows of
-    windows that can still fire.
+    own batch.  State: the watermark and the rows of windows that can still
+    fire.
     """
     state = VersionedState(spark, output_dir, TICK_STATE)
 
@@ -449,10 +443,8 @@ def run_tick_late_data_stream(
         att = state.begin(batch_id)
         prev = state.version_before(batch_id)
         meta = state.load("meta", prev).collect()
-        hw, wm_prev = (meta[0]["hw_seq"], meta[0]["wm"]) if meta else (None, None)
+        wm_prev = meta[0]["wm"] if meta else None
         ticks = parse_tick_lines(batch).where(F.col("reject_reason").isNull())
-        if hw is not None:
-            ticks = ticks.where(F.col("seq") > F.lit(hw))
         ticks = ticks.persist()
         blocks = plan_blocks(ticks.select("seq"), F.col("seq"), rows_per_block)
         rows = prefix_scan(
@@ -467,9 +459,8 @@ def run_tick_late_data_stream(
         rows = rows.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
         rows = rows.withColumn("status", E.window_status(F.col("wm_before"), F.col("window_end_ms"), lateness_ms))
         fresh = rows.select(*[f.name for f in TICK_MEMBER.fields]).persist()
-        stats = ticks.agg(F.max("source_wm_ms").alias("w"), F.max("seq").alias("s")).first()
+        stats = ticks.agg(F.max("source_wm_ms").alias("w")).first()
         wm_new = max([v for v in (wm_prev, stats["w"]) if v is not None], default=None)
-        new_hw = stats["s"] if stats["s"] is not None else hw
 
         late = fresh.where(F.col("status") == "late").select(
             F.lit("late").alias("kind"), "seq", F.lit(None).cast("int").alias("pane_no"), "payload", "window_start_ms",
@@ -481,13 +472,13 @@ def run_tick_late_data_stream(
         state.write(late, "late", att)
         done = F.lit(False) if wm_new is None else (F.col("window_end_ms") - 1 + F.lit(lateness_ms) <= F.lit(wm_new))
         state.save(
-            {"meta": spark.createDataFrame([(new_hw, wm_new)], TICK_STATE["meta"]), "members": members.where(~done)}, att
+            {"meta": spark.createDataFrame([(wm_new,)], TICK_STATE["meta"]), "members": members.where(~done)}, att
         )
         members.unpersist()
         fresh.unpersist()
         ticks.unpersist()
 
-    run_available(stream_table(spark, source_dir, "tick_lines", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "tick_lines", max_files_per_trigger), process, checkpoint_dir)
 
 
 def _pane_rows(members: DataFrame) -> DataFrame:
@@ -567,7 +558,6 @@ def read_tick_late_data_stream(spark: SparkSession, output_dir: str, size_ms: in
 
 
 FANOUT_STATE = {
-    "meta": _s(("hw_seq", LongType())),
     "counts": _s(("branch", StringType()), ("word", StringType()), ("n", LongType())),
 }
 FANOUT_OUT = _s(("seq", LongType()), ("pos", IntegerType()), ("word", StringType()), ("n", LongType()))
@@ -587,18 +577,19 @@ def run_word_count_fanout_stream(
 
     Each micro-batch is read and tokenized once (persisted) and feeds the
     running count, the prefixed running count and the shared total, each
-    written to its own output.  State: per-branch counts (the total keeps one
-    counter under the empty word) and the largest ``seq`` processed.
+    written to its own output.  Copies of a line already counted are left out.
+    State: per-branch counts (the total keeps one counter under the empty word).
     """
     state = VersionedState(spark, output_dir, FANOUT_STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         att = state.begin(batch_id)
         prev = state.version_before(batch_id)
-        hw = _meta_value(state, prev, "hw_seq")
         lines = batch.select("seq", "line")
-        if hw is not None:
-            lines = lines.where(F.col("seq") > F.lit(hw))
+        # Copies of a line share its seq.  Arrival order lets the range skip most of what is written.
+        first, last = lines.agg(F.min("seq"), F.max("seq")).first()
+        written = state.read("running", FANOUT_OUT, before=batch_id).where(F.col("seq").between(first, last))
+        lines = lines.join(written.select("seq").distinct(), "seq", "left_anti")
         lines = lines.persist()
         blocks = W.line_blocks(lines, rows_per_block)
         tokens = W.tokenize(lines).persist()
@@ -621,13 +612,11 @@ def run_word_count_fanout_stream(
         for t in totals:
             new_counts = new_counts.unionByName(t)
         new_counts = new_counts.groupBy("branch", "word").agg(F.sum("n").alias("n"))
-        new_hw = lines.agg(F.max("seq")).first()[0]
-        meta = spark.createDataFrame([(new_hw if new_hw is not None else hw,)], FANOUT_STATE["meta"])
-        state.save({"meta": meta, "counts": new_counts}, att)
+        state.save({"counts": new_counts}, att)
         tokens.unpersist()
         lines.unpersist()
 
-    run_available(stream_table(spark, source_dir, "word_lines", max_files_per_trigger), process, checkpoint_dir)
+    run_available(state, stream_table(spark, source_dir, "word_lines", max_files_per_trigger), process, checkpoint_dir)
 
 
 def read_word_count_fanout_stream(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -23,6 +23,14 @@ def test_dictionary_merge_in_chunks_is_idempotent(spark, scratch):
     assert spark_rows(read_dictionary_table(spark, table)) == before
 
 
+def test_late_polls_take_their_place(spark, scratch):
+    snaps = read_table(spark, os.path.join(data_root(), "sf0.01"), "dict_snapshots")
+    table = os.path.join(scratch, "dictionary")
+    for lo, hi in [(30, 50), (1, 12), (51, 72), (13, 29)]:
+        merge_dictionary(spark, snaps.where(F.col("snapshot_no").between(lo, hi)), table)
+    assert spark_rows(read_dictionary_table(spark, table)) == spark_rows(merged_dictionary(snaps))
+
+
 def test_first_delivery_merge_adds_nothing_twice(spark, scratch):
     feed = read_table(spark, os.path.join(data_root(), "sf0.01"), "tag_feed")
     table = os.path.join(scratch, "dedup")

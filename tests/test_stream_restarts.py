@@ -11,7 +11,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from eventide.plans import codes, eventtime, feeds, words
+from eventide.plans import codes, eventtime, feeds, streams, words
 from eventide.sources import archive as AR
 from eventide.streaming import jobs as J
 from eventide.streaming import sinks as S
@@ -72,6 +72,7 @@ JOBS = {
     "running_word_count_stream": (["word_lines"], S.run_running_word_count_stream, S.read_running_word_count_stream, words.running_word_count),
     "threshold_alerts_stream": (["readings"], S.run_threshold_alerts_stream, S.read_threshold_alerts_stream, feeds.threshold_alerts),
     "windowed_word_count_stream": (["timed_words"], J.run_windowed_word_count_stream, J.read_windowed_word_count_stream, eventtime.windowed_word_count),
+    "vehicle_city_argmax_stream": (["tag_feed"], J.run_vehicle_city_argmax_stream, J.read_vehicle_city_argmax_stream, streams.vehicle_city_argmax_stream),
     "dictionary_change_stream": (["dict_snapshots"], J.run_dictionary_change_stream, J.read_dictionary_change_stream, codes.dictionary_change_feed),
     "code_lookup_stream": (["dict_snapshots", "code_feed"], J.run_code_lookup_stream, J.read_code_lookup_stream, codes.code_lookup_keyed),
     "tick_late_data_stream": (["tick_lines"], J.run_tick_late_data_stream, J.read_tick_late_data_stream, eventtime.tick_late_data_windows),
@@ -117,6 +118,43 @@ def test_archive_stream_restart(spark, scratch):
     assert hours and all(len(d) == len("hour=yyyyMMddHH") for d in hours)
 
 
+def test_late_file_loses_no_archive_line(spark, scratch):
+    source = os.path.join(data_root(), SCALE)
+    landing = os.path.join(scratch, "landing")
+    (first, *rest) = _land(source, "word_lines", landing, parts=4, first=0, order=["seq"])
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for files in (rest, [first]):  # the oldest lines come last
+        _land_rest(files)
+        S.run_hourly_line_archive_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    from eventide.sources.tables import read_table
+
+    expected = spark_rows(AR.archive_rows(read_table(spark, source, "word_lines")).select("hour", "line"))
+    assert spark_rows(AR.read_archive(spark, out)) == expected
+
+
+def test_late_file_loses_no_word(spark, scratch):
+    source = os.path.join(data_root(), SCALE)
+    landing = os.path.join(scratch, "landing")
+    (first, *rest) = _land(source, "word_lines", landing, parts=4, first=0, order=["seq"])
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for files in (rest, [first]):
+        _land_rest(files)
+        J.run_word_count_fanout_stream(spark, landing, out, ckpt, max_files_per_trigger=1)
+    got = J.read_word_count_fanout_stream(spark, out).where("branch = 'running'").select("seq", "pos", "word")
+    assert spark_rows(got) == spark_rows(words.running_word_count(spark, source).select("seq", "pos", "word"))
+
+
+def test_output_of_another_checkpoint_is_refused(spark, scratch):
+    source = os.path.join(data_root(), SCALE)
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(source, "chat_feed", landing, parts=2, first=None, order=["seq"])
+    J.run_chat_message_stream_ingest(spark, landing, out, os.path.join(scratch, "ckpt"))
+    before = J.read_chat_message_stream_ingest(spark, out).count()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        J.run_chat_message_stream_ingest(spark, landing, out, os.path.join(scratch, "fresh"))
+    assert J.read_chat_message_stream_ingest(spark, out).count() == before
+
+
 def test_rerun_without_new_input_adds_nothing(spark, scratch):
     source = os.path.join(data_root(), SCALE)
     landing = os.path.join(scratch, "landing")
