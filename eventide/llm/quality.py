@@ -173,6 +173,9 @@ def measure(docs: DataFrame, carried: list[str], order: int, model) -> DataFrame
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, bits_of = model.value["slots"], model.value["p"]
+        # Spread out over all hashes: one step for each n-gram in place of a binary search.
+        cost = np.full(1 << model.value["bits"], -bits_of.min(initial=0), dtype=np.float32)
+        cost[slots] = -bits_of
         for rows, flat, starts in pieces(batches):
             first, end, of_text = words(flat, starts)
             tokens = Rolling(BYTE_TOKENS[flat]).spans(first, end)
@@ -188,8 +191,7 @@ def measure(docs: DataFrame, carried: list[str], order: int, model) -> DataFrame
             surprise = np.zeros(len(grams) + 1)
             if len(grams) and len(slots):
                 own = _slots(grams, np.repeat(lang, np.diff(starts))[: len(grams)], model.value["bits"])
-                at = np.minimum(np.searchsorted(slots, own), len(slots) - 1)
-                np.cumsum(-np.where(slots[at] == own, bits_of[at], bits_of.min()).astype(np.float64), out=surprise[1:])
+                np.cumsum(cost[own], dtype=np.float64, out=surprise[1:])
             a, b = _inside(starts, order)
             a, b = np.minimum(a, len(grams)), np.minimum(b, len(grams))
             mean = (surprise[b] - surprise[a]) / np.maximum(b - a, 1)
