@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import sys
 from array import array
 from collections.abc import Iterator
@@ -11,14 +10,19 @@ from itertools import chain
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A byte-level tokenizer never joins what these parts separate: a word with the
-#: space before it, or white space up to the last before a word.
-_PARTS = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LETTER = np.isin(np.arange(256) | 0x20, np.arange(ord("a"), ord("z") + 1))
+_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+#: White space of two and three bytes in UTF-8, and the bytes it starts with.
+_WIDE = [int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
+_WIDE_STARTS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTERS_ONLY = "^ ?[A-Za-z]+$"
 _MOST_WORDS = 500_000
-_MARK = b"0"  # a digit is always a token of its own where white space is dropped
+_MARK = "0"  # a digit is always a token of its own where white space is dropped
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,8 +34,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _white_ends(flat: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """Which bytes are the last of a white space character."""
+    ends = space.copy()
+    at = np.flatnonzero(_WIDE_STARTS[flat])
+    if len(at):
+        a, b, c = (np.append(flat, [0, 0])[at + i].astype(np.int64) for i in range(3))
+        ends[at[np.isin(a << 8 | b, _WIDE)] + 1] = True
+        ends[at[np.isin(a << 16 | b << 8 | c, _WIDE)] + 2] = True
+    return ends
+
+
 class WordEncoder:
-    """``Tokenizer.encode`` for many texts, with the ids of words seen before kept.
+    """``Tokenizer.encode`` of a byte-level tokenizer for many texts, with the ids of words seen before kept.
 
     The kept words are dropped when they exceed a fixed number, so memory stays
     bounded; this never changes an id.
@@ -43,24 +58,58 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # Without white space in its output, words split at ASCII white space encode independently.
         self._drops_spaces = self._tokenizer.encode("a \n b", add_special_tokens=False).ids == self._tokenizer.encode("a b", add_special_tokens=False).ids
-        (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
+        self._lowers = self._tokenizer.encode("A", add_special_tokens=False).ids == self._tokenizer.encode("a", add_special_tokens=False).ids
+        self._merges = self._tokenizer.model.tokenize
+        (self._mark,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._clear()
 
     def _clear(self) -> None:
         self._at: dict = {}
         self._ids, self._starts = array("I"), array("q", [0])
 
-    def _split(self, text: str) -> list:
-        return text.encode().split() if self._drops_spaces else _PARTS.findall(text)
-
-    def _encode(self, new: list) -> Iterator[list[int]]:
-        if not self._drops_spaces:
-            return (x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        # Many words in one text, with a mark between them, take half the time of as many texts.
-        plain = [w.decode() for w in new if _MARK not in w]
-        lines = [f" {_MARK.decode()} ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]
-        joined = chain.from_iterable(self._cut(x.ids) for x in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
-        return (next(joined) if _MARK not in w else self._tokenizer.encode(w.decode(), add_special_tokens=False).ids for w in new)
+    def _parts(self, flat: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts where no token can cross; return the parts and the first of each text.
+
+        Such places lie between a letter and a stop, before white space and
+        after a single line break or tab.  Where the tokenizer drops white
+        space, so do the parts, and each word starts one.
+        """
+        space, new = _SPACE[flat], np.zeros(len(flat) + 1, dtype=bool)
+        new[1:-1] = _LETTER[flat[:-1]] & _STOP[flat[1:]]
+        if self._drops_spaces:
+            new[1:-1] |= space[:-1]
+        else:
+            ends = _white_ends(flat, space)
+            new[1:-1] |= space[1:] & ~ends[:-1]
+            new[2:-1] |= ~(space | _WIDE_STARTS[flat])[2:] & (space & (flat != 0x20))[1:-1] & ~ends[:-2]
+        new[starts] = True
+        if self._drops_spaces:
+            new[:-1] &= ~space
+        new[-1] = False
+        at = np.flatnonzero(new)
+        data, begin = flat, at
+        if self._drops_spaces:
+            data, begin = flat[~space], np.flatnonzero(new[:-1][~space])
+        offsets = np.append(begin, len(data)).astype(np.int64)
+        parts = pa.Array.from_buffers(pa.large_string(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+        return parts, np.searchsorted(at, starts)
+
+    def _encode(self, new: list[str]) -> Iterator[list[int]]:
+        letters = pc.match_substring_regex(pa.array(new, pa.large_string()), _LETTERS_ONLY).to_numpy(zero_copy_only=False).tolist()
+        other = [w for w, plain in zip(new, letters, strict=True) if not plain]
+        if self._drops_spaces:
+            # Many words in one text, with a mark between them, take half the time of as many texts.
+            unmarked = [w for w in other if _MARK not in w]
+            lines = [f" {_MARK} ".join(unmarked[i : i + 1000]) for i in range(0, len(unmarked), 1000)]
+            joined = chain.from_iterable(self._cut(x.ids) for x in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False))
+            found = (next(joined) if _MARK not in w else self._tokenizer.encode(w, add_special_tokens=False).ids for w in other)
+        else:
+            found = (x.ids for x in self._tokenizer.encode_batch_fast(other, add_special_tokens=False))
+        return (self._word(w) if plain else next(found) for w, plain in zip(new, letters, strict=True))
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of ASCII letters after at most one space: they need no splitting, only the merges."""
+        return [t.id for t in self._merges((word.lower() if self._lowers else word).replace(" ", "\u0120"))]
 
     def _cut(self, ids: list[int]) -> Iterator[list[int]]:
         begin = 0
@@ -68,22 +117,27 @@ class WordEncoder:
             yield ids[begin:end]
             begin = end + 1
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end (uint32), and where each text starts and the last ends."""
-        words = [self._split(t) for t in texts]
+    def encode(self, flat: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end (uint32), and where each text starts and the last ends.
+
+        Texts come as UTF-8 bytes end to end, as :func:`eventide.llm.texts.pieces` gives them.
+        """
+        parts, of_text = self._parts(flat, text_starts)
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._at) > _MOST_WORDS:
             self._clear()
-        new = list({w for own in words for w in own if w not in self._at})
+        new = [w for w in distinct if w not in self._at]
         for word, found in zip(new, self._encode(new), strict=True):
             self._at[word] = len(self._starts) - 1
             self._ids.extend(found)
             self._starts.append(len(self._ids))
-        at = np.fromiter(map(self._at.__getitem__, chain.from_iterable(words)), np.int64)
+        at = np.fromiter(map(self._at.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         starts = np.frombuffer(self._starts, dtype=np.int64)
         begin, lengths = starts[at], starts[at + 1] - starts[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.frombuffer(self._ids, dtype=np.uint32)[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)] if len(self._ids) else np.zeros(0, np.uint32)
-        return ids, ends[np.concatenate([[0], np.cumsum([len(w) for w in words], dtype=np.int64)])]
+        return ids, ends[of_text]
 
 
 def encoder(content: str) -> WordEncoder:

@@ -139,8 +139,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for rows, _, _ in pieces(batches):
-            ids, starts = encode([t or "" for t in rows.column("text").to_pylist()])
+        for rows, flat, text_starts in pieces(batches):
+            ids, starts = encode(flat, text_starts)
             out: list[tuple] = []
             for i in range(rows.num_rows):
                 own = np.append(ids[starts[i] : starts[i + 1]], np.uint32(end_id)).astype("<u4")

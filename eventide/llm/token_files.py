@@ -135,8 +135,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, vo
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in _SCHEMA.split(", ")])
 
         encode = encoder(tokenizer).encode
-        for rows, _, _ in pieces(batches):
-            found, starts = encode([t or "" for t in rows.column("text").to_pylist()])
+        for rows, flat, text_starts in pieces(batches):
+            found, starts = encode(flat, text_starts)
             ids.append(np.insert(found, starts[1:], end_id))
             ends.append(np.diff(starts) + 1)
             docs_held.append(rows.column("doc_id"))
