@@ -76,19 +76,31 @@ def name_versions(snapshots: DataFrame) -> DataFrame:
     one).  Lines loaded at the same instant give empty ranges except the last,
     so the later line wins.
     """
-    lines = valid_dict_lines(snapshots)
-    w = Window.partitionBy("code").orderBy(*LINE_ORDER)
+    return _name_periods(valid_dict_lines(snapshots), LINE_ORDER)
+
+
+def name_history(snapshots: DataFrame) -> DataFrame:
+    """``code, name, valid_from, valid_to``: each code's longest periods with one name.
+
+    Like :func:`name_versions` without its empty ranges: of lines loaded at the
+    same instant only the last one holds.
+    """
+    last = F.max_by("name", F.struct("snapshot_no", "line_no")).alias("name")
+    return _name_periods(valid_dict_lines(snapshots).groupBy("code", "loaded_at").agg(last), ["loaded_at"])
+
+
+def _name_periods(lines: DataFrame, order: list[str]) -> DataFrame:
+    w = Window.partitionBy("code").orderBy(*order)
     changes = (
         lines.withColumn("_prev", F.lag("name").over(w))
         .withColumn("_rn", F.row_number().over(w))
         .where((F.col("_rn") == 1) | (F.col("_prev") != F.col("name")))
     )
-    w2 = Window.partitionBy("code").orderBy(*LINE_ORDER)
     return changes.select(
         "code",
         "name",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(w2).alias("valid_to"),
+        F.lead("loaded_at").over(w).alias("valid_to"),
     )
 
 

@@ -134,41 +134,50 @@ def late_row_split(classified: DataFrame) -> DataFrame:
     return classified.select("seq", "payload", "window_start_ms", "status", text.alias("text"))
 
 
-def pane_members(classified: DataFrame) -> DataFrame:
-    """One row per (pane, member): every firing of every window, as rows.
+def pane_ranges(classified: DataFrame) -> DataFrame:
+    """Add ``first_pane`` and ``last_pane``: the panes of its window that hold each row.
 
     Within a (payload, window) the non-late rows form the panes: first, when
     there are on-time rows, a pane of them; then one pane per allowed row
     holding the rows up to it.  On-time rows always precede allowed ones, so a
     member's panes are a range: an on-time row is in panes ``1 .. last``; the
     ``k``-th allowed row is in panes ``off + k .. last``, where ``off`` is 1
-    when the window has on-time rows and ``last = off + allowed rows``.  Three
-    window counts give the range and ``explode(sequence(...))`` emits it, so no
-    window's rows are gathered into one array.
-
-    Output: ``payload, window_start_ms, pane_no, seq, line, status, off``.
+    when the window has on-time rows and ``last = off + allowed rows``.  Late
+    rows are in no pane and get nulls.  ``off`` is returned too.
     """
-    members = classified.where(F.col("status") != "late")
     w = Window.partitionBy("payload", "window_start_ms")
     w_run = w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_on = F.when(F.col("status") == "on_time", 1).otherwise(0)
     is_allowed = F.when(F.col("status") == "allowed", 1).otherwise(0)
     m = (
-        members.withColumn("_n_on", F.sum(is_on).over(w))
+        classified.withColumn("_n_on", F.sum(is_on).over(w))
         .withColumn("_n_allowed", F.sum(is_allowed).over(w))
         .withColumn("_k", F.sum(is_allowed).over(w_run))
     )
     off = F.when(F.col("_n_on") > 0, 1).otherwise(0)
-    first = F.when(F.col("status") == "on_time", F.lit(1)).otherwise(off + F.col("_k"))
-    last = off + F.col("_n_allowed")
+    first = F.when(F.col("status") == "on_time", F.lit(1)).when(F.col("status") == "allowed", off + F.col("_k"))
+    last = F.when(F.col("status") != "late", off + F.col("_n_allowed"))
     return m.select(
+        *classified.columns, first.cast("int").alias("first_pane"), last.cast("int").alias("last_pane"), off.alias("off")
+    )
+
+
+def pane_members(classified: DataFrame) -> DataFrame:
+    """One row per (pane, member): every firing of every window, as rows.
+
+    ``explode(sequence(...))`` lists each row's pane range, so no window's rows
+    are gathered into one array.
+
+    Output: ``payload, window_start_ms, pane_no, seq, line, status, off``.
+    """
+    return pane_ranges(classified.where(F.col("status") != "late")).select(
         "payload",
         "window_start_ms",
-        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("pane_no"),
+        F.explode(F.sequence("first_pane", "last_pane")).alias("pane_no"),
         "seq",
         "line",
         "status",
-        off.alias("off"),
+        "off",
     )
 
 

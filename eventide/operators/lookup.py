@@ -6,9 +6,8 @@ later dictionary line never changes an earlier probe's result, and results
 never depend on partitioning.
 
 The dictionary's name versions are few (one per code and rename) and do not
-grow with the probe feed, so they are broadcast after their row count is
-checked against ``max_broadcast_rows``; beyond it the lookup falls back to a
-shuffle join on code, where adaptive execution splits a hot code's partition.
+grow with the probe feed.  Adaptive execution broadcasts them when their real
+size allows it, and otherwise splits a hot code's partition.
 """
 
 from __future__ import annotations
@@ -17,17 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_keep_leading
+from eventide.functions.time import utc_hour_start
 from eventide.operators.dictionary import change_feed, name_versions
 from eventide.operators.scan import Blocks, Scan, prefix_scan
 
 NO_MATCH = "no match"
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def route_of(code: Column, marker: str = "CN") -> Column:
@@ -41,7 +34,6 @@ def asof_lookup(
     key: str,
     at: str,
     default: str = NO_MATCH,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``result``: the name of ``key`` valid at ``at``, else ``default``.
 
@@ -54,7 +46,6 @@ def asof_lookup(
         F.col("valid_from").alias("_vfrom"),
         F.col("valid_to").alias("_vto"),
     )
-    versions = broadcast_if_small(versions, max_broadcast_rows)
     k, t = F.col(key), F.col(at)
     cond = (
         (k == F.col("_vcode"))
@@ -74,10 +65,9 @@ def current_lookup(
     current: DataFrame,
     key: str,
     default: str = NO_MATCH,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add ``result`` from one dictionary version (``code, name``)."""
-    dim = broadcast_if_small(current.select(F.col("code").alias("_dcode"), F.col("name").alias("_dname")), max_broadcast_rows)
+    dim = current.select(F.col("code").alias("_dcode"), F.col("name").alias("_dname"))
     cond = (F.col(key) == F.col("_dcode")) & (F.col(key) != F.lit(""))
     return (
         probes.join(dim, cond, "left")
@@ -145,3 +135,17 @@ def mixed_feed_lookup(snapshots: DataFrame, mixed: DataFrame, blocks: Blocks, de
         .otherwise(F.coalesce(F.col("prior_name"), F.lit(default)))
         .alias("result"),
     )
+
+
+def hot_codes(probes: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """``hour_start, code, n, probes, share`` of codes above ``threshold`` of an hour's probes.
+
+    ``probes`` has ``arrival_ts, code``; rows without a code are no probes.
+    """
+    hour = utc_hour_start(F.col("arrival_ts")).alias("hour_start")
+    counts = probes.where("code is not null").groupBy(hour, "code").agg(F.count(F.lit(1)).alias("n"))
+    hours = counts.groupBy("hour_start").agg(F.sum("n").alias("probes"))
+    share = F.col("n") / F.col("probes")
+    return counts.join(hours, "hour_start").select("hour_start", "code", "n", "probes", share.alias("share")).where(
+        F.col("share") > threshold
+    )

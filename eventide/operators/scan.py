@@ -13,8 +13,9 @@ contiguous *blocks*:
 4. the carry is joined back on ``(key, block)`` and combined.
 
 Step 1 and the join share the ``(key, block)`` hash partitioning, so the big
-side is shuffled once; the carry is small (one row per key and block).  Without a key the summary has one row per block, a size
-fixed by ``max_blocks``, and is broadcast.  A key holding a third of all rows is
+side is shuffled once; the carry is small (one row per key and block).  The
+number of blocks follows the number of rows, and adaptive execution broadcasts
+the carry when its real size allows it.  A key holding a third of all rows is
 spread over every block.
 """
 
@@ -28,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
-DEFAULT_MAX_BLOCKS = 20_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,6 @@ def plan_blocks(
     source: DataFrame,
     order: Column,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    max_blocks: int = DEFAULT_MAX_BLOCKS,
 ) -> Blocks:
     """Choose block ranges from one aggregate (min, max, count) of ``order``.
 
@@ -59,7 +58,7 @@ def plan_blocks(
     if row is None or row["lo"] is None:
         return Blocks(0, 1, 1)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    count = max(1, min(max_blocks, math.ceil(n / max(1, rows_per_block))))
+    count = max(1, math.ceil(n / max(1, rows_per_block)))
     width = max(1, (hi - lo) // count + 1)
     return Blocks(lo, width, count)
 
@@ -147,9 +146,6 @@ def prefix_scan(
             c = F.last(b, ignorenulls=True).over(w_prev)
         carry_cols.append(c.alias(f"_cy_{s.out}"))
     carry = summary.select(*part, *carry_cols)
-    if not keys:
-        # One row per block: the size is bounded by max_blocks.
-        carry = F.broadcast(carry)
 
     out = within.join(carry, on=part, how="left")
     for s in scans:

@@ -1,4 +1,4 @@
-"""Per-vehicle windowed arg-max over decoded tag events."""
+"""Per-vehicle results over decoded tag events: arg-max, hourly rollup and tag history."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
+from eventide.operators.feeds import first_delivery
+from eventide.operators.scan import Blocks, Scan, prefix_scan
 
 ARGMAX_COLUMNS = [
     "window_start_ms",
@@ -47,3 +49,59 @@ def window_argmax(events: DataFrame, size_ms: int = 5000) -> DataFrame:
     return out.select("window_start_ms", "window_end_ms", "vehicle_id", *[F.col(f"r.{c}").alias(c) for c in _RECORD]).select(
         *ARGMAX_COLUMNS
     )
+
+
+def hourly_rollup(events: DataFrame) -> DataFrame:
+    """``vehicle_id, hour_start_ms, type_counts, tag_ids`` per vehicle and UTC hour of event time.
+
+    Each Kafka record counts once, with its first delivery.  Events are counted
+    per type and tag before a group is gathered, so what one task collects is
+    bounded by the distinct tags of a vehicle's hour.
+    """
+    slim = events.select(
+        "topic", "kafka_partition", "kafka_offset", "seq", "vehicle_id", "event_time_ms", "tag_type", "tag_id"
+    )
+    hour = window_start(F.col("event_time_ms"), 3_600_000).alias("hour_start_ms")
+    tags = first_delivery(slim).groupBy("vehicle_id", hour, "tag_type", "tag_id").agg(F.count(F.lit(1)).alias("n"))
+    types = tags.groupBy("vehicle_id", "hour_start_ms", "tag_type").agg(
+        F.sum("n").alias("n"), F.collect_list("tag_id").alias("ids")
+    )
+    return types.groupBy("vehicle_id", "hour_start_ms").agg(
+        F.sort_array(F.collect_list(F.struct("tag_type", "n"))).alias("type_counts"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("tag_ids"),
+    )
+
+
+EVENT_ORDER = ["event_time_ms", "kafka_ts", "kafka_partition", "kafka_offset", "seq"]
+
+
+def tag_history(events: DataFrame, blocks: Blocks) -> DataFrame:
+    """``vehicle_id, tag_id, from_seq, from_ms, to_ms``: from when to when each tag was on a vehicle.
+
+    Comparing a record with the vehicle's record before it gives the tags that
+    came and those that went.  These alternate for a tag, so its n-th start
+    belongs to its n-th end.  Both the record before and n come from scans over
+    ``blocks`` of event time, which split a busy vehicle.
+    """
+    none = F.array().cast("array<int>")
+    records = events.where("vehicle_id is not null").select(
+        "vehicle_id", *EVENT_ORDER, F.coalesce("all_tag_ids", none).alias("tags")
+    )
+    time = F.col("event_time_ms")
+    before = Scan("before", "last", F.col("tags"), inclusive=False)
+    seen = prefix_scan(records, [before], EVENT_ORDER, blocks, time, keys=["vehicle_id"])
+    came = F.array_except("tags", F.coalesce("before", none))
+    went = F.array_except(F.coalesce("before", none), "tags")
+    label = lambda tags, start: F.transform(tags, lambda t: F.struct(t.alias("tag_id"), F.lit(start).alias("start")))
+    changes = seen.select("vehicle_id", *EVENT_ORDER, F.inline(F.concat(label(came, True), label(went, False))))
+    nth = Scan("n", "sum", F.lit(1).cast("bigint"))
+    numbered = prefix_scan(changes, [nth], EVENT_ORDER, blocks, time, keys=["vehicle_id", "tag_id", "start"])
+    return (
+        numbered.groupBy("vehicle_id", "tag_id", "n")
+        .agg(
+            F.max(F.when(F.col("start"), F.col("seq"))).alias("from_seq"),
+            F.max(F.when(F.col("start"), time)).alias("from_ms"),
+            F.max(F.when(~F.col("start"), time)).alias("to_ms"),
+        )
+        .drop("n")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.text import split_keep_leading
 from eventide.operators import dictionary as D
 from eventide.operators import lookup as L
 from eventide.operators.ingest import parse_dict_lines, parse_record_keys, valid_dict_lines
@@ -45,6 +46,11 @@ def current_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.current_dictionary(_dict(spark, source_dir))
 
 
+def dictionary_name_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which name each code had from when to when."""
+    return D.name_history(_dict(spark, source_dir))
+
+
 def dictionary_version_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.version_diff(_dict(spark, source_dir))
 
@@ -144,6 +150,14 @@ def code_lookup_miss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def code_probe_hot_codes(spark: SparkSession, source_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Codes with more than ``threshold`` of an hour's probes, over all three probe topics."""
+    mixed = _probes(spark, source_dir, "code-mixed").where(F.size(split_keep_leading(F.col("value"), " ")) <= 1)
+    plain = _probes(spark, source_dir, "codes").unionByName(mixed).select("arrival_ts", F.col("value").alias("code"))
+    keys = parse_record_keys(_probes(spark, source_dir, "code-keys")).select("arrival_ts", F.col("record").alias("code"))
+    return L.hot_codes(plain.unionByName(keys), threshold)
+
+
 # ---------------------------------------------------------------------------
 # Routing and union
 

@@ -206,3 +206,11 @@ def lateness_policy_audit(
     totals = wm.agg(*sums)
     pairs = ", ".join(f"'{p}', '{s}', `{p}__{s}`" for p in POLICIES for s in STATUSES)
     return totals.selectExpr(f"stack({len(POLICIES) * len(STATUSES)}, {pairs}) as (policy, status, n)")
+
+
+def tick_pane_ranges(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """The first and last pane holding each tick row: all panes in one row per tick."""
+    ticks, blocks = _ticks(spark, source_dir, rows_per_block)
+    return E.pane_ranges(E.classify_ticks(ticks, blocks)).select(
+        "seq", "payload", "window_start_ms", "status", "first_pane", "last_pane"
+    )

@@ -10,7 +10,7 @@ from eventide.operators import alerts as A
 from eventide.operators import feeds as FD
 from eventide.operators import ingest as I
 from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK, plan_blocks
-from eventide.operators.vehicles import window_argmax
+from eventide.operators.vehicles import hourly_rollup, tag_history, window_argmax
 from eventide.plans import write_table
 from eventide.sources.tables import read_table
 
@@ -43,6 +43,21 @@ def run_vehicle_city_argmax(spark: SparkSession, source_dir: str, output_dir: st
     return write_table(vehicle_city_argmax(spark, source_dir, size_ms), output_dir)
 
 
+def vehicle_tag_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vehicle and UTC hour of event time, how many events of each tag type and which tags."""
+    return hourly_rollup(I.accepted_tag_events(read_table(spark, source_dir, "tag_feed")))
+
+
+def vehicle_tag_history(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """From when to when each tag was on each vehicle.
+
+    The decoded columns are checkpointed: bodies are parsed once for choosing
+    blocks and for the scans.
+    """
+    events = I.accepted_tag_events(read_table(spark, source_dir, "tag_feed")).drop("content").checkpoint()
+    return tag_history(events, plan_blocks(events, F.col("event_time_ms"), rows_per_block))
+
+
 def vehicle_event_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantiles of broker time minus event time over accepted tag events.
 
@@ -114,6 +129,23 @@ def chat_room_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return FD.room_daily_activity(I.decode_chat_messages(read_table(spark, source_dir, "chat_feed")))
 
 
+def chat_room_redelivery_report(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """How many callbacks of each room came more than once, and how far apart."""
+    feed = read_table(spark, source_dir, "chat_feed")
+    blocks = plan_blocks(feed.select("seq"), F.col("seq"), rows_per_block)
+    return FD.room_redeliveries(I.decode_chat_messages(feed), blocks)
+
+
+# ---------------------------------------------------------------------------
+# All landed feeds
+
+
+def feed_landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost and redelivered offsets per topic and partition of the three landed feeds."""
+    feeds = [read_table(spark, source_dir, t).select(*FD.KAFKA_IDENTITY) for t in ("tag_feed", "chat_feed", "code_feed")]
+    return FD.landing_audit(I.union_all(feeds))
+
+
 # ---------------------------------------------------------------------------
 # Sensor readings
 
@@ -136,3 +168,12 @@ def threshold_pending_buffers(
     raw = read_table(spark, source_dir, "readings")
     blocks = plan_blocks(raw.select("seq"), F.col("seq"), rows_per_block)
     return A.pending_buffers(raw, blocks, threshold, count)
+
+
+def sensor_alert_rate(
+    spark: SparkSession, source_dir: str, threshold: int = 100, count: int = 3, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
+    """Alerts and readings at or above the threshold per sensor and UTC day."""
+    raw = read_table(spark, source_dir, "readings")
+    blocks = plan_blocks(raw.select("seq"), F.col("seq"), rows_per_block)
+    return A.alert_rate(raw, blocks, threshold, count)
