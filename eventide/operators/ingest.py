@@ -54,7 +54,7 @@ def _first_reason(pairs: list[tuple[Column, str]]) -> Column:
 def decode_tag_events(feed: DataFrame) -> DataFrame:
     """Decode tag_feed rows into typed tag events.
 
-    Output: ``topic, seq, kafka_partition, kafka_offset, kafka_ts``, the ten body
+    Output: ``topic`` where the feed has it, ``seq, kafka_partition, kafka_offset, kafka_ts``, the ten body
     fields, ``content`` (the body text as received) and ``reject_reason``,
     plus ``outcome`` in ``accepted | null_record | rejected``.
 
@@ -106,8 +106,9 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
     df = df.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
     cols = [F.when(ok, expr).alias(name) for name, expr in typed.items()]
+    topic = [c for c in feed.columns if c == "topic"]
     df = df.select(
-        "topic",
+        *topic,
         "seq",
         "kafka_partition",
         "kafka_offset",
@@ -120,7 +121,7 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
         .otherwise("rejected")
         .alias("outcome"),
     )
-    return settle(df.select("topic", *TAG_EVENT_COLUMNS, "outcome"))
+    return settle(df.select(*topic, *TAG_EVENT_COLUMNS, "outcome"))
 
 
 TAG_EVENT_COLUMNS = [
