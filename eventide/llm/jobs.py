@@ -7,7 +7,7 @@ fingerprints and checksums in place of the texts themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import benchmark_leaks
@@ -24,8 +24,9 @@ from eventide.llm.token_files import token_digests, write_tokens
 from eventide.llm.toxicity import learn_grammar, score_toxicity
 from eventide.session import scratch_dir
 
-#: One document in five is never learned from.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def held_out() -> Column:
+    """Whether a document is one of the fifth that is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     docs = documents(spark, source_dir)
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    scored = score_toxicity(docs, learn_grammar(docs, labels.where(~HELD_OUT)))
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = score_toxicity(docs, learn_grammar(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def language(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, lang_pred, score``.
     """
     docs, vocabulary = documents(spark, source_dir), vocabulary_pieces()
-    langs, p = piece_probabilities(docs.where(~HELD_OUT), vocabulary)
-    return identify_language(docs, vocabulary, langs, p).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    langs, p = piece_probabilities(docs.where(~held_out()), vocabulary)
+    return identify_language(docs, vocabulary, langs, p).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
