@@ -24,6 +24,7 @@ from eventide.llm.token_files import token_digests, write_tokens
 from eventide.llm.toxicity import learn_grammar, score_toxicity
 from eventide.session import scratch_dir
 
+
 def held_out() -> Column:
     """Whether a document is one of the fifth that is never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
