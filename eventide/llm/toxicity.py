@@ -6,7 +6,7 @@ is passed on: a target (``you``) nearby raises it, a negation right before
 lowers it, and so does reported speech.  A text's score comes from its matched
 clauses, not from isolated words.
 
-Which word beginnings are insults, and what a matched weight means, is learned
+Which word beginnings and whole short words are insults, and what a matched weight means, is learned
 from labelled texts.
 """
 
@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,36 @@ REPORTS = "said says wrote quoted claimed reported sagte schrieb behauptete dit
 THREATS = "kill murder strangle töten umbringen tuer égorger matar degollar"
 
 _LENGTHS = (4, 5, 6, 8)  # bytes of a word's beginning that may mark an insult
+_SHORT = range(1, min(_LENGTHS))  # bytes of words that are insults only as a whole
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_LETTER = (np.arange(256) >= 128) | ((_FOLD >= 97) & (_FOLD <= 122))
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 
 
+@cache
+def _word_characters() -> np.ndarray:
+    """For every code point, whether ``_WORD`` matches it."""
+    found = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for run in _WORD.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
+        found[run.start() : run.end()] = True
+    return found
+
+
+def _letters(flat: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 text, whether its character belongs to a word."""
+    codes = np.frombuffer(flat.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+    first = np.flatnonzero(flat & 0xC0 != 0x80)
+    return np.repeat(_word_characters()[codes], np.diff(first, append=len(flat)))
+
+
 def _beginnings(flat: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the beginnings of all words that have it, and their texts."""
+    """For each length, the beginnings of all words that have it, and their texts.
+
+    Lengths below the least of ``_LENGTHS`` have the whole words that are so short.
+    """
     folded = _FOLD[flat]
-    letter = _LETTER[flat]
+    letter = _letters(flat)
     begin = letter.copy()
     begin[1:] &= ~letter[:-1]
     cuts = starts[:-1][np.diff(starts) > 0]
@@ -55,11 +76,15 @@ def _beginnings(flat: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.
         value = (value << np.uint64(8)) | folded[place]
         if i + 1 in _LENGTHS:
             yield i + 1, value[whole], text[whole]
+        elif i + 1 in _SHORT:
+            after = np.minimum(at + i + 1, len(flat) - 1)
+            ended = whole & ((at + i + 1 == starts[text + 1]) | ~letter[after])
+            yield i + 1, value[ended], text[ended]
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights of the insult transducer by word beginning, and of a match in the score."""
+    """Weights of the insult transducer by word beginning or whole short word, and of a match in the score."""
 
     insults: dict[bytes, float] = field(default_factory=dict)
     slope: float = 1.0
@@ -71,6 +96,8 @@ def insult(grammar: Grammar) -> Callable[[str], float]:
 
     def weigh(word: str) -> float:
         folded = word.encode()
+        if len(folded) in _SHORT:
+            return grammar.insults.get(folded, 0.0)
         return max((grammar.insults.get(folded[:n], 0.0) for n in _LENGTHS if len(folded) >= n), default=0.0)
 
     return weigh
@@ -121,7 +148,7 @@ def _lower(text: str) -> str:
 def _weights(docs: DataFrame, carried: list[str], grammar: Grammar) -> DataFrame:
     """``carried`` columns and the matched ``weight`` of every text."""
     insults = insult(grammar)
-    known = {n: np.array([int.from_bytes(x, "big") for x in grammar.insults if len(x) == n], dtype=np.uint64) for n in _LENGTHS}
+    known = {n: np.array([int.from_bytes(x, "big") for x in grammar.insults if len(x) == n], dtype=np.uint64) for n in (*_SHORT, *_LENGTHS)}
     threats = {x.encode()[:4] for x in THREATS.split()}
     first4 = np.array([int.from_bytes(x, "big") for x in threats if len(x) == 4], dtype=np.uint64)
 
@@ -144,8 +171,8 @@ def learn_grammar(texts: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     """Learn from about ``sample_rows`` labelled texts.
 
     ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic`` (0, 1 or null).  A word beginning is an insult if it stands in 8 or
-    more toxic texts and is at least four fifths toxic, classes weighed equally.
+    ``toxic`` (0, 1 or null).  A word beginning, or a whole word of fewer than 4
+    bytes, is an insult if it stands in 8 or more toxic texts and is at least four fifths toxic, classes weighed equally.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample_rows / max(1, labels.count()))

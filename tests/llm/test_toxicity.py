@@ -19,6 +19,20 @@ def test_clauses_are_weighed_in_context():
     assert weigh("you i will kill") > 0 == weigh("kill the process")
 
 
+def test_words_start_after_any_other_character(spark):
+    texts = ["“groblin”", "l’groblin", "¡groblin!", "so—groblin", "a\u00a0groblin", "a gak", "gak", "GAK’s", "éгgroblin", "gaks", "gaké", "“fine”"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.score for r in score_toxicity(docs, Grammar({b"grobl": 4.0, b"gak": 4.0})).collect()}
+    assert [got[i] > 0.5 for i in range(len(texts))] == [True] * 8 + [False] * 4
+
+
+def test_short_words_are_learned(spark):
+    rows = [(i, "the river walks " + ("“gak” " if i % 2 else "gakan ") + "under stones") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grammar = learn_grammar(docs, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int"))
+    assert list(grammar.insults) == [b"gak"]
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(4)
     common = ["river", "stone", "été", "walks", "under", "the", "bridge", "of", "not", "you"]
