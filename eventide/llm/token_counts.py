@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from eventide.llm.texts import pieces
-from eventide.llm.trie import Vocabulary, parts
+from eventide.llm.trie import MOST_CHARS, Vocabulary
 
 _MOST_WORDS = 400_000
 
@@ -34,8 +34,8 @@ def count_tokens(docs: DataFrame, vocabulary: list[str], scores: np.ndarray | No
 
     Each word, with a mark for the space before it, is cut into the pieces whose
     scores (log probabilities) add up highest; characters in no piece count as
-    one token each.  The distinct words of a batch share one trie, and a
-    task keeps the counts of words it has seen.  A null or empty text has no
+    one token each.  The distinct words of a batch share one trie, long ones
+    excepted, and a task keeps the counts of words it has seen.  A null or empty text has no
     token.
     """
     pieces_of = Vocabulary(vocabulary)
@@ -49,9 +49,10 @@ def count_tokens(docs: DataFrame, vocabulary: list[str], scores: np.ndarray | No
             if len(known) > _MOST_WORDS:
                 known.clear()
             new = list({w for own in split for w in own if w not in known})
-            cut = [parts("▁" + w.decode()) for w in new]
-            each = pieces_of.trie([p for own in cut for p in own]).best_counts(scores)
-            known.update(zip(new, _sums(each, [len(own) for own in cut]), strict=True))
+            marked = ["▁" + w.decode() for w in new]
+            short = [i for i, w in enumerate(marked) if len(w) <= MOST_CHARS]
+            known.update(zip((new[i] for i in short), pieces_of.trie([marked[i] for i in short]).best_counts(scores).tolist(), strict=True))
+            known.update((w, pieces_of.best_count(m, scores)) for w, m in zip(new, marked, strict=True) if len(m) > MOST_CHARS)
             total = [sum(map(known.__getitem__, own)) for own in split]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(own) for own in split], pa.int64()), pa.array(total, pa.int64())],
@@ -59,9 +60,3 @@ def count_tokens(docs: DataFrame, vocabulary: list[str], scores: np.ndarray | No
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, "doc_id long, n_words long, n_tokens long")
-
-
-def _sums(values: np.ndarray, lengths: list[int]) -> list[int]:
-    total = np.concatenate([[0], np.cumsum(values)])
-    ends = np.cumsum([0, *lengths])
-    return (total[ends[1:]] - total[ends[:-1]]).tolist()

@@ -14,8 +14,9 @@ import numpy as np
 from eventide.llm.anchors import mix
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Longer words are handled in parts of so many characters.
+#: The longest words that a trie takes.
 MOST_CHARS = 48
+_AT_ONCE = 1 << 16  # characters of a longer word whose pieces are looked up together
 
 
 def parts(word: str) -> list[str]:
@@ -37,7 +38,7 @@ class Vocabulary:
         for i, piece in enumerate(pieces):
             grouped.setdefault(len(piece), []).append(i)
         for length, own in sorted(grouped.items()):
-            if 0 < length <= MOST_CHARS:
+            if length:
                 chars = np.array([[ord(c) for c in pieces[i]] for i in own], dtype=np.uint32)
                 value = np.zeros(len(own), dtype=np.uint64)
                 for k in range(length):
@@ -45,6 +46,47 @@ class Vocabulary:
                 order = np.argsort(value)
                 self._by_length[length] = value[order], np.array(own)[order]
 
+    def best_count(self, word: str, score: np.ndarray) -> int:
+        """How many pieces the best segmentation of a word of any length has, chosen as by :meth:`Trie.best_counts`.
+
+        The best scores of the last positions are carried along, as many as
+        the longest piece has characters.
+        """
+        chars = _hash(np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32))
+        longest = max(self._by_length, default=1)
+        best, used = [0.0], [0]  # at the positions from ``base`` on
+        base = 0
+        for start in range(0, len(chars), _AT_ONCE):
+            stop = min(start + _AT_ONCE, len(chars))
+            first = max(0, start - longest + 1)
+            ends, lengths, scores = [], [], []
+            value = np.zeros(stop - first, dtype=np.uint64)
+            for length in range(1, min(longest, stop - first) + 1):
+                value = value[: stop - first - length + 1] * _BASE + chars[first + length - 1 : stop]
+                if length > 1 and length not in self._by_length:
+                    continue
+                new = max(0, start + 1 - first - length)  # what ends earlier has been seen
+                values, ids = self._by_length.get(length, (np.zeros(1, np.uint64), np.full(1, self.size)))
+                place = np.minimum(np.searchsorted(values, value[new:]), len(values) - 1)
+                known = values[place] == value[new:]
+                at = np.arange(len(known)) if length == 1 else np.flatnonzero(known)
+                ends.append(first + new + at + length)
+                lengths.append(np.full(len(at), length))
+                scores.append(score[np.where(known, ids[place], self.size)[at]])
+            order = np.argsort(np.concatenate(ends), kind="stable")
+            columns = (np.concatenate(x)[order].tolist() for x in (ends, lengths, scores))
+            for end, length, own in zip(*columns, strict=True):
+                total = best[end - length - base] + own
+                if length == 1:
+                    best.append(total)
+                    used.append(used[-1] + 1)
+                elif total > best[-1]:
+                    best[-1] = total
+                    used[-1] = used[end - length - base] + 1
+            base += max(0, len(best) - longest)
+            best, used = best[-longest:], used[-longest:]
+        return used[-1]
+
     def trie(self, words: list[str]) -> Trie:
         """Insert ``words``, each of at most :data:`MOST_CHARS` characters."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -37,6 +37,14 @@ def test_trie_equals_enumeration():
         assert np.allclose(trie.expected_counts(p, n), counts)
         score = np.log(p[:, 0])
         assert trie.best_counts(score).tolist() == [len(max(own, key=lambda s: score[s].sum())) for own in ways]
+        assert [Vocabulary(pieces).best_count(w, score) for w in words] == trie.best_counts(score).tolist()
+
+
+def test_long_words_are_segmented_whole(monkeypatch):
+    vocabulary, score = Vocabulary(["abcde", "a"]), np.log([0.5, 0.1, 0.01])
+    for at_once in (1, 3, 7, 1 << 16):
+        monkeypatch.setattr("eventide.llm.trie._AT_ONCE", at_once)
+        assert [vocabulary.best_count("abcde" * n + "x", score) for n in (0, 1, 40)] == [1, 2, 41]
 
 
 def test_token_counts(spark):
@@ -48,17 +56,16 @@ def test_token_counts(spark):
     scores = rank_scores(len(pieces))
     rng = random.Random(8)
     word = lambda: "".join(rng.choice(["the", "ing", "un", "z", "ü", "漢", "stone", ".", "Q"]) for _ in range(rng.randint(1, 4)))
-    rows = [(None, "no id", 0), (1, None, 0), (2, " \n", 0), (3, "x" * 3000, 0)] + [(i, " ".join(word() for _ in range(rng.randint(1, 50))), 0) for i in range(4, 80)]
+    rows = [(None, "no id", 0), (1, None, 0), (2, " \n", 0), (3, "x" * 3000, 0), (80, "stoneing" * 50 + " " + "https://the.stone/" * 9, 0)] + [(i, " ".join(word() for _ in range(rng.randint(1, 50))), 0) for i in range(4, 80)]
     got = {r.doc_id: r for r in count_tokens(spark.createDataFrame(rows + rows[5:6], "doc_id long, text string, n_words int"), pieces).collect()}
     plain = Tokenizer(models.Unigram([*zip(pieces, scores[:-1].tolist(), strict=True), ("<unknown>", float(scores[-1]))], len(pieces), False))
     for doc, text, _ in rows:
         words = (text or "").split()
         assert got[doc].n_words == len(words)
-        if doc != 3:
-            letters = [w for w in words if not any(c in w for c in "漢")]
-            assert got[doc].n_tokens >= sum(len(plain.encode("▁" + w).ids) for w in letters)
-            if len(letters) == len(words):
-                assert got[doc].n_tokens == sum(len(plain.encode("▁" + w).ids) for w in words)
+        letters = [w for w in words if not any(c in w for c in "漢")]
+        assert got[doc].n_tokens >= sum(len(plain.encode("▁" + w).ids) for w in letters)
+        if len(letters) == len(words):
+            assert got[doc].n_tokens == sum(len(plain.encode("▁" + w).ids) for w in words)
     assert count_tokens(spark.createDataFrame([], "doc_id long, text string"), pieces).count() == 0
 
 
