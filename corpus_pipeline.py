@@ -3,8 +3,8 @@
 Each stage is one operator of :mod:`eventide.llm`.  It gets what the stage before
 kept, and is written out before the next one starts, so a failed run can go on
 from the last stage that ended.  Every stage but the last returns the columns
-of ``documents``.  Rows without ``doc_id`` cannot be told apart and end at the
-near-duplicate stage.
+of ``documents``.  The near-duplicate stage adds ``row_id``, by which later
+stages tell documents apart: several may share a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -28,9 +28,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, once."""
-    kept = near_duplicate_groups(docs, shingle=3, distance=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, one without only if none has any.
+
+    Adds ``row_id``, a number of its own for each document, in the order of ``doc_id``.
+    """
+    # Written, as the numbers would change if the rows were sorted again.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = Scratch(spark, "numbered").save(ordered.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_groups(_by_row(rows), shingle=3, distance=2)
+    return rows.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id")), "row_id", "left_semi").select(rows.columns)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with ``row_id`` in place of ``doc_id``, and all other columns as ``row``."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,11 +50,11 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str)
     Every document stays, with what is left of its text; characters cut in half
     go, and ``n_chars`` follows the text.
     """
-    cut = remove_repeated_strings(docs, length=200)
+    cut = remove_repeated_strings(_by_row(docs), length=200)
     text = F.when(F.octet_length("kept") == F.col("n_bytes"), F.col("kept").cast("string")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     )
-    columns = {c: F.col(f"document.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
+    columns = {c: F.col(f"document.row.`{c}`") for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
     return cut.select([columns[c].alias(c) for c in docs.columns])
@@ -51,8 +62,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(_by_row(docs), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
