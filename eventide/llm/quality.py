@@ -1,15 +1,16 @@
 """Reject documents by simple counts and by how well a language model expects them.
 
 The model is a modified Kneser-Ney n-gram model over the bytes of the corpus,
-one per language.  Spark counts the n-grams of every document.  The
-probabilities are kept in sorted hash arrays of a fixed greatest size.  Texts
-whose perplexity lies far above or below what is usual in their language are
+one per language.  It stays a table, however large it gets.  Texts are dealt
+into blocks, and each block is scored with the rows of its own n-grams.  What a
+text adds to the counts is taken off before it is scored: noise that stands
+nowhere else is not expected for being counted itself.  Texts whose perplexity lies far above or below what is usual in their language are
 rejected: noise above, endless repetition below.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _FOLD = np.where(_WHITE, 32, np.arange(256)).astype(np.uint64)
 _MOST_GRAMS = 2_000_000
+_BLOCK_BYTES = 32_000_000  # of text scored together
 _U64 = np.uint64
 
 
@@ -38,16 +40,23 @@ def _grams(flat: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
+def _mask(order: int) -> np.uint64:
+    return _U64((1 << 8 * order) - 1)
+
+
 def _inside(starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """First and end of the n-grams that lie within each text."""
     return starts[:-1], np.maximum(starts[1:] - order + 1, starts[:-1])
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """Counts of all byte n-grams per language: ``lang``, ``gram``, ``n``."""
+def block_grams(docs: DataFrame, order: int) -> DataFrame:
+    """Counts of the byte n-grams per ``block`` and language: ``block``, ``lang``, ``gram``, ``n``.
+
+    An n-gram may have several rows, whose counts add up.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[str, int] = {}
+        langs: dict[tuple[int, str], int] = {}
         kept, held = [], 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +66,12 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
 
         def rows() -> pa.RecordBatch:
             keys, n = merged()
-            names = pa.array(list(langs)).take(pa.array((keys >> _U64(8 * order)).astype(np.int64)))
-            return pa.RecordBatch.from_arrays([names, pa.array((keys & _U64((1 << 8 * order) - 1)).view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+            at = pa.array((keys >> _U64(8 * order)).astype(np.int64))
+            block, lang = (pa.array(x, t).take(at) for x, t in zip(zip(*langs, strict=True), (pa.int64(), pa.string()), strict=True))
+            return pa.RecordBatch.from_arrays([block, lang, pa.array((keys & _mask(order)).view(np.int64)), pa.array(n)], ["block", "lang", "gram", "n"])
 
         for batch, flat, starts in pieces(batches):
-            own = np.array([langs.setdefault(x or "", len(langs)) for x in batch.column("lang").to_pylist()], dtype=_U64)
+            own = np.array([langs.setdefault((b, x or ""), len(langs)) for b, x in zip(*(batch.column(c).to_pylist() for c in ("block", "lang")), strict=True)], dtype=_U64)
             grams = _grams(flat, order)
             first, end = _inside(starts, order)
             text = np.repeat(np.arange(len(own)), np.diff(starts))[: len(grams)]
@@ -79,8 +89,16 @@ def count_grams(docs: DataFrame, order: int) -> DataFrame:
         if kept:
             yield rows()
 
-    counted = docs.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
-    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return docs.select("block", "text", "lang").mapInArrow(count, "block long, lang string, gram long, n long")
+
+
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """Counts of all byte n-grams per language: ``lang``, ``gram``, ``n``."""
+    return _added(block_grams(docs.select(F.lit(0).cast("long").alias("block"), "text", "lang"), order))
+
+
+def _added(grams: DataFrame) -> DataFrame:
+    return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
@@ -88,15 +106,26 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
 
     Lower orders use continuation counts: how many different bytes come before.
     """
-    tables = [counts]
+    return _levels(counts, order)[0].select("lang", "gram", "n", "p")
+
+
+def _levels(counts: DataFrame, order: int) -> tuple[DataFrame, np.ndarray]:
+    """The n-grams with what ``p`` is made of, and the discounts of each order for counts of 0 to 3 and more.
+
+    For each order ``k``: the count ``n{k}`` of the last ``k`` bytes, and of
+    their context the ``total{k}`` of counts and the ``spread{k}`` of discounts.
+    """
+    # Written, as each order is read several times.
+    scratch, tables = Scratch(counts.sparkSession, "kneser-ney"), [counts]
     for k in range(order - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("gram")
-        tables.append(tables[-1].groupBy("lang", shorter).agg(F.count("*").alias("n")))
-    lower = None
+        tables.append(scratch.save(tables[-1].groupBy("lang", shorter).agg(F.count("*").alias("n")), f"order-{k}"))
+    lower, made_of, discounts = None, [], np.zeros((order + 1, 4))
     for k, table in enumerate(reversed(tables), 1):
         n1, n2, n3, n4 = (x or 0 for x in table.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first())
         y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
         d = [max(0.0, min(i, i - (i + 1) * y * b / a)) if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        discounts[k, 1:] = d
         discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
         context = F.shiftright("gram", 8).alias("context")
         totals = table.groupBy("lang", context).agg(F.sum("n").alias("total"), F.sum(discount).alias("spread"))
@@ -107,32 +136,51 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
             table = table.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (k - 1)) - 1)))
             table = table.join(lower, ["lang", "shorter"])
             rest = F.col("lower")
-        table = table.select("lang", "gram", "n", ((F.col("n") - discount + F.col("spread") * rest) / F.col("total")).alias("p"))
-        lower = table.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower"))
-    return table
+        p = (F.col("n") - discount + F.col("spread") * rest) / F.col("total")
+        table = table.select("lang", "gram", "n", p.alias("p"), *made_of, *[F.col(c).alias(f"{c}{k}") for c in ("n", "total", "spread")])
+        made_of += [f"n{k}", f"total{k}", f"spread{k}"]
+        lower = table.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower"), *made_of)
+    return table, discounts
 
 
-def _slots(grams: np.ndarray, lang: np.ndarray, bits: int) -> np.ndarray:
-    return (mix(grams ^ (lang << _U64(40))) >> _U64(64 - bits)).astype(np.uint32)
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 if it is not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=values.dtype)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, values[place], 0)
 
 
-def hash_arrays(model: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model as sorted hashes and their log2 probabilities, at most ``2**bits`` of them.
+def left_out(keys: np.ndarray, times: np.ndarray, row: np.ndarray, made_of: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
+    """Probability of each text's n-grams in a model that has not counted this text.
 
-    N-grams that share a hash share their mean probability, weighted by count.
+    ``keys`` are sorted, with the number of the text above the bytes; ``times``
+    is how often the text has the n-gram and ``row`` its place in ``made_of``,
+    which has count, total and spread for each order from 1 up.  An n-gram that
+    no other text has leaves the continuation counts of the next lower order.
     """
-
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = np.array([zlib.crc32(x.encode()) for x in batch.column("lang").to_pylist()], dtype=_U64)
-            slots = _slots(batch.column("gram").to_numpy().view(_U64), lang, bits)
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), batch.column("n"), batch.column("p")], ["slot", "n", "p"])
-
-    rows = model.select("lang", "gram", "n", "p").mapInArrow(hashed, "slot long, n long, p double")
-    table = rows.groupBy("slot").agg((F.sum(F.col("n") * F.col("p")) / F.sum("n")).cast("float").alias("p")).toArrow()
-    slots, p = table.column("slot").to_numpy().astype(np.uint32), table.column("p").to_numpy()
-    order = np.argsort(slots)
-    return slots[order], np.log2(np.maximum(p[order], 1e-12)).astype(np.float32)
+    order = len(made_of)
+    changed, gone, at = keys, times, row
+    parts = []
+    for k in range(order, 0, -1):
+        n, total, spread = made_of[k - 1]
+        discount = discounts[k]
+        left = n[at] - gone
+        less = discount[np.minimum(n[at], 3)] - discount[np.minimum(left, 3)]
+        contexts, first = np.unique(changed >> _U64(8), return_index=True)
+        fewer, less = (np.add.reduceat(x, first) if len(first) else x for x in (gone, less))
+        own = ((keys >> _U64(8 * order)) << _U64(8 * k)) | (keys & _mask(k))
+        count = n[row] - (gone if k == order else _looked_up(changed, gone, own))
+        context = own >> _U64(8)
+        parts.append((count - discount[np.minimum(count, 3)], total[row] - _looked_up(contexts, fewer, context), spread[row] - _looked_up(contexts, less, context)))
+        alone = left == 0
+        changed = ((changed[alone] >> _U64(8 * k)) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
+        changed, first, gone = np.unique(changed, return_index=True, return_counts=True)
+        at = at[alone][first]
+    p = np.full(len(keys), 1 / 256)
+    for count, total, spread in reversed(parts):
+        p = np.where(total > 0, (count + np.maximum(spread, 0) * p) / np.maximum(total, 1), p)
+    return p
 
 
 def _repeated_words(tokens: np.ndarray, of_text: np.ndarray, window: int = 5) -> np.ndarray:
@@ -164,19 +212,26 @@ def _repeated_lines(text: bytes) -> int:
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
 
-def measure(docs: DataFrame, carried: list[str], order: int, model) -> DataFrame:
+def measure(docs: DataFrame, carried: list[str], order: int, grams: DataFrame, discounts: np.ndarray) -> DataFrame:
     """The counts of every text and its mean ``surprise``, in bits per byte.
 
-    ``carried`` columns are passed on.  ``model`` is a broadcast of hash arrays.
-    A text shorter than an n-gram has a null ``surprise``.
+    ``carried`` columns are passed on.  ``grams`` has the model's rows for the
+    n-grams of each ``block``.  A text shorter than an n-gram has a null ``surprise``.
     """
-
-    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, bits_of = model.value["slots"], model.value["p"]
-        # Spread out over all hashes: one step for each n-gram in place of a binary search.
-        cost = np.full(1 << model.value["bits"], -bits_of.min(initial=0), dtype=np.float32)
-        cost[slots] = -bits_of
-        for rows, flat, starts in pieces(batches):
+    names = [m.split()[0] for m in _MEASURES.split(", ")]
+
+    def measured(texts: pa.Table, model: pa.Table) -> pa.Table:
+        langs = {x: i for i, x in enumerate(sorted({x or "" for x in texts.column("lang").to_pylist()}))}
+        known, made_of = np.zeros(0, dtype=_U64), []
+        if model.num_rows:
+            lang = model.column("lang").combine_chunks().dictionary_encode()
+            numbers = np.array([langs[x] for x in lang.dictionary.to_pylist()], dtype=_U64)
+            known = (numbers[lang.indices.to_numpy()] << _U64(8 * order)) | model.column("gram").to_numpy().astype(_U64)
+            by = np.argsort(known)
+            known = known[by]
+            made_of = [tuple(model.column(f"{c}{k}").to_numpy()[by] for c in ("n", "total", "spread")) for k in range(1, order + 1)]
+        out = []
+        for rows, flat, starts in pieces(texts.to_batches()):
             first, end, of_text = words(flat, starts)
             tokens = Rolling(BYTE_TOKENS[flat]).spans(first, end)
             counted = [np.diff(of_text)]
@@ -186,22 +241,29 @@ def measure(docs: DataFrame, carried: list[str], order: int, model) -> DataFrame
             whole = flat.tobytes()
             counted.append(np.array([_repeated_lines(whole[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]))
             counted.append(_repeated_words(tokens, of_text))
-            lang = np.array([zlib.crc32((x or "").encode()) for x in rows.column("lang").to_pylist()], dtype=_U64)
-            grams = _grams(flat, order)
-            surprise = np.zeros(len(grams) + 1)
-            if len(grams) and len(slots):
-                own = _slots(grams, np.repeat(lang, np.diff(starts))[: len(grams)], model.value["bits"])
-                np.cumsum(cost[own], dtype=np.float64, out=surprise[1:])
+            all_grams = _grams(flat, order)
             a, b = _inside(starts, order)
-            a, b = np.minimum(a, len(grams)), np.minimum(b, len(grams))
-            mean = (surprise[b] - surprise[a]) / np.maximum(b - a, 1)
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in carried), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=b <= a)],
-                [*carried, *[m.split()[0] for m in _MEASURES.split(", ")]],
+            text = np.repeat(np.arange(rows.num_rows), np.diff(starts))[: len(all_grams)]
+            at = np.arange(len(all_grams)) < b[text]
+            keys, times = np.unique((text[at].astype(_U64) << _U64(8 * order)) | all_grams[at], return_counts=True)
+            surprise = np.zeros(rows.num_rows)
+            if len(keys):
+                text = (keys >> _U64(8 * order)).astype(np.int64)
+                own = np.array([langs[x or ""] for x in rows.column("lang").to_pylist()], dtype=_U64)
+                row = np.searchsorted(known, (own[text] << _U64(8 * order)) | (keys & _mask(order)))
+                p = left_out(keys, times, row, made_of, discounts)
+                surprise = np.bincount(text, weights=-times * np.log2(np.maximum(p, 1e-12)), minlength=rows.num_rows)
+            mean = surprise / np.maximum(b - a, 1)
+            out.append(
+                pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in carried), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=b <= a)],
+                    [*carried, *names],
+                )
             )
+        return pa.Table.from_batches(out)
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    return docs.mapInArrow(measured, f"{schema}, {_MEASURES}")
+    return docs.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(measured, f"{schema}, {_MEASURES}")
 
 
 def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:
@@ -218,13 +280,16 @@ def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:
     )
 
 
-def _judged(docs: DataFrame, order: int, spread: float, bits: int) -> tuple[DataFrame, DataFrame, object]:
+def _judged(docs: DataFrame, carried: list[str], order: int, spread: float) -> tuple[DataFrame, DataFrame]:
     scratch = Scratch(docs.sparkSession, "quality")
-    counts = scratch.save(count_grams(docs, order), "grams")
-    slots, p = hash_arrays(kneser_ney(counts, order), bits)
-    model = docs.sparkSession.sparkContext.broadcast({"slots": slots, "p": p, "bits": bits})
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
-    measured = scratch.save(measure(narrow, ["doc_id", "lang"], order, model), "measured")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
+    # By the row itself, so that a text is in the same block whenever the rows are read.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64(*carried, "text"), F.lit(blocks)))
+    grams = scratch.save(block_grams(dealt.select("block", "text", "lang").repartition("block"), order), "block-grams")
+    model, discounts = _levels(scratch.save(_added(grams), "grams"), order)
+    own = grams.select("block", "lang", "gram").join(model.drop("n", "p"), ["lang", "gram"])
+    measured = scratch.save(measure(dealt, carried, order, own, discounts), "measured")
     quartiles = (
         measured.where("n_words >= 10").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"))
         .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 1000).alias("q"), F.percentile_approx("word_chars", 0.5, 1000).alias("_typical"))
@@ -234,10 +299,10 @@ def _judged(docs: DataFrame, order: int, spread: float, bits: int) -> tuple[Data
     bands = quartiles.select("_lang", F.col("q")[0].alias("_low"), F.col("q")[2].alias("_high"), wide.alias("_wide"), "_typical")
     # One row for each language: collected, so that its size is known before it is broadcast.
     rows = bands.collect()
-    return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double, _wide double, _typical long"), model
+    return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double, _wide double, _typical long")
 
 
-def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0, bits: int = 22) -> DataFrame:
+def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0) -> DataFrame:
     """Return the counts, ``perplexity``, ``base_failed`` and ``kept`` of every row.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
@@ -245,14 +310,16 @@ def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0, bits: in
     per byte lies within ``spread`` interquartile ranges of the quartiles of its
     language, in bits; the bands are wider for texts shorter than usual.  Texts with a null ``lang`` form a language of their own.
     A null text has no word and fails.  ``order`` (up to 5) is the length of
-    the n-grams; the model has at most ``2**bits`` entries.
+    the n-grams.
     """
-    measured, bands, _ = _judged(docs, order, spread, bits)
+    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    measured, bands = _judged(narrow, ["doc_id", "lang"], order, spread)
     return _verdict(measured, bands).withColumn("perplexity", F.pow(F.lit(2.0), "surprise")).drop("surprise", "lang")
 
 
-def keep_good(docs: DataFrame, order: int = 5, spread: float = 4.0, bits: int = 22) -> DataFrame:
+def keep_good(docs: DataFrame, order: int = 5, spread: float = 4.0) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
-    _, bands, model = _judged(docs, order, spread, bits)
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), "text", "lang")
-    return _verdict(measure(whole, ["document", "lang"], order, model), bands).where("kept").select("document.*")
+    rest = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    measured, bands = _judged(docs.select(rest.alias("document"), "text", "lang"), ["document", "text", "lang"], order, spread)
+    columns = [F.col("text" if c == "text" else f"document.`{c}`").alias(c) for c in docs.columns]
+    return _verdict(measured, bands).where("kept").select(columns)

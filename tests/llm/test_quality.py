@@ -1,5 +1,6 @@
 """Counts against brute force; the model against direct Kneser-Ney formulas."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -69,3 +70,34 @@ def test_probabilities_are_kneser_ney(spark):
         lower = probability
     assert got.keys() == lower.keys()
     assert all(abs(got[g] - lower[g]) < 1e-9 for g in got)
+
+
+def test_a_text_is_scored_by_the_others(spark):
+    texts = ["abracadabra abracad", "banana bandana", "cabana", "qzqzkj", "ab", "abracadabra abracad"]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in judge_quality(df, order=3).collect()}
+    tables = [Counter(t[i : i + 3] for t in texts for i in range(len(t) - 2))]
+    for _ in range(2):
+        tables.append(Counter(g[1:] for g in tables[-1]))
+    discounts = []
+    for table in tables:
+        n = [sum(c == i for c in table.values()) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if n[0] and n[1] else 0.5
+        discounts.append([0.0] + [max(0.0, min(i + 1, i + 1 - (i + 2) * y * n[i + 1] / n[i])) if n[i] and n[i + 1] else 0.5 * (i + 1) for i in range(3)])
+    for own, text in enumerate(texts):
+        others = [Counter(t[i : i + 3] for j, t in enumerate(texts) if j != own for i in range(len(t) - 2))]
+        for _ in range(2):
+            others.append(Counter(g[1:] for g in others[-1]))
+
+        def p(gram):
+            if not gram:
+                return 1 / 256
+            table, d = others[3 - len(gram)], discounts[3 - len(gram)]
+            same = [c for g, c in table.items() if g[:-1] == gram[:-1]]
+            if not same:
+                return p(gram[1:])
+            return (table[gram] - d[min(table[gram], 3)] + sum(d[min(c, 3)] for c in same) * p(gram[1:])) / sum(same)
+
+        grams = [text[i : i + 3] for i in range(len(text) - 2)]
+        expected = 2 ** (-sum(math.log2(max(p(g), 1e-12)) for g in grams) / len(grams)) if grams else None
+        assert got[own] == expected or abs(got[own] / expected - 1) < 1e-9, text
