@@ -302,7 +302,7 @@ def _judged(docs: DataFrame, carried: list[str], order: int, spread: float) -> t
     return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double, _wide double, _typical long")
 
 
-def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0) -> DataFrame:
+def judge_quality(docs: DataFrame, order: int = 5, spread: float = 2.0) -> DataFrame:
     """Return the counts, ``perplexity``, ``base_failed`` and ``kept`` of every row.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
@@ -317,7 +317,7 @@ def judge_quality(docs: DataFrame, order: int = 5, spread: float = 4.0) -> DataF
     return _verdict(measured, bands).withColumn("perplexity", F.pow(F.lit(2.0), "surprise")).drop("surprise", "lang")
 
 
-def keep_good(docs: DataFrame, order: int = 5, spread: float = 4.0) -> DataFrame:
+def keep_good(docs: DataFrame, order: int = 5, spread: float = 2.0) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     rest = F.struct(*[docs[c] for c in docs.columns if c != "text"])
     measured, bands = _judged(docs.select(rest.alias("document"), "text", "lang"), ["document", "text", "lang"], order, spread)

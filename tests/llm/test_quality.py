@@ -101,3 +101,14 @@ def test_a_text_is_scored_by_the_others(spark):
         grams = [text[i : i + 3] for i in range(len(text) - 2)]
         expected = 2 ** (-sum(math.log2(max(p(g), 1e-12)) for g in grams) / len(grams)) if grams else None
         assert got[own] == expected or abs(got[own] / expected - 1) < 1e-9, text
+
+
+def test_noise_does_not_make_itself_expected(spark):
+    rng = random.Random(2)
+    usual = "the river walks under a stone bridge and some of us were there when it rained on old houses".split()
+    rows = [(i, " ".join(rng.choices(usual, k=rng.randint(60, 120))), "en") for i in range(200)]
+    # Made-up noise: words of random letters, and words with their letters replaced by signs.
+    rows += [(1000 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(20)), "en") for i in range(10)]
+    rows += [(2000 + i, " ".join(rng.choice([w, "#" * len(w)]) for w in rng.choices(usual, k=80)), "en") for i in range(10)]
+    kept = {r.doc_id for r in keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert max(kept) < 1000 and len(kept) >= 190
