@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import benchmark_leaks
 from eventide.llm.encoding import tokenizer_file
+from eventide.llm.fill_in_middle import fill_in_middle, restored
 from eventide.llm.language import identify_language, piece_probabilities
 from eventide.llm.packing import pack_documents
 from eventide.llm.quality import judge_quality
@@ -22,6 +23,8 @@ from eventide.llm.texts import documents
 from eventide.llm.token_counts import count_tokens, vocabulary_pieces
 from eventide.llm.token_files import token_digests, write_tokens
 from eventide.llm.toxicity import learn_grammar, score_toxicity
+from eventide.llm.warc import archive_pages, archived_pages
+from eventide.llm.whitening import fit_whitening, on_grid, squared_deviation
 from eventide.session import scratch_dir
 
 
@@ -118,3 +121,49 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def middles_last(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training.
+
+    Returns ``doc_id, n, form, prefix_chars, middle_chars, output_sha256,
+    restored_sha256``; the last is of the text rebuilt from the output.
+    """
+    digest = lambda column: F.sha2(column.cast("binary"), 256)
+    return fill_in_middle(documents(spark, source_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def web_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all ``pages`` as WARC files and read the files back.
+
+    Returns, from the files, ``page_id, payload_bytes, payload_digest,
+    record_type, refers_to``.
+    """
+    path = scratch_dir(spark, "web-archive")
+    archive_pages(spark.read.parquet(f"{source_dir}/pages.parquet"), path)
+    return archived_pages(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 32 strongest components of all ``embeddings``, whitened.
+
+    Returns, per vector and component, ``vec_id, component, n, deviation,
+    whitened, explained, identity_error``.
+    """
+    vectors = on_grid(spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+    model = fit_whitening(vectors, components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    values = model.apply(vectors.withColumn("deviation", squared_deviation(F.col("grid"), model)))
+    return values.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
