@@ -73,8 +73,9 @@ class Records:
             return False
         if self._compressed:
             self._text += self._inflate.decompress(raw, most)
-            self._at += len(raw) - len(self._inflate.unconsumed_tail) - len(self._inflate.unused_data)
-            if self._inflate.eof:
+            ended = self._inflate.eof
+            self._at += len(raw) - len(self._inflate.unused_data if ended else self._inflate.unconsumed_tail)
+            if ended:
                 self._inflate = None
         else:
             self._text += raw

@@ -48,7 +48,7 @@ def made_up_record(i, payload):
 
 
 def test_archives_of_other_writers():
-    payloads = [b"x" * 5, b"", random.Random(1).randbytes(90_000), b"\r\n\r\n" * 9]
+    payloads = [b"x" * 5, b"some longer text " * 300, random.Random(1).randbytes(90_000), b"\r\n\r\n" * 9]
     rows = [made_up_record(i, p) for i, p in enumerate(payloads)]
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Type: application/warc-fields\r\nContent-Length: 6\r\n\r\na: b\r\n\r\n\r\n"
     plain = info + b"".join(map(record, rows))
