@@ -2,16 +2,19 @@
 
 The model is a modified Kneser-Ney n-gram model over the bytes of the corpus,
 one per language.  It stays a table, however large it gets.  Texts are dealt
-into blocks, and each block is scored with the rows of its own n-grams.  What a
-text adds to the counts is taken off before it is scored: noise that stands
-nowhere else is not expected for being counted itself.  Texts whose perplexity lies far above or below what is usual in their language are
-rejected: noise above, endless repetition below.
+into blocks.  Each block sends the n-grams it has as sorted arrays to the model
+and gets arrays of their counts back, so that only the texts themselves are
+shuffled row by row.  What a text adds to the counts is taken off before it is
+scored: noise that stands nowhere else is not expected for being counted itself.
+Texts whose perplexity lies far above or below what is usual in their language
+are rejected: noise above, endless repetition below.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _FOLD = np.where(_WHITE, 32, np.arange(256)).astype(np.uint64)
 _MOST_GRAMS = 2_000_000
 _BLOCK_BYTES = 32_000_000  # of text scored together
+_PRIME = 1_000_003  # spreads neighbouring n-grams over the buckets
+_ORDER_BITS = 56  # where a key has the order of its n-gram
 _U64 = np.uint64
 
 
@@ -44,103 +49,140 @@ def _mask(order: int) -> np.uint64:
     return _U64((1 << 8 * order) - 1)
 
 
-def _inside(starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and end of the n-grams that lie within each text."""
-    return starts[:-1], np.maximum(starts[1:] - order + 1, starts[:-1])
+def _text_grams(flat: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that lie within one text, and the number of that text."""
+    grams = _grams(flat, order)
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(grams)]
+    at = np.arange(len(grams)) < starts[text + 1] - order + 1
+    return text[at], grams[at]
 
 
-def block_grams(docs: DataFrame, order: int) -> DataFrame:
-    """Counts of the byte n-grams per ``block`` and language: ``block``, ``lang``, ``gram``, ``n``.
+def _distinct(batches: Iterable[pa.RecordBatch], order: int, owner: Callable[[pa.RecordBatch], list]) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+    """Yield the sorted n-grams of all texts of one ``owner``, with their counts.
 
-    An n-gram may have several rows, whose counts add up.
+    An owner comes again if more n-grams were found than are held at once.
     """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs: dict[tuple[int, str], int] = {}
-        kept, held = [], 0
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate(x) for x in zip(*kept, strict=True))
-            keys, at = np.unique(keys, return_inverse=True)
-            return keys, np.bincount(at, weights=n).astype(np.int64)
-
-        def rows() -> pa.RecordBatch:
-            keys, n = merged()
-            at = pa.array((keys >> _U64(8 * order)).astype(np.int64))
-            block, lang = (pa.array(x, t).take(at) for x, t in zip(zip(*langs, strict=True), (pa.int64(), pa.string()), strict=True))
-            return pa.RecordBatch.from_arrays([block, lang, pa.array((keys & _mask(order)).view(np.int64)), pa.array(n)], ["block", "lang", "gram", "n"])
-
-        for batch, flat, starts in pieces(batches):
-            own = np.array([langs.setdefault((b, x or ""), len(langs)) for b, x in zip(*(batch.column(c).to_pylist() for c in ("block", "lang")), strict=True)], dtype=_U64)
-            grams = _grams(flat, order)
-            first, end = _inside(starts, order)
-            text = np.repeat(np.arange(len(own)), np.diff(starts))[: len(grams)]
-            at = np.arange(len(grams)) < end[text]
-            keys, n = np.unique((own[text[at]] << _U64(8 * order)) | grams[at], return_counts=True)
-            kept.append((keys, n))
-            held += len(keys)
-            if held > _MOST_GRAMS:
-                kept[:] = [merged()]
-                held = len(kept[0][0])
-                if held > _MOST_GRAMS // 2:  # pass them on, to stay within memory
-                    yield rows()
-                    kept.clear()
-                    held = 0
-        if kept:
-            yield rows()
-
-    return docs.select("block", "text", "lang").mapInArrow(count, "block long, lang string, gram long, n long")
+    owners: dict[object, int] = {}
+    kept, held = [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*kept, strict=True))
+        keys, at = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(at, weights=n).astype(np.int64)
+
+    def each() -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
+        keys, n = merged()
+        ends = np.searchsorted(keys, (np.arange(len(owners) + 1, dtype=_U64) << _U64(8 * order)))
+        for i, who in enumerate(owners):
+            if ends[i] < ends[i + 1]:
+                yield who, keys[ends[i] : ends[i + 1]] & _mask(order), n[ends[i] : ends[i + 1]]
+
+    for batch, flat, starts in pieces(batches):
+        own = np.array([owners.setdefault(x, len(owners)) for x in owner(batch)], dtype=_U64)
+        text, grams = _text_grams(flat, starts, order)
+        keys, n = np.unique((own[text] << _U64(8 * order)) | grams, return_counts=True)
+        kept.append((keys, n))
+        held += len(keys)
+        if held > _MOST_GRAMS:
+            kept[:] = [merged()]
+            held = len(kept[0][0])
+            if held > _MOST_GRAMS // 2:  # pass them on, to stay within memory
+                yield from each()
+                kept.clear()
+                held = 0
+    if kept:
+        yield from each()
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
     """Counts of all byte n-grams per language: ``lang``, ``gram``, ``n``."""
-    return _added(block_grams(docs.select(F.lit(0).cast("long").alias("block"), "text", "lang"), order))
-
-
-def _added(grams: DataFrame) -> DataFrame:
-    return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
 
-def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
-    """Interpolated modified Kneser-Ney probability ``p`` of every n-gram counted.
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, grams, n in _distinct(batches, order, lambda b: [x or "" for x in b.column("lang").to_pylist()]):
+            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), dtype=np.int8))), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
-    Lower orders use continuation counts: how many different bytes come before.
-    """
-    return _levels(counts, order)[0].select("lang", "gram", "n", "p")
+    return docs.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _levels(counts: DataFrame, order: int) -> tuple[DataFrame, np.ndarray]:
-    """The n-grams with what ``p`` is made of, and the discounts of each order for counts of 0 to 3 and more.
+def model_levels(counts: DataFrame, order: int) -> tuple[list[DataFrame], np.ndarray]:
+    """The model for n-grams of each length from 1 up, and the discounts of each for counts of 0 to 3 and more.
 
-    For each order ``k``: the count ``n{k}`` of the last ``k`` bytes, and of
-    their context the ``total{k}`` of counts and the ``spread{k}`` of discounts.
+    A row is ``lang, gram, n``, and of the bytes before the last one the ``total``
+    of counts and the ``spread`` of discounts.  Shorter n-grams have continuation
+    counts: how many different bytes come before.
     """
     # Written, as each order is read several times.
-    scratch, tables = Scratch(counts.sparkSession, "kneser-ney"), [counts]
-    for k in range(order - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("gram")
-        tables.append(scratch.save(tables[-1].groupBy("lang", shorter).agg(F.count("*").alias("n")), f"order-{k}"))
-    lower, made_of, discounts = None, [], np.zeros((order + 1, 4))
-    for k, table in enumerate(reversed(tables), 1):
-        n1, n2, n3, n4 = (x or 0 for x in table.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first())
+    scratch, tables, discounts = Scratch(counts.sparkSession, "kneser-ney"), [], np.zeros((order + 1, 4))
+    for k in range(order, 0, -1):
+        counts = scratch.save(counts, f"order-{k}")
+        n1, n2, n3, n4 = (x or 0 for x in counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first())
         y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
         d = [max(0.0, min(i, i - (i + 1) * y * b / a)) if a and b else 0.5 * i for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
         discounts[k, 1:] = d
         discount = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-        context = F.shiftright("gram", 8).alias("context")
-        totals = table.groupBy("lang", context).agg(F.sum("n").alias("total"), F.sum(discount).alias("spread"))
-        table = table.withColumn("context", context).join(totals, ["lang", "context"])
-        if lower is None:
-            rest: Column = F.lit(1 / 256)
-        else:
-            table = table.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (k - 1)) - 1)))
-            table = table.join(lower, ["lang", "shorter"])
+        table = counts.withColumn("context", F.shiftright("gram", 8))
+        totals = table.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum(discount).alias("spread"))
+        tables.append(table.join(totals, ["lang", "context"]).select("lang", "gram", "n", "total", "spread"))
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (k - 1)) - 1)).alias("gram")
+        counts = counts.groupBy("lang", shorter).agg(F.count("*").alias("n"))
+    return tables[::-1], discounts
+
+
+def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
+    """Interpolated modified Kneser-Ney probability ``p`` of every n-gram counted."""
+    levels, discounts = model_levels(counts, order)
+    lower = None
+    for k, table in enumerate(levels, 1):
+        discount = F.element_at(F.lit(discounts[k, 1:].tolist()), F.least("n", F.lit(3)).cast("int"))
+        rest: Column = F.lit(1 / 256)
+        if lower is not None:
+            table = table.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * (k - 1)) - 1))).join(lower, ["lang", "shorter"])
             rest = F.col("lower")
-        p = (F.col("n") - discount + F.col("spread") * rest) / F.col("total")
-        table = table.select("lang", "gram", "n", p.alias("p"), *made_of, *[F.col(c).alias(f"{c}{k}") for c in ("n", "total", "spread")])
-        made_of += [f"n{k}", f"total{k}", f"spread{k}"]
-        lower = table.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower"), *made_of)
-    return table, discounts
+        table = table.select("lang", "gram", "n", ((F.col("n") - discount + F.col("spread") * rest) / F.col("total")).alias("p"))
+        lower = table.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower"))
+    return table
+
+
+def own_counts(dealt: DataFrame, levels: list[DataFrame], blocks: int) -> DataFrame:
+    """The model's rows for the n-grams that each ``block`` has, as arrays sorted by ``keys``.
+
+    Columns ``block, lang, keys, n, total, spread``, one row for each block,
+    language and bucket of n-grams.  Both sides are dealt by buckets and the
+    blocks of a bucket by parts, so no task gets all blocks.
+    """
+    order = len(levels)
+    buckets = math.ceil(math.sqrt(blocks)) + 1
+    parts = buckets // 16 + 1
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owner = lambda b: [(block, x or "") for block, x in zip(*(b.column(c).to_pylist() for c in ("block", "lang")), strict=True)]
+        for (block, lang), grams, _ in _distinct(batches, order, owner):
+            keys = np.concatenate([np.unique(grams & _mask(k)) | _U64(k << _ORDER_BITS) for k in range(1, order + 1)])
+            bucket = ((keys >> _U64(8)) % _U64(_PRIME) % _U64(buckets)).astype(np.int64)
+            rows = [(i, keys[bucket == i].view(np.int64)) for i in range(buckets)]
+            i, found = zip(*[r for r in rows if len(r[1])], strict=True)
+            columns = [[block] * len(i), [lang] * len(i), i, [block % parts] * len(i)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(found, pa.list_(pa.int64()))], ["block", "lang", "bucket", "part", "keys"])
+
+    def filled(wanted: pa.Table, model: pa.Table) -> pa.Table:
+        known = model.column("key").to_numpy()
+        by = np.argsort(known)
+        known, values = known[by], [model.column(c).to_numpy()[by] for c in ("n", "total", "spread")]
+        columns = [[], [], []]
+        for keys in wanted.column("keys").chunks:
+            for row in keys:
+                at = np.searchsorted(known, row.values.to_numpy())
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value[at])
+        kinds = (pa.int64(), pa.int64(), pa.float64())
+        return pa.table([wanted.column(c) for c in ("block", "lang", "keys")] + [pa.array(c, pa.list_(t)) for c, t in zip(columns, kinds, strict=True)], ["block", "lang", "keys", "n", "total", "spread"])
+
+    wanted = dealt.mapInArrow(listed, "block long, lang string, bucket long, part long, keys array<long>")
+    rows = reduce(DataFrame.unionAll, [t.withColumn("key", F.col("gram").bitwiseOR(F.lit(k << _ORDER_BITS))) for k, t in enumerate(levels, 1)])
+    bucket = F.shiftright("key", 8) % _PRIME % buckets
+    model = rows.select("lang", bucket.alias("bucket"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "key", "n", "total", "spread")
+    by = ["lang", "bucket", "part"]
+    return wanted.groupBy(*by).cogroup(model.groupBy(*by)).applyInArrow(filled, "block long, lang string, keys array<long>, n array<long>, total array<long>, spread array<double>")
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -151,32 +193,36 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.n
     return np.where(keys[place] == wanted, values[place], 0)
 
 
-def left_out(keys: np.ndarray, times: np.ndarray, row: np.ndarray, made_of: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
+def left_out(keys: np.ndarray, times: np.ndarray, langs: np.ndarray, model: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
     """Probability of each text's n-grams in a model that has not counted this text.
 
     ``keys`` are sorted, with the number of the text above the bytes; ``times``
-    is how often the text has the n-gram and ``row`` its place in ``made_of``,
-    which has count, total and spread for each order from 1 up.  An n-gram that
-    no other text has leaves the continuation counts of the next lower order.
+    is how often the text has the n-gram, and ``langs`` the number of each text's
+    language.  ``model`` has, for each order from 1 up, sorted n-grams with the
+    number of the language above the bytes, and their count, total and spread.
+    An n-gram that no other text has leaves the continuation counts of the next
+    lower order.
     """
-    order = len(made_of)
-    changed, gone, at = keys, times, row
+    order = len(model)
+    changed, gone = keys, times
     parts = []
     for k in range(order, 0, -1):
-        n, total, spread = made_of[k - 1]
-        discount = discounts[k]
+        known, n, total, spread = model[k - 1]
+        bits, discount = _U64(8 * k), discounts[k]
+        at = np.searchsorted(known, (langs[changed >> bits] << bits) | (changed & _mask(k)))
         left = n[at] - gone
         less = discount[np.minimum(n[at], 3)] - discount[np.minimum(left, 3)]
         contexts, first = np.unique(changed >> _U64(8), return_index=True)
         fewer, less = (np.add.reduceat(x, first) if len(first) else x for x in (gone, less))
-        own = ((keys >> _U64(8 * order)) << _U64(8 * k)) | (keys & _mask(k))
-        count = n[row] - (gone if k == order else _looked_up(changed, gone, own))
+        text, grams = keys >> _U64(8 * order), keys & _mask(k)
+        own = (text << bits) | grams
+        row = np.searchsorted(known, (langs[text] << bits) | grams)
+        count = n[row] - _looked_up(changed, gone, own)
         context = own >> _U64(8)
         parts.append((count - discount[np.minimum(count, 3)], total[row] - _looked_up(contexts, fewer, context), spread[row] - _looked_up(contexts, less, context)))
         alone = left == 0
-        changed = ((changed[alone] >> _U64(8 * k)) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
-        changed, first, gone = np.unique(changed, return_index=True, return_counts=True)
-        at = at[alone][first]
+        changed = ((changed[alone] >> bits) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
+        changed, gone = np.unique(changed, return_counts=True)
     p = np.full(len(keys), 1 / 256)
     for count, total, spread in reversed(parts):
         p = np.where(total > 0, (count + np.maximum(spread, 0) * p) / np.maximum(total, 1), p)
@@ -212,24 +258,31 @@ def _repeated_lines(text: bytes) -> int:
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
 
-def measure(docs: DataFrame, carried: list[str], order: int, grams: DataFrame, discounts: np.ndarray) -> DataFrame:
+def _block_model(rows: pa.Table, langs: dict[str, int], order: int) -> list[tuple[np.ndarray, ...]]:
+    """Rows of :func:`own_counts` for one block as sorted arrays for each order."""
+    sizes = rows.column("keys").combine_chunks().value_lengths().to_numpy()
+    lang = np.repeat(np.array([langs[x] for x in rows.column("lang").to_pylist()], dtype=_U64), sizes)
+    keys, *values = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "n", "total", "spread"))
+    keys = keys.view(_U64)
+    out = []
+    for k in range(1, order + 1):
+        at = np.flatnonzero(keys >> _U64(_ORDER_BITS) == k)
+        known, first = np.unique((lang[at] << _U64(8 * k)) | (keys[at] & _mask(k)), return_index=True)
+        out.append((known, *(v[at[first]] for v in values)))
+    return out
+
+
+def measure(docs: DataFrame, carried: list[str], order: int, counts: DataFrame, discounts: np.ndarray) -> DataFrame:
     """The counts of every text and its mean ``surprise``, in bits per byte.
 
-    ``carried`` columns are passed on.  ``grams`` has the model's rows for the
-    n-grams of each ``block``.  A text shorter than an n-gram has a null ``surprise``.
+    ``carried`` columns are passed on.  ``counts`` are the :func:`own_counts` of
+    each ``block``.  A text shorter than an n-gram has a null ``surprise``.
     """
     names = [m.split()[0] for m in _MEASURES.split(", ")]
 
     def measured(texts: pa.Table, model: pa.Table) -> pa.Table:
         langs = {x: i for i, x in enumerate(sorted({x or "" for x in texts.column("lang").to_pylist()}))}
-        known, made_of = np.zeros(0, dtype=_U64), []
-        if model.num_rows:
-            lang = model.column("lang").combine_chunks().dictionary_encode()
-            numbers = np.array([langs[x] for x in lang.dictionary.to_pylist()], dtype=_U64)
-            known = (numbers[lang.indices.to_numpy()] << _U64(8 * order)) | model.column("gram").to_numpy().astype(_U64)
-            by = np.argsort(known)
-            known = known[by]
-            made_of = [tuple(model.column(f"{c}{k}").to_numpy()[by] for c in ("n", "total", "spread")) for k in range(1, order + 1)]
+        known = _block_model(model, langs, order) if model.num_rows else []
         out = []
         for rows, flat, starts in pieces(texts.to_batches()):
             first, end, of_text = words(flat, starts)
@@ -241,29 +294,25 @@ def measure(docs: DataFrame, carried: list[str], order: int, grams: DataFrame, d
             whole = flat.tobytes()
             counted.append(np.array([_repeated_lines(whole[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]))
             counted.append(_repeated_words(tokens, of_text))
-            all_grams = _grams(flat, order)
-            a, b = _inside(starts, order)
-            text = np.repeat(np.arange(rows.num_rows), np.diff(starts))[: len(all_grams)]
-            at = np.arange(len(all_grams)) < b[text]
-            keys, times = np.unique((text[at].astype(_U64) << _U64(8 * order)) | all_grams[at], return_counts=True)
+            text, grams = _text_grams(flat, starts, order)
+            keys, times = np.unique((text.astype(_U64) << _U64(8 * order)) | grams, return_counts=True)
             surprise = np.zeros(rows.num_rows)
             if len(keys):
-                text = (keys >> _U64(8 * order)).astype(np.int64)
                 own = np.array([langs[x or ""] for x in rows.column("lang").to_pylist()], dtype=_U64)
-                row = np.searchsorted(known, (own[text] << _U64(8 * order)) | (keys & _mask(order)))
-                p = left_out(keys, times, row, made_of, discounts)
-                surprise = np.bincount(text, weights=-times * np.log2(np.maximum(p, 1e-12)), minlength=rows.num_rows)
-            mean = surprise / np.maximum(b - a, 1)
+                p = left_out(keys, times, own, known, discounts)
+                surprise = np.bincount((keys >> _U64(8 * order)).astype(np.int64), weights=-times * np.log2(np.maximum(p, 1e-12)), minlength=rows.num_rows)
+            n_grams = np.bincount(text, minlength=rows.num_rows)
+            mean = surprise / np.maximum(n_grams, 1)
             out.append(
                 pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in carried), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=b <= a)],
+                    [*(rows.column(c) for c in carried), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=n_grams == 0)],
                     [*carried, *names],
                 )
             )
         return pa.Table.from_batches(out)
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    return docs.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(measured, f"{schema}, {_MEASURES}")
+    return docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(measured, f"{schema}, {_MEASURES}")
 
 
 def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:
@@ -285,11 +334,10 @@ def _judged(docs: DataFrame, carried: list[str], order: int, spread: float) -> t
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
     # By the row itself, so that a text is in the same block whenever the rows are read.
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64(*carried, "text"), F.lit(blocks)))
-    grams = scratch.save(block_grams(dealt.select("block", "text", "lang").repartition("block"), order), "block-grams")
-    model, discounts = _levels(scratch.save(_added(grams), "grams"), order)
-    own = grams.select("block", "lang", "gram").join(model.drop("n", "p"), ["lang", "gram"])
-    measured = scratch.save(measure(dealt, carried, order, own, discounts), "measured")
+    # Both uses of the dealt texts are in one query, which shuffles them once.
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64(*carried, "text"), F.lit(blocks))).repartition(blocks, "block")
+    levels, discounts = model_levels(count_grams(docs, order), order)
+    measured = scratch.save(measure(dealt, carried, order, own_counts(dealt, levels, blocks), discounts), "measured")
     quartiles = (
         measured.where("n_words >= 10").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"))
         .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 1000).alias("q"), F.percentile_approx("word_chars", 0.5, 1000).alias("_typical"))
