@@ -18,8 +18,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide.llm import spans
 from eventide.llm.anchors import BYTE_TOKENS, Rolling, mix
@@ -30,7 +32,7 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _FOLD = np.where(_WHITE, 32, np.arange(256)).astype(np.uint64)
 _MOST_GRAMS = 2_000_000
-_BLOCK_BYTES = 32_000_000  # of text scored together
+_BLOCK_BYTES = 16_000_000  # of text scored together
 _PRIME = 1_000_003  # spreads neighbouring n-grams over the buckets
 _ORDER_BITS = 56  # where a key has the order of its n-gram
 _U64 = np.uint64
@@ -94,11 +96,15 @@ def _distinct(batches: Iterable[pa.RecordBatch], order: int, owner: Callable[[pa
         yield from each()
 
 
+def _langs(batch: pa.RecordBatch) -> list[str]:
+    return [x or "" for x in batch.column("lang").to_pylist()]
+
+
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
     """Counts of all byte n-grams per language: ``lang``, ``gram``, ``n``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, grams, n in _distinct(batches, order, lambda b: [x or "" for x in b.column("lang").to_pylist()]):
+        for lang, grams, n in _distinct(batches, order, _langs):
             yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), dtype=np.int8))), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     return docs.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -143,86 +149,118 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     return table
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes, a fraction of what it takes as rows in a shuffle."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer()).read_next_batch()
+
+
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in packed ``rows`` of some megabytes, each a numbered ``block`` of its own."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size, number = [], 0, TaskContext.get().partitionId() << 32
+
+        def block() -> pa.RecordBatch:
+            whole = pa.Table.from_batches(kept).combine_chunks().to_batches()[0]
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([_packed(whole)], pa.binary())], ["block", "rows"])
+
+        for batch in batches:
+            for rows, flat, _ in pieces([batch], _BLOCK_BYTES // 8):
+                if kept and size + len(flat) > _BLOCK_BYTES:
+                    yield block()
+                    kept, size, number = [], 0, number + 1
+                kept.append(rows)
+                size += len(flat)
+        if kept:
+            yield block()
+
+    # In a set order, so that a task that is run again makes the same blocks.
+    return docs.sortWithinPartitions(F.xxhash64(*docs.columns)).mapInArrow(deal, "block long, rows binary")
+
+
 def own_counts(dealt: DataFrame, levels: list[DataFrame], blocks: int) -> DataFrame:
-    """The model's rows for the n-grams that each ``block`` has, as arrays sorted by ``keys``.
+    """The model's rows for the n-grams that each of :func:`in_blocks` has: ``block, lang, counts``.
 
-    Columns ``block, lang, keys, n, total, spread``, one row for each block,
-    language and bucket of n-grams.  Both sides are dealt by buckets and the
-    blocks of a bucket by parts, so no task gets all blocks.
+    ``counts`` are packed arrays of ``keys``, ``n``, ``total`` and ``spread``, one
+    for each block, language and bucket of n-grams.  Both sides are dealt by
+    buckets and the blocks of a bucket by parts, so no task gets all blocks.
     """
     order = len(levels)
     buckets = math.ceil(math.sqrt(blocks)) + 1
     parts = buckets // 16 + 1
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owner = lambda b: [(block, x or "") for block, x in zip(*(b.column(c).to_pylist() for c in ("block", "lang")), strict=True)]
-        for (block, lang), grams, _ in _distinct(batches, order, owner):
-            keys = np.concatenate([np.unique(grams & _mask(k)) | _U64(k << _ORDER_BITS) for k in range(1, order + 1)])
-            bucket = ((keys >> _U64(8)) % _U64(_PRIME) % _U64(buckets)).astype(np.int64)
-            rows = [(i, keys[bucket == i].view(np.int64)) for i in range(buckets)]
-            i, found = zip(*[r for r in rows if len(r[1])], strict=True)
-            columns = [[block] * len(i), [lang] * len(i), i, [block % parts] * len(i)]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), pa.array(found, pa.list_(pa.int64()))], ["block", "lang", "bucket", "part", "keys"])
+        for batch in batches:
+            for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
+                for lang, grams, _ in _distinct([_unpacked(rows)], order, _langs):
+                    keys = np.concatenate([np.unique(grams & _mask(k)) | _U64(k << _ORDER_BITS) for k in range(1, order + 1)])
+                    bucket = (keys >> _U64(8)) % _U64(_PRIME) % _U64(buckets)
+                    found = [(i, pa.record_batch([np.diff(keys[bucket == i], prepend=_U64(0))], ["steps"])) for i in range(buckets)]
+                    i, steps = zip(*[(i, _packed(x)) for i, x in found if x.num_rows], strict=True)
+                    columns = [[block] * len(i), [lang] * len(i), i, [block % parts] * len(i), steps]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "lang", "bucket", "part", "keys"])
 
     def filled(wanted: pa.Table, model: pa.Table) -> pa.Table:
         known = model.column("key").to_numpy()
         by = np.argsort(known)
-        known, values = known[by], [model.column(c).to_numpy()[by] for c in ("n", "total", "spread")]
-        columns = [[], [], []]
-        for keys in wanted.column("keys").chunks:
-            for row in keys:
-                at = np.searchsorted(known, row.values.to_numpy())
-                for column, value in zip(columns, values, strict=True):
-                    column.append(value[at])
-        kinds = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table([wanted.column(c) for c in ("block", "lang", "keys")] + [pa.array(c, pa.list_(t)) for c, t in zip(columns, kinds, strict=True)], ["block", "lang", "keys", "n", "total", "spread"])
-
-    wanted = dealt.mapInArrow(listed, "block long, lang string, bucket long, part long, keys array<long>")
+        known, values = known[by], {c: model.column(c).to_numpy()[by] for c in ("n", "total", "spread")}
+        counts = []
+        for packed in wanted.column("keys"):
+            steps = _unpacked(packed).column("steps").to_numpy()
+            at = np.searchsorted(known, np.cumsum(steps).astype(np.int64))
+            counts.append(_packed(pa.record_batch([steps, *(v[at] for v in values.values())], ["steps", *values])))
+        return pa.table([wanted.column("block"), wanted.column("lang"), pa.array(counts, pa.binary())], ["block", "lang", "counts"])
+
+    wanted = dealt.mapInArrow(listed, "block long, lang string, bucket long, part long, keys binary")
     rows = reduce(DataFrame.unionAll, [t.withColumn("key", F.col("gram").bitwiseOR(F.lit(k << _ORDER_BITS))) for k, t in enumerate(levels, 1)])
     bucket = F.shiftright("key", 8) % _PRIME % buckets
     model = rows.select("lang", bucket.alias("bucket"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "key", "n", "total", "spread")
     by = ["lang", "bucket", "part"]
-    return wanted.groupBy(*by).cogroup(model.groupBy(*by)).applyInArrow(filled, "block long, lang string, keys array<long>, n array<long>, total array<long>, spread array<double>")
+    return wanted.groupBy(*by).cogroup(model.groupBy(*by)).applyInArrow(filled, "block long, lang string, counts binary")
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, 0 if it is not among the sorted ``keys``."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=values.dtype)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], 0)
+def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the sorted ``keys``; their number if it is not."""
+    at = np.searchsorted(keys, wanted)
+    at[at < len(keys)] = np.where(keys[at[at < len(keys)]] == wanted[at < len(keys)], at[at < len(keys)], len(keys))
+    return at
 
 
-def left_out(keys: np.ndarray, times: np.ndarray, langs: np.ndarray, model: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
+def left_out(keys: np.ndarray, times: np.ndarray, row: np.ndarray, model: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
     """Probability of each text's n-grams in a model that has not counted this text.
 
     ``keys`` are sorted, with the number of the text above the bytes; ``times``
-    is how often the text has the n-gram, and ``langs`` the number of each text's
-    language.  ``model`` has, for each order from 1 up, sorted n-grams with the
-    number of the language above the bytes, and their count, total and spread.
-    An n-gram that no other text has leaves the continuation counts of the next
-    lower order.
+    is how often the text has the n-gram.  ``model`` has, for each order from 1 up,
+    the count, total and spread of n-grams, and which n-gram of the order below
+    each ends in; ``row`` is the place of each key in the last of them.  An n-gram
+    that no other text has leaves the continuation counts of the next lower order.
     """
     order = len(model)
-    changed, gone = keys, times
+    changed, gone, at = keys, times, row
     parts = []
     for k in range(order, 0, -1):
-        known, n, total, spread = model[k - 1]
-        bits, discount = _U64(8 * k), discounts[k]
-        at = np.searchsorted(known, (langs[changed >> bits] << bits) | (changed & _mask(k)))
+        n, total, spread, shorter = model[k - 1]
+        discount = discounts[k]
         left = n[at] - gone
         less = discount[np.minimum(n[at], 3)] - discount[np.minimum(left, 3)]
-        contexts, first = np.unique(changed >> _U64(8), return_index=True)
-        fewer, less = (np.add.reduceat(x, first) if len(first) else x for x in (gone, less))
-        text, grams = keys >> _U64(8 * order), keys & _mask(k)
-        own = (text << bits) | grams
-        row = np.searchsorted(known, (langs[text] << bits) | grams)
-        count = n[row] - _looked_up(changed, gone, own)
-        context = own >> _U64(8)
-        parts.append((count - discount[np.minimum(count, 3)], total[row] - _looked_up(contexts, fewer, context), spread[row] - _looked_up(contexts, less, context)))
+        context = changed >> _U64(8)
+        first = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+        fewer, less = (np.append(np.add.reduceat(x, first) if len(first) else x, 0) for x in (gone, less))
+        own = ((keys >> _U64(8 * order)) << _U64(8 * k)) | (keys & _mask(k))
+        count = n[row] - np.append(gone, 0)[_place(changed, own)]
+        place = _place(context[first], own >> _U64(8))
+        parts.append((count - discount[np.minimum(count, 3)], total[row] - fewer[place], spread[row] - less[place]))
         alone = left == 0
-        changed = ((changed[alone] >> bits) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
-        changed, gone = np.unique(changed, return_counts=True)
+        changed = ((changed[alone] >> _U64(8 * k)) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
+        changed, first, gone = np.unique(changed, return_index=True, return_counts=True)
+        at, row = shorter[at[alone]][first], shorter[row]
     p = np.full(len(keys), 1 / 256)
     for count, total, spread in reversed(parts):
         p = np.where(total > 0, (count + np.maximum(spread, 0) * p) / np.maximum(total, 1), p)
@@ -258,21 +296,23 @@ def _repeated_lines(text: bytes) -> int:
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
 
-def _block_model(rows: pa.Table, langs: dict[str, int], order: int) -> list[tuple[np.ndarray, ...]]:
-    """Rows of :func:`own_counts` for one block as sorted arrays for each order."""
-    sizes = rows.column("keys").combine_chunks().value_lengths().to_numpy()
-    lang = np.repeat(np.array([langs[x] for x in rows.column("lang").to_pylist()], dtype=_U64), sizes)
-    keys, *values = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("keys", "n", "total", "spread"))
-    keys = keys.view(_U64)
-    out = []
+def _block_model(rows: pa.Table, langs: dict[str, int], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """The longest n-grams of one block, sorted, with the language above the bytes, and the ``model`` for :func:`left_out`."""
+    found = [(langs[lang], _unpacked(x)) for lang, x in zip(rows.column("lang").to_pylist(), rows.column("counts"), strict=True)]
+    lang = np.concatenate([np.full(x.num_rows, i, dtype=_U64) for i, x in found])
+    keys = np.concatenate([np.cumsum(x.column("steps").to_numpy()) for _, x in found])
+    values = [np.concatenate([x.column(c).to_numpy() for _, x in found]) for c in ("n", "total", "spread")]
+    model, below = [], None
     for k in range(1, order + 1):
         at = np.flatnonzero(keys >> _U64(_ORDER_BITS) == k)
         known, first = np.unique((lang[at] << _U64(8 * k)) | (keys[at] & _mask(k)), return_index=True)
-        out.append((known, *(v[at[first]] for v in values)))
-    return out
+        shorter = ((known >> _U64(8 * k)) << _U64(8 * (k - 1))) | (known & _mask(k - 1))
+        model.append((*(v[at[first]] for v in values), np.zeros(len(known), dtype=np.int64) if below is None else np.searchsorted(below, shorter)))
+        below = known
+    return below, model
 
 
-def measure(docs: DataFrame, carried: list[str], order: int, counts: DataFrame, discounts: np.ndarray) -> DataFrame:
+def measure(blocks: DataFrame, carried: StructType, order: int, counts: DataFrame, discounts: np.ndarray) -> DataFrame:
     """The counts of every text and its mean ``surprise``, in bits per byte.
 
     ``carried`` columns are passed on.  ``counts`` are the :func:`own_counts` of
@@ -281,10 +321,11 @@ def measure(docs: DataFrame, carried: list[str], order: int, counts: DataFrame,
     names = [m.split()[0] for m in _MEASURES.split(", ")]
 
     def measured(texts: pa.Table, model: pa.Table) -> pa.Table:
-        langs = {x: i for i, x in enumerate(sorted({x or "" for x in texts.column("lang").to_pylist()}))}
-        known = _block_model(model, langs, order) if model.num_rows else []
+        batches = [_unpacked(x) for x in texts.column("rows")]
+        langs = {x: i for i, x in enumerate(sorted({x for b in batches for x in _langs(b)}))}
+        known, made_of = _block_model(model, langs, order) if model.num_rows else (np.zeros(0, dtype=_U64), [])
         out = []
-        for rows, flat, starts in pieces(texts.to_batches()):
+        for rows, flat, starts in pieces(batches):
             first, end, of_text = words(flat, starts)
             tokens = Rolling(BYTE_TOKENS[flat]).spans(first, end)
             counted = [np.diff(of_text)]
@@ -298,56 +339,65 @@ def measure(docs: DataFrame, carried: list[str], order: int, counts: DataFrame,
             keys, times = np.unique((text.astype(_U64) << _U64(8 * order)) | grams, return_counts=True)
             surprise = np.zeros(rows.num_rows)
             if len(keys):
-                own = np.array([langs[x or ""] for x in rows.column("lang").to_pylist()], dtype=_U64)
-                p = left_out(keys, times, own, known, discounts)
+                own = np.array([langs[x] for x in _langs(rows)], dtype=_U64)
+                bits = _U64(8 * order)
+                p = left_out(keys, times, np.searchsorted(known, (own[keys >> bits] << bits) | (keys & _mask(order))), made_of, discounts)
                 surprise = np.bincount((keys >> _U64(8 * order)).astype(np.int64), weights=-times * np.log2(np.maximum(p, 1e-12)), minlength=rows.num_rows)
             n_grams = np.bincount(text, minlength=rows.num_rows)
             mean = surprise / np.maximum(n_grams, 1)
             out.append(
                 pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in carried), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=n_grams == 0)],
-                    [*carried, *names],
+                    [*(rows.column(c) for c in carried.names), *(pa.array(c.astype(np.int64)) for c in counted), pa.array(mean, mask=n_grams == 0)],
+                    [*carried.names, *names],
                 )
             )
         return pa.Table.from_batches(out)
 
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carried)
-    return docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(measured, f"{schema}, {_MEASURES}")
+    schema = StructType([*carried, *StructType.fromDDL(_MEASURES)])
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(measured, schema)
 
 
 def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    # The mean over a short text varies more, by the root of its length.
-    wide = F.col("_wide") * F.greatest(F.lit(1.0), F.sqrt(F.col("_typical") / F.greatest(F.col("word_chars"), F.lit(1))))
-    usual = F.coalesce(F.col("surprise").between(F.col("_low") - wide, F.col("_high") + wide), F.lit(True))
+    usual = F.coalesce(_unusual().between(F.col("_low"), F.col("_high")), F.lit(True))
     return (
         measured.join(F.broadcast(bands), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & usual)
-        .drop("_lang", "_low", "_high", "_wide", "_typical")
+        .drop("_lang", "_low", "_high", "_middle", "_typical")
     )
 
 
+def _unusual() -> Column:
+    """How far a text's surprise is from the middle of its language.
+
+    The mean over a text that is shorter than usual varies more, by the root of its
+    length, and counts for less.
+    """
+    return (F.col("surprise") - F.col("_middle")) / F.greatest(F.lit(1.0), F.sqrt(F.col("_typical") / F.greatest(F.col("word_chars"), F.lit(1))))
+
+
 def _judged(docs: DataFrame, carried: list[str], order: int, spread: float) -> tuple[DataFrame, DataFrame]:
     scratch = Scratch(docs.sparkSession, "quality")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _BLOCK_BYTES))
-    # By the row itself, so that a text is in the same block whenever the rows are read.
     # Both uses of the dealt texts are in one query, which shuffles them once.
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64(*carried, "text"), F.lit(blocks))).repartition(blocks, "block")
+    dealt = in_blocks(docs).repartition(blocks, "block")
     levels, discounts = model_levels(count_grams(docs, order), order)
-    measured = scratch.save(measure(dealt, carried, order, own_counts(dealt, levels, blocks), discounts), "measured")
-    quartiles = (
-        measured.where("n_words >= 10").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"))
-        .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 1000).alias("q"), F.percentile_approx("word_chars", 0.5, 1000).alias("_typical"))
-        .where("q is not null")
-    )
-    wide = F.lit(spread) * F.greatest(F.col("q")[2] - F.col("q")[0], 0.02 * F.col("q")[1])
-    bands = quartiles.select("_lang", F.col("q")[0].alias("_low"), F.col("q")[2].alias("_high"), wide.alias("_wide"), "_typical")
+    measures = measure(dealt, StructType([docs.schema[c] for c in carried]), order, own_counts(dealt, levels, blocks), discounts)
+    measured = scratch.save(measures, "measured")
+    lang, spark = F.coalesce("lang", F.lit("")).alias("_lang"), docs.sparkSession
+    middle = lambda c: F.percentile_approx(c, 0.5, 1000)
+    judged = measured.where("n_words >= 10 and surprise is not null")
     # One row for each language: collected, so that its size is known before it is broadcast.
-    rows = bands.collect()
-    return measured, docs.sparkSession.createDataFrame(rows, "_lang string, _low double, _high double, _wide double, _typical long")
+    middles = judged.groupBy(lang).agg(middle("surprise"), middle("word_chars")).collect()
+    middles = spark.createDataFrame(middles, "_lang string, _middle double, _typical long")
+    unusual = judged.join(F.broadcast(middles), lang == F.col("_lang")).withColumn("unusual", _unusual())
+    quartiles = unusual.groupBy("_lang", "_middle", "_typical").agg(F.percentile_approx("unusual", [0.25, 0.75], 1000).alias("q"))
+    wide = F.lit(spread) * F.greatest(F.col("q")[1] - F.col("q")[0], 0.01 * F.col("_middle"))
+    bands = quartiles.select("_lang", "_middle", "_typical", (F.col("q")[0] - wide).alias("_low"), (F.col("q")[1] + wide).alias("_high")).collect()
+    return measured, spark.createDataFrame(bands, "_lang string, _middle double, _typical long, _low double, _high double")
 
 
 def judge_quality(docs: DataFrame, order: int = 5, spread: float = 2.0) -> DataFrame:
@@ -356,7 +406,8 @@ def judge_quality(docs: DataFrame, order: int = 5, spread: float = 2.0) -> DataF
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
     5-word windows that the text repeats.  ``kept``: not so, and the perplexity
     per byte lies within ``spread`` interquartile ranges of the quartiles of its
-    language, in bits; the bands are wider for texts shorter than usual.  Texts with a null ``lang`` form a language of their own.
+    language, in bits; the bands are wider for texts shorter than usual.  Texts
+    with a null ``lang`` form a language of their own.
     A null text has no word and fails.  ``order`` (up to 5) is the length of
     the n-grams.
     """

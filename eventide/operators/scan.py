@@ -4,7 +4,7 @@ A running count per word, a running maximum over all rows (a watermark) or the
 latest value per key are prefix scans.  Written as one analytic window
 ``partitionBy(key).orderBy(seq)`` they put a whole key, or the whole table when
 there is no key, into a single task.  Here the order column is cut into
-contiguous *blocks*:
+contiguous *blocks* of about equally many rows:
 
 1. inside each ``(key, block)`` a window computes the running value;
 2. a grouped aggregate, partial on the map side, summarises each
@@ -25,6 +25,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +34,23 @@ DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Equal-width ranges of a numeric order column."""
+    """Contiguous ranges of a numeric order column, each from one of ``borders`` to the next."""
 
-    low: int
-    width: int
-    count: int
+    borders: tuple[float, ...] = ()
 
-    def column(self, order: Column) -> Column:
-        b = F.floor((order - F.lit(self.low)) / F.lit(self.width))
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.count - 1)).cast("int")
+    @property
+    def count(self) -> int:
+        return len(self.borders) + 1
+
+    def number(self, df: DataFrame, order: Column, name: str) -> DataFrame:
+        """Add ``name``, the number of the block that ``order`` falls in (a null: the first)."""
+        if not self.borders:
+            return df.withColumn(name, F.lit(0))
+        lowest = float("-inf")
+        splits = [lowest, *self.borders, float("inf")]
+        df = df.withColumn(f"{name}_order", F.coalesce(order.cast("double"), F.lit(lowest)))
+        numbered = Bucketizer(splits=splits, inputCol=f"{name}_order", outputCol=name).transform(df)
+        return numbered.withColumn(name, F.col(name).cast("int")).drop(f"{name}_order")
 
 
 def plan_blocks(
@@ -49,18 +58,20 @@ def plan_blocks(
     order: Column,
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> Blocks:
-    """Choose block ranges from one aggregate (min, max, count) of ``order``.
+    """Choose blocks of about ``rows_per_block`` rows from a quantile sketch of ``order``.
 
-    Only three numbers reach the driver.  ``source`` should be the cheapest
+    Borders follow the rows, so a burst is cut into many blocks and a stray value
+    far away changes nothing; only rows with the very same value stay together.
+    One number per block reaches the driver.  ``source`` should be the cheapest
     frame that carries the order column, usually the input table itself.
     """
-    row = source.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    if row is None or row["lo"] is None:
-        return Blocks(0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    count = max(1, math.ceil(n / max(1, rows_per_block)))
-    width = max(1, (hi - lo) // count + 1)
-    return Blocks(lo, width, count)
+    n = source.agg(F.count(order)).first()[0]
+    count = math.ceil(n / max(1, rows_per_block))
+    if count < 2:
+        return Blocks()
+    shares = [i / count for i in range(1, count)]
+    found = source.agg(F.percentile_approx(order.cast("double"), shares, max(10_000, 10 * count))).first()[0]
+    return Blocks(tuple(sorted(set(found))))
 
 
 @dataclass(frozen=True)
@@ -95,7 +106,7 @@ def prefix_scan(
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    df = df.withColumn(_BLK, blocks.column(block_order))
+    df = blocks.number(df, block_order, _BLK)
     part = keys + [_BLK]
     w_inc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_exc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
@@ -105,3 +105,48 @@ def tag_history(events: DataFrame, blocks: Blocks) -> DataFrame:
         )
         .drop("n")
     )
+
+
+def tag_backlog(history: DataFrame) -> DataFrame:
+    """``tag_id, hour_ms, vehicles``: vehicles that carry a tag at a full hour, where their number changes.
+
+    ``history`` are the rows of :func:`tag_history`.  Each is a step up at its
+    first full hour and a step down at the first one after its end, so no row is
+    made for the hours between.
+    """
+    hour_from = lambda ms: ms + F.pmod(-ms, F.lit(3_600_000))
+    up, down = hour_from(F.col("from_ms")), hour_from(F.col("to_ms"))
+    step = lambda at, by: F.struct(at.alias("hour_ms"), F.lit(by).alias("by"))
+    steps = history.select("tag_id", F.inline(F.array(step(up, 1), step(down, -1)))).where("hour_ms is not null")
+    changes = steps.groupBy("tag_id", "hour_ms").agg(F.sum("by").alias("by")).where("by <> 0")
+    so_far = Window.partitionBy("tag_id").orderBy("hour_ms")  # a tag has at most one row per hour here
+    return changes.select("tag_id", "hour_ms", F.sum("by").over(so_far).alias("vehicles"))
+
+
+def city_flows(events: DataFrame, blocks: Blocks) -> DataFrame:
+    """``day_start_ms, from_city_id, to_city_id, moves, vehicles`` per UTC day of event time.
+
+    A move is a record in another city than the vehicle's record before it.  The
+    city before comes from a scan over ``blocks`` of event time, which split a
+    busy vehicle.
+    """
+    records = events.where("vehicle_id is not null and city_id is not null").select("vehicle_id", "city_id", *EVENT_ORDER)
+    before = Scan("from_city_id", "last", F.col("city_id"), inclusive=False)
+    seen = prefix_scan(records, [before], EVENT_ORDER, blocks, F.col("event_time_ms"), keys=["vehicle_id"])
+    day = window_start(F.col("event_time_ms"), 86_400_000).alias("day_start_ms")
+    flow = ["day_start_ms", "from_city_id", "to_city_id"]
+    moves = seen.where("from_city_id <> city_id").select(day, "from_city_id", F.col("city_id").alias("to_city_id"), "vehicle_id")
+    of_vehicle = moves.groupBy(*flow, "vehicle_id").agg(F.count(F.lit(1)).alias("n"))
+    return of_vehicle.groupBy(*flow).agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("vehicles"))
+
+
+def newest_records(events: DataFrame) -> DataFrame:
+    """The whole record with the largest ``event_time_ms`` of each vehicle.
+
+    Ties go to the larger broker time, partition and offset, then to the smaller
+    ``seq``, so the order in which records are compared does not matter.
+    """
+    newest = F.struct("event_time_ms", "kafka_ts", "kafka_partition", "kafka_offset", -F.col("seq"))
+    others = [c for c in events.columns if c != "vehicle_id"]
+    best = events.where("vehicle_id is not null").groupBy("vehicle_id").agg(F.max_by(F.struct(*others), newest).alias("r"))
+    return best.select("vehicle_id", *[F.col(f"r.{c}").alias(c) for c in others])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.text import split_keep_leading
+from eventide.functions.time import utc_hour_start
 from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK, Blocks, Scan, plan_blocks, prefix_scan
 
 
@@ -142,3 +143,31 @@ def heavy_hitters(tokens: DataFrame, support: float = 0.001, error: float = 0.00
     n_total = est.where(F.col("word").isNull()).first()
     threshold = (support - error) * (n_total["n_est"] if n_total else 0)
     return est.where(F.col("word").isNotNull() & (F.col("n_est") >= F.lit(threshold)))
+
+
+def word_summaries(lines: DataFrame, tokens: DataFrame, tracked: int = 16_384) -> DataFrame:
+    """One small summary per UTC hour of arrival: ``hour_start, tokens, summary``.
+
+    The summary is a sketch of the hour's most frequent words that follows
+    ``tracked`` of them at a time.  Summaries can be merged.
+    """
+    hours = lines.select("seq", utc_hour_start(F.col("received_at")).alias("hour_start")).distinct()
+    return tokens.join(hours, "seq").groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("tokens"), F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("summary")
+    )
+
+
+def top_words(summaries: DataFrame, k: int = 10, tracked: int = 16_384) -> DataFrame:
+    """``period, period_start, word, n_est, tokens`` for every hour and UTC day of :func:`word_summaries`.
+
+    A day's words come from the merged summaries of its hours.  Estimates are off
+    by at most 3.5 / ``tracked`` of the period's tokens.
+    """
+    us = F.unix_micros("hour_start")
+    day = F.timestamp_micros(us - F.pmod(us, F.lit(86_400_000_000))).alias("period_start")
+    days = summaries.groupBy(day).agg(F.sum("tokens").alias("tokens"), F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+    hours = summaries.select(F.lit("hour").alias("period"), F.col("hour_start").alias("period_start"), "tokens", "summary")
+    periods = hours.unionByName(days.withColumn("period", F.lit("day")))
+    return periods.select("period", "period_start", "tokens", F.expr(f"inline(approx_top_k_estimate(summary, {k}))").alias("word", "n_est")).select(
+        "period", "period_start", "word", "n_est", "tokens"
+    )

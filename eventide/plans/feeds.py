@@ -10,7 +10,7 @@ from eventide.operators import alerts as A
 from eventide.operators import feeds as FD
 from eventide.operators import ingest as I
 from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK, plan_blocks
-from eventide.operators.vehicles import hourly_rollup, tag_history, window_argmax
+from eventide.operators.vehicles import city_flows, hourly_rollup, tag_backlog, tag_history, window_argmax
 from eventide.plans import write_table
 from eventide.sources.tables import read_table
 
@@ -177,3 +177,54 @@ def sensor_alert_rate(
     raw = read_table(spark, source_dir, "readings")
     blocks = plan_blocks(raw.select("seq"), F.col("seq"), rows_per_block)
     return A.alert_rate(raw, blocks, threshold, count)
+
+
+# ---------------------------------------------------------------------------
+# Vehicles over time, rooms over time, and the shape of the messages
+
+
+def vehicle_current_state(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the table of each vehicle's newest record and read the table back."""
+    from eventide.session import scratch_dir
+    from eventide.sources.current import merge_current, read_current
+
+    table = table_dir or scratch_dir(spark, "vehicle_current_state")
+    merge_current(spark, I.accepted_tag_events(read_table(spark, source_dir, "tag_feed")), table)
+    return read_current(spark, table).select(
+        "vehicle_id", "seq", "event_time_ms", "city_id", "biz_type", "op_status", "all_tag_ids", "tag_id", "tag_name", "tag_type", "event_type", "content"
+    )
+
+
+def run_vehicle_current_state(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Merge the feed in ``source_dir`` into the table at ``output_dir``."""
+    return vehicle_current_state(spark, source_dir, table_dir=output_dir)
+
+
+def vehicle_city_flows(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """How many moves there were from one city to another per day, and by how many vehicles."""
+    events = I.accepted_tag_events(read_table(spark, source_dir, "tag_feed")).drop("content").checkpoint()
+    return city_flows(events, plan_blocks(events, F.col("event_time_ms"), rows_per_block))
+
+
+def vehicle_tag_backlog(spark: SparkSession, source_dir: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """How many vehicles carried each tag at every full hour at which this number changed."""
+    return tag_backlog(vehicle_tag_history(spark, source_dir, rows_per_block))
+
+
+def chat_room_sessions(
+    spark: SparkSession, source_dir: str, gap_ms: int = 1_800_000, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+) -> DataFrame:
+    """Conversations of each chat room, separated by more than ``gap_ms`` of silence."""
+    messages = I.decode_chat_messages(read_table(spark, source_dir, "chat_feed")).checkpoint()
+    return FD.room_sessions(messages, plan_blocks(messages, F.col("create_time"), rows_per_block), gap_ms)
+
+
+def feed_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which fields the JSON messages of each topic carried on each day, and with which types."""
+    feeds = [
+        read_table(spark, source_dir, table).select(*FD.KAFKA_IDENTITY, "seq", F.col(time).alias("ts"), F.col("value").cast("binary").alias("value"))
+        for table, time in (("tag_feed", "kafka_ts"), ("chat_feed", "kafka_ts"), ("code_feed", "arrival_ts"))
+    ]
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    each = [FD.first_delivery(feed).select("topic", day.alias("day"), "value") for feed in (*feeds[:2], feeds[2].where("topic = 'code-keys'"))]
+    return FD.field_drift(I.union_all(each))

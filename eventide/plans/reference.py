@@ -21,6 +21,7 @@ SAME_RESULT_AS = {
     "windowed_word_count_stream": "windowed_word_count",
     "dictionary_change_stream": "dictionary_change_feed",
     "code_lookup_stream": "code_lookup_keyed",
+    "code_lookup_mixed_feed_stream": "code_lookup_mixed_feed",
     "tick_late_data_stream": "tick_late_data_windows",
     "hourly_line_archive_stream": "hourly_line_archive",
     "word_count_fanout_stream": "word_count_fanout",

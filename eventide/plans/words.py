@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import words as W
 from eventide.operators.scan import DEFAULT_ROWS_PER_BLOCK
 from eventide.plans import write_table
-from eventide.session import checkpoint_root
+from eventide.session import checkpoint_root, scratch_dir
 from eventide.sources.tables import read_table
 
 
@@ -97,3 +97,15 @@ def run_word_count_fanout(
     for name, df in _fanout_branches(tokens, blocks, prefix).items():
         written[name] = write_table(df, f"{output_dir}/{name}")
     return written
+
+
+def top_words_by_period(spark: SparkSession, source_dir: str, k: int = 10, summary_dir: str | None = None) -> DataFrame:
+    """The ``k`` most frequent words of every hour and day, from stored hourly summaries.
+
+    The summaries are written to ``summary_dir``; later hours can be added there,
+    and no line is read again for a day.
+    """
+    path = summary_dir or scratch_dir(spark, "word-summaries")
+    lines = read_table(spark, source_dir, "word_lines")
+    W.word_summaries(lines, W.tokenize(lines)).write.mode("append").parquet(path)
+    return W.top_words(spark.read.parquet(path), k)

@@ -52,7 +52,7 @@ def test_tokenize_keeps_leading_and_inner_empty_tokens(spark):
 def test_running_prefixed_and_bucket_counts(spark):
     df = lines_df(spark, ["a b a"])
     tokens = W.tokenize(df)
-    b = Blocks(0, 1, 1)
+    b = Blocks()
     run = [(r.word, r.n) for r in W.running_word_count(tokens, b).orderBy("seq", "pos").collect()]
     pre = [(r.word, r.n) for r in W.prefixed_word_count(tokens, b).orderBy("seq", "pos").collect()]
     tot = [(r.word, r.total) for r in W.bucket_running_total(tokens, b).orderBy("seq", "pos").collect()]
@@ -291,7 +291,7 @@ def test_asof_lookup_sees_only_earlier_lines(spark):
 def test_mixed_feed_lookup(spark):
     snaps = spark.createDataFrame([], DICT_SNAPSHOTS)
     feed = probes_df(spark, "code-mixed", ["AR", "AR 阿根廷 Argentina", "AR", "AR Argentine", "AR", "AR ", "ar"])
-    got = [(r.kind, r.result) for r in L.mixed_feed_lookup(snaps, feed, Blocks(0, 1, 1)).orderBy("seq").collect()]
+    got = [(r.kind, r.result) for r in L.mixed_feed_lookup(snaps, feed, Blocks()).orderBy("seq").collect()]
     assert got == [
         ("probe", "no match"),
         ("upsert", "AR 阿根廷 Argentina"),
