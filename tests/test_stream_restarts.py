@@ -114,8 +114,8 @@ def test_archive_stream_restart(spark, scratch):
 
     expected = spark_rows(AR.archive_rows(read_table(spark, source, "word_lines")).select("hour", "line"))
     assert got == expected
-    hours = [d for d in os.listdir(out) if d.startswith("hour=")]
-    assert hours and all(len(d) == len("hour=yyyyMMddHH") for d in hours)
+    hours = [d for d in os.listdir(out) if not d.startswith("_")]
+    assert hours and all(d.isdigit() and len(d) == len("yyyyMMddHH") for d in hours)
 
 
 def test_late_file_loses_no_archive_line(spark, scratch):
