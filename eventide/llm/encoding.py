@@ -55,7 +55,10 @@ class WordEncoder:
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._tokenizer.encode_special_tokens = True
+        # Texts that name a special token are encoded one by one, with the token's own id in its place.
+        self._whole = Tokenizer.from_str(content)
+        self._special = [t.content.encode() for t in self._whole.get_added_tokens_decoder().values()]
         # Without white space in its output, words split at ASCII white space encode independently.
         self._drops_spaces = self._tokenizer.encode("a \n b", add_special_tokens=False).ids == self._tokenizer.encode("a b", add_special_tokens=False).ids
         self._lowers = self._tokenizer.encode("A", add_special_tokens=False).ids == self._tokenizer.encode("a", add_special_tokens=False).ids
@@ -137,7 +140,17 @@ class WordEncoder:
         begin, lengths = starts[at], starts[at + 1] - starts[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = np.frombuffer(self._ids, dtype=np.uint32)[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], lengths)] if len(self._ids) else np.zeros(0, np.uint32)
-        return ids, ends[of_text]
+        return self._with_special(flat.tobytes(), text_starts, ids, ends[of_text])
+
+    def _with_special(self, whole: bytes, text_starts: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not any(s in whole for s in self._special):
+            return ids, starts
+        texts = [whole[a:b] for a, b in zip(text_starts[:-1].tolist(), text_starts[1:].tolist(), strict=True)]
+        own = np.split(ids, starts[1:-1])
+        for i, text in enumerate(texts):
+            if any(s in text for s in self._special):
+                own[i] = np.array(self._whole.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
+        return np.concatenate(own), np.cumsum([0, *map(len, own)])
 
 
 def encoder(content: str) -> WordEncoder:

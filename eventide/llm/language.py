@@ -16,21 +16,21 @@ from pyspark.sql import functions as F
 
 from eventide.llm.scratch import Scratch
 from eventide.llm.texts import pieces
-from eventide.llm.trie import Vocabulary, parts
+from eventide.llm.trie import MOST_CHARS, Vocabulary
 
 _MOST_WORDS = 250_000
 _WORD = r"[\p{L}\p{M}]+"
 
 
 def piece_probabilities(
-    labelled: DataFrame, vocabulary: list[str], sample_rows: int = 20_000, sample_words: int = 20_000, rounds: int = 4
+    labelled: DataFrame, vocabulary: list[str], sample_rows: int = 5_000, rounds: int = 4
 ) -> tuple[list[str], np.ndarray]:
     """Learn piece probabilities from rows with ``text`` and ``lang``.
 
     Returns the languages and an array with a column for each.  About
-    ``sample_rows`` rows are used, and the ``sample_words`` most frequent words
-    of each language; expectation maximisation over all segmentations then
-    takes ``rounds`` rounds.
+    ``sample_rows`` rows are used, and of these all words of up to
+    ``trie.MOST_CHARS`` characters; expectation maximisation over all
+    segmentations then takes ``rounds`` rounds.
     """
     labelled = labelled.where("lang is not null and text is not null")
     share = min(1.0, sample_rows / max(1, labelled.count()))
@@ -44,8 +44,9 @@ def piece_probabilities(
     known = Vocabulary(vocabulary)
     columns = []
     for lang in langs:
-        top = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(sample_words).collect()
-        words = [(part, r.n) for r in top for part in parts("▁" + r.word)]
+        # Bounded by the sample of rows.
+        own = counts.where((F.col("lang") == lang) & (F.char_length("word") < MOST_CHARS)).orderBy("word").collect()
+        words = [("▁" + r.word, r.n) for r in own]
         trie, n = known.trie([w for w, _ in words]), np.array([n for _, n in words], dtype=float)[:, None]
         p = np.full((len(vocabulary) + 1, 1), 1 / (len(vocabulary) + 1))
         for _ in range(rounds):
@@ -66,7 +67,18 @@ def identify_language(docs: DataFrame, vocabulary: list[str], langs: list[str],
     import regex
 
     known = Vocabulary(vocabulary)
-    find = regex.compile(_WORD).findall
+    runs, letter = regex.compile(_WORD).findall, regex.compile(r"\p{L}").search
+
+    def logs_of(words: list[str]) -> np.ndarray:
+        out = np.zeros((len(words), len(langs)))
+        short = [i for i, w in enumerate(words) if len(w) <= MOST_CHARS]
+        if short:
+            out[short] = known.trie([words[i] for i in short]).probabilities(p)
+        vanished = np.flatnonzero((out < 1e-250).any(axis=1))
+        out = np.log(np.maximum(out, 1e-300))
+        for i in vanished if len(langs) else ():  # long words, and those too unlikely for a plain product
+            out[i] = known.log_probability(words[i], p)
+        return out
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at: dict[str, int] = {}
@@ -77,8 +89,8 @@ def identify_language(docs: DataFrame, vocabulary: list[str], langs: list[str],
             if len(at) > _MOST_WORDS:
                 at, logs = {}, logs[:0]
             new = list({w for own in split for w in own if w not in at})
-            cut = [[part for w in find(word) for part in parts("▁" + w)] for word in new]
-            each = np.log(np.maximum(known.trie([x for own in cut for x in own]).probabilities(p), 1e-300)) if any(cut) else np.zeros((0, len(langs)))
+            cut = [["▁" + w for w in runs(word) if letter(w)] for word in new]
+            each = logs_of([x for own in cut for x in own])
             total = np.vstack([np.zeros((1, len(langs))), np.cumsum(each, axis=0)])
             ends = np.cumsum([0, *map(len, cut)])
             at.update(zip(new, range(len(at), len(at) + len(new)), strict=True))

@@ -17,7 +17,6 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +39,17 @@ _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 
 
-@cache
+_KEPT: dict[str, np.ndarray] = {}  # travels with the functions that use it
+
+
 def _word_characters() -> np.ndarray:
     """For every code point, whether ``_WORD`` matches it."""
-    found = np.zeros(sys.maxunicode + 1, dtype=bool)
-    for run in _WORD.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
-        found[run.start() : run.end()] = True
-    return found
+    if not _KEPT:
+        found = np.zeros(sys.maxunicode + 1, dtype=bool)
+        for run in _WORD.finditer("".join(map(chr, range(sys.maxunicode + 1)))):
+            found[run.start() : run.end()] = True
+        _KEPT["letters"] = found
+    return _KEPT["letters"]
 
 
 def _letters(flat: np.ndarray) -> np.ndarray:

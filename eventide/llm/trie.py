@@ -7,6 +7,7 @@ words that begin with it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,6 @@ MOST_CHARS = 48
 _AT_ONCE = 1 << 16  # characters of a longer word whose pieces are looked up together
 
 
-def parts(word: str) -> list[str]:
-    """``word`` in parts no longer than :data:`MOST_CHARS`."""
-    return [word[i : i + MOST_CHARS] for i in range(0, len(word), MOST_CHARS)] or [""]
-
-
 def _hash(chars: np.ndarray) -> np.ndarray:
     return mix(chars.astype(np.uint64) + np.uint64(1))
 
@@ -52,14 +48,50 @@ class Vocabulary:
         The best scores of the last positions are carried along, as many as
         the longest piece has characters.
         """
-        chars = _hash(np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32))
         longest = max(self._by_length, default=1)
         best, used = [0.0], [0]  # at the positions from ``base`` on
         base = 0
+        for ends, lengths, pieces in self._pieces_in(word):
+            for end, length, own in zip(ends.tolist(), lengths.tolist(), score[pieces].tolist(), strict=True):
+                total = best[end - length - base] + own
+                if length == 1:
+                    best.append(total)
+                    used.append(used[-1] + 1)
+                elif total > best[-1]:
+                    best[-1] = total
+                    used[-1] = used[end - length - base] + 1
+            base += max(0, len(best) - longest)
+            best, used = best[-longest:], used[-longest:]
+        return used[-1]
+
+    def log_probability(self, word: str, p: np.ndarray) -> np.ndarray:
+        """Logarithm of a word's probability, summed over all segmentations, in each column of ``p``.
+
+        For words of any length: the sums at the last positions are carried along
+        and scaled, so that they do not vanish.
+        """
+        longest = max(self._by_length, default=1)
+        sums, scale, base = [np.ones(p.shape[1])], np.zeros(p.shape[1]), 0
+        for ends, lengths, pieces in self._pieces_in(word):
+            for end, length, own in zip(ends.tolist(), lengths.tolist(), p[pieces], strict=True):
+                if length == 1:
+                    if len(sums) > 2 * longest:
+                        most = np.max(sums[-longest:], axis=0)
+                        base += len(sums) - longest
+                        sums, scale = [s / most for s in sums[-longest:]], scale + np.log(most)
+                    sums.append(sums[-1] * own)
+                else:
+                    sums[-1] = sums[-1] + sums[end - length - base] * own
+        return np.log(sums[-1]) + scale
+
+    def _pieces_in(self, word: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All pieces found in ``word``: where each ends, its length and number, in order of ends and lengths."""
+        chars = _hash(np.frombuffer(word.encode("utf-32-le"), dtype=np.uint32))
+        longest = max(self._by_length, default=1)
         for start in range(0, len(chars), _AT_ONCE):
             stop = min(start + _AT_ONCE, len(chars))
             first = max(0, start - longest + 1)
-            ends, lengths, scores = [], [], []
+            ends, lengths, pieces = [], [], []
             value = np.zeros(stop - first, dtype=np.uint64)
             for length in range(1, min(longest, stop - first) + 1):
                 value = value[: stop - first - length + 1] * _BASE + chars[first + length - 1 : stop]
@@ -72,20 +104,9 @@ class Vocabulary:
                 at = np.arange(len(known)) if length == 1 else np.flatnonzero(known)
                 ends.append(first + new + at + length)
                 lengths.append(np.full(len(at), length))
-                scores.append(score[np.where(known, ids[place], self.size)[at]])
+                pieces.append(np.where(known, ids[place], self.size)[at])
             order = np.argsort(np.concatenate(ends), kind="stable")
-            columns = (np.concatenate(x)[order].tolist() for x in (ends, lengths, scores))
-            for end, length, own in zip(*columns, strict=True):
-                total = best[end - length - base] + own
-                if length == 1:
-                    best.append(total)
-                    used.append(used[-1] + 1)
-                elif total > best[-1]:
-                    best[-1] = total
-                    used[-1] = used[end - length - base] + 1
-            base += max(0, len(best) - longest)
-            best, used = best[-longest:], used[-longest:]
-        return used[-1]
+            yield tuple(np.concatenate(x)[order] for x in (ends, lengths, pieces))
 
     def trie(self, words: list[str]) -> Trie:
         """Insert ``words``, each of at most :data:`MOST_CHARS` characters."""

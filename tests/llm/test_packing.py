@@ -14,7 +14,7 @@ from eventide.llm.encoding import WordEncoder, tokenizer_file
 from eventide.llm.packing import pack_documents, plan
 from eventide.llm.texts import pieces
 
-ODD = ["", " ", "a  b", "a \n b", "\n\n x", "Ünïcode\u00a0space", "tab\tend \u3000 ", "it's  we'll\r\n", "\x1c\x1d x", "e\u0301 \u0301a", "x" * 5000, "12 345,67 <|endoftext|>", "ΣΑΣ Σ"]
+ODD = ["", " ", "a  b", "a \n b", "\n\n x", "Ünïcode\u00a0space", "tab\tend \u3000 ", "it's  we'll\r\n", "\x1c\x1d x", "e\u0301 \u0301a", "x" * 5000, "12 345,67 <|endoftext|>", "<|endoftext|><|endoftext|> a<|startoftext|>B", "<|endoftext", "ΣΑΣ Σ"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -22,7 +22,6 @@ def test_encoder_equals_the_tokenizer(name):
     rng = random.Random(4)
     texts = ODD + ["".join(rng.choice(["a", "B", " ", "  ", "\n", "é", "'s", ".", "\u00a0", "\u2003", "7", "\x1f", "漢", "\t", "?!", "»", "\u0301", "don't"]) for _ in range(60)) for _ in range(2000)]
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
     encode = WordEncoder(tokenizer_file(name)).encode
     ((_, flat, text_starts),) = pieces([pa.RecordBatch.from_pydict({"text": texts})])
     for _ in range(2):  # the second time from kept words

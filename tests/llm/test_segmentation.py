@@ -47,6 +47,24 @@ def test_long_words_are_segmented_whole(monkeypatch):
         assert [vocabulary.best_count("abcde" * n + "x", score) for n in (0, 1, 40)] == [1, 2, 41]
 
 
+def test_long_words_are_summed_whole(monkeypatch):
+    rng = np.random.default_rng(7)
+    p = rng.random((len(PIECES) + 1, 3)) * [1, 0.1, 1e-3]
+    words = ["".join(rng.choice(list("abéc"), n)) for n in (1, 5, 30, 48)]
+    vocabulary = Vocabulary(PIECES)
+    for at_once in (1, 7, 1 << 16):
+        monkeypatch.setattr("eventide.llm.trie._AT_ONCE", at_once)
+        assert np.allclose([vocabulary.log_probability(w, p) for w in words], np.log(vocabulary.trie(words).probabilities(p)))
+        # Every way to cut "ab" repeated, as a product of two-by-two matrices.
+        a, b, ab, ba = p[:4, 0]
+        plain = Vocabulary(["a", "b", "ab", "ba"]).log_probability("ab" * 2000, p[[0, 1, 2, 3, 7]])[0]
+        last, before, scale = 1.0, 0.0, 0.0
+        for i in range(4000):
+            last, before = last * (a if i % 2 == 0 else b) + before * (ab if i % 2 else ba), last
+            last, before, scale = 1.0, before / last, scale + np.log(last)
+        assert np.isclose(plain, scale)
+
+
 def test_token_counts(spark):
     from tokenizers import Tokenizer, models
 
@@ -74,7 +92,7 @@ def test_language_is_told_on_held_out_texts(spark):
     words = {"en": "the of and water house under stone walking river", "de": "der und nicht haus unter stein wasser gehen fluss", "fr": "le et pas maison sous pierre eau marcher rivière"}
     text = lambda lang: " ".join(rng.choice(words[lang].split()) + rng.choice(["", "", ",", "s"]) for _ in range(12))
     rows = [(i, text(lang), lang, 0) for i in range(300) for lang in words]
-    odd = [(1, None, "en", 0), (2, "", "en", 0), (3, "12 + 4 !", "en", 0), (None, "the water", None, 0)]
+    odd = [(1, None, "en", 0), (2, "", "en", 0), (3, "1 + 4 \u0301!", "en", 0), (None, "the water", None, 0)]
     df = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, score int")
     pieces = vocabulary_pieces()
     langs, p = piece_probabilities(df.where("doc_id < 200"), pieces)
