@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -53,10 +54,11 @@ def _mask(order: int) -> np.uint64:
 
 def _text_grams(flat: np.ndarray, starts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """All n-grams that lie within one text, and the number of that text."""
-    grams = _grams(flat, order)
-    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(grams)]
-    at = np.arange(len(grams)) < starts[text + 1] - order + 1
-    return text[at], grams[at]
+    grams, sizes = _grams(flat, order), np.diff(starts)
+    whole = np.ones(len(flat), dtype=bool)
+    for i in range(1, order):  # those that begin at the last bytes of a text reach into the next
+        whole[(starts[1:] - i)[sizes >= i]] = False
+    return np.repeat(np.arange(len(sizes)), np.maximum(sizes - order + 1, 0)), grams[whole[: len(grams)]]
 
 
 def _distinct(batches: Iterable[pa.RecordBatch], order: int, owner: Callable[[pa.RecordBatch], list]) -> Iterator[tuple[object, np.ndarray, np.ndarray]]:
@@ -229,42 +231,92 @@ def own_counts(dealt: DataFrame, levels: list[DataFrame], blocks: int) -> DataFr
 def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted key is among the sorted ``keys``; their number if it is not."""
     at = np.searchsorted(keys, wanted)
-    at[at < len(keys)] = np.where(keys[at[at < len(keys)]] == wanted[at < len(keys)], at[at < len(keys)], len(keys))
-    return at
+    return np.where(np.append(keys, ~_U64(0))[at] == wanted, at, len(keys))
 
 
-def left_out(keys: np.ndarray, times: np.ndarray, row: np.ndarray, model: list[tuple[np.ndarray, ...]], discounts: np.ndarray) -> np.ndarray:
+def _perhaps_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of ``wanted`` may be among ``keys``: true for all that are and for few others."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=bool)
+    bits = _U64(64 - max(12, int(len(keys) * 64).bit_length()))
+    slot = lambda x: (x * _U64(0x9E3779B97F4A7C15)) >> bits
+    marks = np.zeros(1 << (64 - int(bits)), dtype=bool)
+    marks[slot(keys)] = True
+    return marks[slot(wanted)]
+
+
+@dataclass
+class Level:
+    """The model's n-grams of one order that a block has, sorted: what :func:`model_levels` says of each.
+
+    ``shorter`` is the place of its end in the order below, and ``p`` its
+    probability if no text is left out.
+    """
+
+    n: np.ndarray
+    total: np.ndarray
+    spread: np.ndarray
+    shorter: np.ndarray
+    p: np.ndarray
+
+
+def _mixed(count: np.ndarray, total: np.ndarray, spread: np.ndarray, discount: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    """Interpolated probability, or that of the order below where the context has no count."""
+    p = (count - discount[np.minimum(count, 3)] + np.maximum(spread, 0) * lower) / np.maximum(total, 1)
+    return np.where(total > 0, p, lower)
+
+
+def left_out(keys: np.ndarray, times: np.ndarray, row: np.ndarray, model: list[Level], discounts: np.ndarray) -> np.ndarray:
     """Probability of each text's n-grams in a model that has not counted this text.
 
     ``keys`` are sorted, with the number of the text above the bytes; ``times``
-    is how often the text has the n-gram.  ``model`` has, for each order from 1 up,
-    the count, total and spread of n-grams, and which n-gram of the order below
-    each ends in; ``row`` is the place of each key in the last of them.  An n-gram
-    that no other text has leaves the continuation counts of the next lower order.
+    is how often the text has the n-gram and ``row`` its place in the last of
+    ``model``, which has a level for each order from 1 up.  An n-gram that no
+    other text has leaves the continuation counts of the next lower order.
+    Most n-grams end in shorter ones whose counts do not depend on the text; only
+    the others are worked out through all orders.
     """
     order = len(model)
     changed, gone, at = keys, times, row
-    parts = []
+    changes = {}
     for k in range(order, 0, -1):
-        n, total, spread, shorter = model[k - 1]
-        discount = discounts[k]
-        left = n[at] - gone
-        less = discount[np.minimum(n[at], 3)] - discount[np.minimum(left, 3)]
+        level, discount = model[k - 1], discounts[k]
+        n = level.n[at]
+        left = n - gone
+        less = discount[np.minimum(n, 3)] - discount[np.minimum(left, 3)]
         context = changed >> _U64(8)
-        first = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+        begins = np.diff(context, prepend=~context[:1]) != 0
+        first = np.flatnonzero(begins)
         fewer, less = (np.append(np.add.reduceat(x, first) if len(first) else x, 0) for x in (gone, less))
-        own = ((keys >> _U64(8 * order)) << _U64(8 * k)) | (keys & _mask(k))
-        count = n[row] - np.append(gone, 0)[_place(changed, own)]
-        place = _place(context[first], own >> _U64(8))
-        parts.append((count - discount[np.minimum(count, 3)], total[row] - fewer[place], spread[row] - less[place]))
+        changes[k] = changed, np.append(gone, 0), context[first], fewer, less
+        if k == order:
+            top = left, level.total[row] - fewer[:-1][np.cumsum(begins) - 1], level.spread[row] - less[:-1][np.cumsum(begins) - 1]
         alone = left == 0
         changed = ((changed[alone] >> _U64(8 * k)) << _U64(8 * (k - 1))) | (changed[alone] & _mask(k - 1))
         changed, first, gone = np.unique(changed, return_index=True, return_counts=True)
-        at, row = shorter[at[alone]][first], shorter[row]
-    p = np.full(len(keys), 1 / 256)
-    for count, total, spread in reversed(parts):
-        p = np.where(total > 0, (count + np.maximum(spread, 0) * p) / np.maximum(total, 1), p)
-    return p
+        at = level.shorter[at[alone]][first]
+    if order == 1:
+        return _mixed(*top, discounts[1], 1 / 256)
+    text, row = keys >> _U64(8 * order), model[-1].shorter[row]
+    context_of = lambda k, text, keys: (text << _U64(8 * (k - 1))) | ((keys >> _U64(8)) & _mask(k - 1))
+    changing = np.zeros(len(keys), dtype=bool)
+    for k in range(1, order):
+        changing |= _perhaps_among(changes[k][2], context_of(k, text, keys))
+    some = np.flatnonzero(changing)
+    lower = model[-2].p[row]
+    text, keys, row = text[some], keys[some], row[some]
+    parts = []
+    for k in range(order - 1, 0, -1):
+        level, (changed, gone, contexts, fewer, less) = model[k - 1], changes[k]
+        place = _place(contexts, context_of(k, text, keys))
+        count = level.n[row] - gone[_place(changed, (text << _U64(8 * k)) | (keys & _mask(k)))]
+        parts.append((count, level.total[row] - fewer[place], level.spread[row] - less[place], discounts[k]))
+        row = level.shorter[row]
+    exact: np.ndarray | float = 1 / 256
+    for part in reversed(parts):
+        exact = _mixed(*part, exact)
+    lower[some] = exact
+    return _mixed(*top, discounts[order], lower)
 
 
 def _repeated_words(tokens: np.ndarray, of_text: np.ndarray, window: int = 5) -> np.ndarray:
@@ -296,18 +348,21 @@ def _repeated_lines(text: bytes) -> int:
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, surprise double"
 
 
-def _block_model(rows: pa.Table, langs: dict[str, int], order: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+def _block_model(rows: pa.Table, langs: dict[str, int], discounts: np.ndarray) -> tuple[np.ndarray, list[Level]]:
     """The longest n-grams of one block, sorted, with the language above the bytes, and the ``model`` for :func:`left_out`."""
     found = [(langs[lang], _unpacked(x)) for lang, x in zip(rows.column("lang").to_pylist(), rows.column("counts"), strict=True)]
     lang = np.concatenate([np.full(x.num_rows, i, dtype=_U64) for i, x in found])
     keys = np.concatenate([np.cumsum(x.column("steps").to_numpy()) for _, x in found])
     values = [np.concatenate([x.column(c).to_numpy() for _, x in found]) for c in ("n", "total", "spread")]
     model, below = [], None
-    for k in range(1, order + 1):
+    for k in range(1, len(discounts)):
         at = np.flatnonzero(keys >> _U64(_ORDER_BITS) == k)
         known, first = np.unique((lang[at] << _U64(8 * k)) | (keys[at] & _mask(k)), return_index=True)
         shorter = ((known >> _U64(8 * k)) << _U64(8 * (k - 1))) | (known & _mask(k - 1))
-        model.append((*(v[at[first]] for v in values), np.zeros(len(known), dtype=np.int64) if below is None else np.searchsorted(below, shorter)))
+        n, total, spread = (v[at[first]] for v in values)
+        shorter = np.zeros(len(known), dtype=np.int64) if below is None else np.searchsorted(below, shorter)
+        p = _mixed(n, total, spread, discounts[k], 1 / 256 if below is None else model[-1].p[shorter])
+        model.append(Level(n, total, spread, shorter, p))
         below = known
     return below, model
 
@@ -323,7 +378,7 @@ def measure(blocks: DataFrame, carried: StructType, order: int, counts: DataFram
     def measured(texts: pa.Table, model: pa.Table) -> pa.Table:
         batches = [_unpacked(x) for x in texts.column("rows")]
         langs = {x: i for i, x in enumerate(sorted({x for b in batches for x in _langs(b)}))}
-        known, made_of = _block_model(model, langs, order) if model.num_rows else (np.zeros(0, dtype=_U64), [])
+        known, made_of = _block_model(model, langs, discounts) if model.num_rows else (np.zeros(0, dtype=_U64), [])
         out = []
         for rows, flat, starts in pieces(batches):
             first, end, of_text = words(flat, starts)
