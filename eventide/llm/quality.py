@@ -32,7 +32,8 @@ from eventide.llm.texts import pieces, words
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _FOLD = np.where(_WHITE, 32, np.arange(256)).astype(np.uint64)
-_MOST_GRAMS = 2_000_000
+_MOST_GRAMS = 1_500_000
+_PIECE_BYTES = 1 << 20  # of text worked on at once: each byte takes some hundred bytes of memory
 _BLOCK_BYTES = 16_000_000  # of text scored together
 _PRIME = 1_000_003  # spreads neighbouring n-grams over the buckets
 _ORDER_BITS = 56  # where a key has the order of its n-gram
@@ -81,7 +82,7 @@ def _distinct(batches: Iterable[pa.RecordBatch], order: int, owner: Callable[[pa
             if ends[i] < ends[i + 1]:
                 yield who, keys[ends[i] : ends[i + 1]] & _mask(order), n[ends[i] : ends[i + 1]]
 
-    for batch, flat, starts in pieces(batches):
+    for batch, flat, starts in pieces(batches, _PIECE_BYTES):
         own = np.array([owners.setdefault(x, len(owners)) for x in owner(batch)], dtype=_U64)
         text, grams = _text_grams(flat, starts, order)
         keys, n = np.unique((own[text] << _U64(8 * order)) | grams, return_counts=True)
@@ -380,7 +381,7 @@ def measure(blocks: DataFrame, carried: StructType, order: int, counts: DataFram
         langs = {x: i for i, x in enumerate(sorted({x for b in batches for x in _langs(b)}))}
         known, made_of = _block_model(model, langs, discounts) if model.num_rows else (np.zeros(0, dtype=_U64), [])
         out = []
-        for rows, flat, starts in pieces(batches):
+        for rows, flat, starts in pieces(batches, _PIECE_BYTES):
             first, end, of_text = words(flat, starts)
             tokens = Rolling(BYTE_TOKENS[flat]).spans(first, end)
             counted = [np.diff(of_text)]
