@@ -32,9 +32,9 @@ from eventide.llm.texts import pieces, words
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
 _FOLD = np.where(_WHITE, 32, np.arange(256)).astype(np.uint64)
-_MOST_GRAMS = 1_500_000
-_PIECE_BYTES = 1 << 20  # of text worked on at once: each byte takes some hundred bytes of memory
-_BLOCK_BYTES = 16_000_000  # of text scored together
+_MOST_GRAMS = 1_000_000
+_PIECE_BYTES = 1 << 19  # of text worked on at once: each byte takes some hundred bytes of memory
+_BLOCK_BYTES = 8_000_000  # of text scored together
 _PRIME = 1_000_003  # spreads neighbouring n-grams over the buckets
 _ORDER_BITS = 56  # where a key has the order of its n-gram
 _U64 = np.uint64
