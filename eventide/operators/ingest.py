@@ -21,7 +21,7 @@ TAG_BODY_TEXT_SCHEMA = (
     "bizType string, cityId string, vehicleId string, eventTime string, opStatus string, "
     "allTagIds string, tagId string, tagName string, tagType string, eventType string"
 )
-CHAT_TEXT_SCHEMA = "chatroomId string, handleResult string, msgType string, createTime string"
+CHAT_FIELDS = ["chatroomId", "handleResult", "msgType", "createTime"]
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def decode_tag_events(feed: DataFrame) -> DataFrame:
         F.col("_utf8_ok") & (is_blank(text) | text.rlike(r"^\p{javaWhitespace}*null\p{javaWhitespace}*\z"))
     )
     df = df.withColumn("_null_rec", null_record)
-    df = df.withColumn(_V, F.when(~F.col("_null_rec"), J.parse_object(text)))
+    df = J.with_object(df, F.when(~F.col("_null_rec"), text), _V)
     df = df.withColumn("_obj", F.col(_V).isNotNull()).withColumn("_tags_kind", J.kind(F.col(_V), "allTagIds"))
     df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(text, TAG_BODY_TEXT_SCHEMA, J.STRICT_JSON)))
 
@@ -163,9 +163,8 @@ def decode_chat_messages(feed: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     blank = value.isNull() | is_blank(value)
-    df = feed.withColumn("_blank", blank).withColumn(_V, F.when(~F.col("_blank"), J.parse_object(value)))
-    df = df.withColumn("_obj", F.col(_V).isNotNull())
-    df = df.withColumn("_j", F.when(F.col("_obj"), F.from_json(value, CHAT_TEXT_SCHEMA, J.STRICT_JSON)))
+    df = J.with_object(feed.withColumn("_blank", blank), F.when(~F.col("_blank"), value), _V)
+    df = df.withColumn("_obj", F.col(_V).isNotNull()).withColumn("_j", J.text_fields(value, F.col(_V), CHAT_FIELDS))
     ct_raw = F.col("_j.createTime")
     quoted = J.kind(F.col(_V), "createTime") == "STRING"
     ct = F.when(quoted, strict_long(ct_raw, signed=False)).otherwise(strict_long(ct_raw))
@@ -229,14 +228,14 @@ def parse_record_keys(probes: DataFrame) -> DataFrame:
     JSON null gives a null record that is not rejected.  Text that is not one
     JSON object, or lacks ``record``, is rejected.
     """
-    df = probes.withColumn(_V, J.parse_object(F.col("value")))
+    df = J.with_object(probes, F.col("value"), _V)
     v = F.col(_V)
     absent = J.field(v, "record").isNull()
     reason = F.when(v.isNull(), F.lit("value is not one JSON object")).when(absent, F.lit("record field is missing"))
     return settle(
         df.select(
             "*",
-            F.when(reason.isNull(), F.from_json("value", "record string", J.STRICT_JSON)["record"]).alias("record"),
+            F.when(reason.isNull(), J.text_fields(F.col("value"), v, ["record"])["record"]).alias("record"),
             reason.alias("reject_reason"),
         ).drop(_V)
     )

@@ -52,7 +52,14 @@ def test_chat_times(spark):
     assert [got[i] for i in range(len(CHATS))] == [(t, t is not None) for t in CHATS.values()]
 
 
-@pytest.mark.parametrize(("record", "text"), [("7.0", "7.0"), ('"a"', "a"), ("1" * 41, "1" * 41), ("true", "true"), ("null", None)])
+@pytest.mark.parametrize(("record", "text"), [("7.0", "7.0"), ("1.50", "1.50"), ("1e3", "1e3"), ("-0", "-0"), ('"\\"1e3"', '"1e3'), ('{"a":1.5}', '{"a":1.5}'), ('"a"', "a"), ("1" * 41, "1" * 41), ("true", "true"), ("null", None)])
 def test_record_keys_keep_their_text(spark, record, text):
-    got = parse_record_keys(spark.createDataFrame([('{"record": %s}' % record,)], "value string")).first()
+    got = parse_record_keys(spark.createDataFrame([('{"x": [-0, "5\\"1.0"], "record": %s, "record2": 1.50}' % record,)], "value string")).first()
     assert got.record == text and got.reject_reason is None
+
+
+def test_repeated_keys_in_a_plain_session(spark):
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    got = parse_record_keys(plain.createDataFrame([('{"record": 1, "record": 2}',)], "value string")).first()
+    assert (got.record, got.reject_reason) == ("2", None)
