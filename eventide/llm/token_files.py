@@ -38,46 +38,59 @@ _SCHEMA = (
 )
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 4, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs; return rules, symbols and where each document's symbols end.
 
-    In each round the most frequent pairs are replaced together.  No symbol is
-    first in one of them and second in another, so they never overlap.  A pair
-    is worth a rule from ``least`` occurrences on, and never spans documents.
+    Goes on until no pair occurs ``least`` times, from which on a rule saves more
+    than it takes, or all 16-bit symbols are in use.  Pairs at least a sixteenth
+    as frequent as the most frequent one are replaced together.  No symbol is
+    first in one of them and second in another, so only pairs of two equal
+    symbols overlap, and of those every other one is replaced.  A pair never
+    spans documents.
     """
     symbols, last = ids.astype(np.uint32), np.zeros(len(ids), dtype=bool)
     last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
     rules: list[tuple[int, int]] = []
     free = (1 << 16) - first_rule
-    for turn in range(rounds):
-        pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        found, n = np.unique(pairs[~last[:-1]], return_counts=True)
-        frequent = np.flatnonzero(n >= least)
+    rare = last.copy()  # places whose pair is known to be too rare; it cannot become frequent again
+    while len(rules) < free and not rare.all():
+        live = np.flatnonzero(~rare)
+        pairs = (symbols[live] << np.uint32(16)) | symbols[live + 1]
+        by_pair = np.sort((pairs.astype(np.uint64) << np.uint64(32)) | live.astype(np.uint64))
+        pairs, at = (by_pair >> np.uint64(32)).astype(np.int64), (by_pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        n = np.diff(first, append=len(pairs))
+        rare[at[np.repeat(n < least, n)]] = True
+        frequent = np.flatnonzero(n >= max(least, n.max() // 16))
         frequent = frequent[np.argsort(-n[frequent], kind="stable")]
         sides: dict[int, int] = {}
-        new: list[int] = []
-        for pair in found[frequent].tolist():
+        symbol = np.zeros(len(n), dtype=np.uint32)  # of each pair; 0 if it is not replaced now
+        for i, pair in zip(frequent.tolist(), pairs[first[frequent]].tolist(), strict=True):
             left, right = pair >> 16, pair & 0xFFFF
-            if left != right and sides.get(left, 0) == 0 and sides.get(right, 1) == 1:
+            if left == right and left not in sides:
+                sides[left] = 2
+            elif left != right and sides.get(left, 0) == 0 and sides.get(right, 1) == 1:
                 sides[left], sides[right] = 0, 1
-                new.append(pair)
-                if len(new) == (free - len(rules)) // (rounds - turn):
-                    break
-        if not new:
-            break
-        by_value = np.sort(np.array(new, dtype=np.uint32))
-        side = np.full(1 << 16, -1, dtype=np.int8)
-        side[list(sides)] = list(sides.values())
-        at = np.flatnonzero((side[symbols[:-1]] == 0) & (side[symbols[1:]] == 1) & ~last[:-1])
-        place = np.minimum(np.searchsorted(by_value, pairs[at]), len(by_value) - 1)
-        known = by_value[place] == pairs[at]
-        at = at[known]
-        symbols[at] = first_rule + len(rules) + place[known]
+            else:
+                continue
+            symbol[i] = first_rule + len(rules)
+            rules.append((left, right))
+            if len(rules) == free:
+                break
+        new = np.repeat(symbol, n)
+        at, new = at[new > 0], new[new > 0]
+        order = np.argsort(at)
+        at, new = at[order], new[order]
+        begin = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        every_other = (np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))) % 2 == 0
+        at, new = at[every_other], new[every_other]
+        symbols[at] = new
         last[at] |= last[at + 1]
+        rare[at] = rare[np.maximum(at - 1, 0)] = False
+        rare |= last
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules += [(p >> 16, p & 0xFFFF) for p in by_value.tolist()]
+        symbols, last, rare = symbols[keep], last[keep], rare[keep]
     full = np.flatnonzero(last) + 1
     return np.array(rules, dtype="<u4").reshape(-1, 2), symbols.astype("<u2"), np.concatenate([[0], full])[np.cumsum(np.diff(ends, prepend=0) > 0)]
 

@@ -25,6 +25,18 @@ def test_grammar_round_trip():
         for i, (a, b) in enumerate(zip([0, *ends], ends)):
             assert shard.document(i).tolist() == ids[a:b].tolist()
         assert n < 4000 or len(symbols) < 0.6 * n
+        # No pair within a document is left that occurs twice without overlap.
+        left = {}
+        for a, b in zip([0, *symbols_end.tolist()], symbols_end.tolist()):
+            own = symbols[a:b].tolist()
+            for i in range(len(own) - 1):
+                left.setdefault((own[i], own[i + 1]), []).append(a + i)
+        assert all(max(at) - min(at) < 2 for at in left.values())
+
+
+def test_runs_of_one_id_are_compressed():
+    rules, symbols, _ = compress(np.full(4096, 3, dtype=np.uint32), np.array([4096]), first_rule=8)
+    assert len(symbols) <= 16 and len(rules) >= 8
 
 
 def test_documents_read_back(spark, scratch):
