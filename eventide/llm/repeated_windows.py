@@ -91,7 +91,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, cells: int = 1 <<
     if not 0 < window < spans.MAX_WINDOW or cells % 8:
         raise ValueError(f"window must be 1 to {spans.MAX_WINDOW - 1} words and cells a multiple of 8")
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scratch = Scratch(spark, "repeated-windows")
+    docs = spans.numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), scratch)
     sketch = spark.sparkContext.broadcast(repeated_cells(docs, window, cells))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +108,13 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, cells: int = 1 <<
                     "gram": runs.gram[keep].view(np.int64),
                     "content": runs.content[keep].view(np.int64),
                     "doc_id": rows.column("doc_id").take(pa.array(text)),
+                    "row_id": rows.column("row_id").take(pa.array(text)),
                     "run": spans.pack(runs.first[keep] - begin, runs.last[keep] - begin),
                 }
             )
 
-    scratch = Scratch(spark, "repeated-windows")
     found = scratch.save(
-        docs.where("doc_id is not null").mapInArrow(candidates, "gram long, content long, doc_id long, run long"), "candidates"
+        docs.where("doc_id is not null").mapInArrow(candidates, "gram long, content long, doc_id long, row_id long, run long"), "candidates"
     )
     # A run whose every window stands in an earlier document goes whole.  The
     # first document with a run may still share some windows with other runs
@@ -123,7 +124,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, cells: int = 1 <<
     judged = (
         found.join(owners.join(several, "gram", "left"), ["gram", "content"])
         .where("doc_id > owner or several")
-        .select("doc_id", "run", (F.col("doc_id") > F.col("owner")).alias("repeated"))
+        .select("row_id", "run", (F.col("doc_id") > F.col("owner")).alias("repeated"))
     )
     judged = scratch.save(judged, "judged")
 
@@ -142,13 +143,14 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, cells: int = 1 <<
                     "h1": Rolling(tokens).spans(start, start + window).view(np.int64),
                     "h2": second_hash(tokens).spans(start, start + window).view(np.int64),
                     "doc_id": rows.column("doc_id").take(pa.array(row)),
+                    "row_id": rows.column("row_id").take(pa.array(row)),
                     "run": spans.pack(at, at),
                 }
             )
 
-    windows = spans.with_runs(docs, judged.where("not repeated")).mapInArrow(single, "h1 long, h2 long, doc_id long, run long")
+    windows = spans.with_runs(docs, judged.where("not repeated")).mapInArrow(single, "h1 long, h2 long, doc_id long, row_id long, run long")
     first_seen = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"))
-    repeated = windows.join(first_seen, ["h1", "h2"]).where("doc_id > owner").select("doc_id", "run")
+    repeated = windows.join(first_seen, ["h1", "h2"]).where("doc_id > owner").select("row_id", "run")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, flat, starts in pieces(batches):
@@ -174,7 +176,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, cells: int = 1 <<
                 }
             )
 
-    gone = judged.where("repeated").select("doc_id", "run").unionByName(repeated)
+    gone = judged.where("repeated").select("row_id", "run").unionByName(repeated)
     return spans.with_runs(docs, gone).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.scratch import Scratch
+
 _BITS = 12  # a run and its anchor lie within one window's length
 MAX_WINDOW = 1 << _BITS
 
@@ -28,14 +30,26 @@ def unpack(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, first + ((runs >> _BITS) & (MAX_WINDOW - 1)), first + (runs & (MAX_WINDOW - 1))
 
 
+def numbered(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` with ``row_id``, which no two rows share; it is null where ``doc_id`` is.
+
+    It equals ``doc_id`` unless rows share one.  Then all rows are numbered, and
+    written, as numbers would change if they were worked out again.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    if shared.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    return scratch.save(docs.withColumn("row_id", F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())), "rows")
+
+
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` with column ``runs``: the array of each document's runs, or null.
 
     Every document is kept.  The hint spares a sort of the texts; both sides are
-    shuffled by ``doc_id``, so a plan that calls this twice shuffles ``docs`` once.
+    shuffled by ``row_id``, so a plan that calls this twice shuffles ``docs`` once.
     """
-    grouped = runs.groupBy(F.col("doc_id").alias("_run_doc")).agg(F.collect_list("run").alias("runs"))
-    return docs.join(grouped.hint("shuffle_hash"), F.col("doc_id") == F.col("_run_doc"), "left").drop("_run_doc")
+    grouped = runs.groupBy(F.col("row_id").alias("_run_row")).agg(F.collect_list("run").alias("runs"))
+    return docs.join(grouped.hint("shuffle_hash"), F.col("row_id") == F.col("_run_row"), "left").drop("_run_row")
 
 
 def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

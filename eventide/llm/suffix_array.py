@@ -216,6 +216,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeated-strings")
     document = F.struct("doc_id", *[docs[c] for c in docs.columns if c not in ("doc_id", "text")])
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", document.alias("document"))
+    # From here on, each row is a document of its own.
+    docs = spans.numbered(docs, scratch).select(F.col("row_id").alias("doc_id"), "row_id", "text", "document")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     suffixes = scratch.save(texts.mapInArrow(_anchored(length), "suffix long, content long, doc_id long, run long"), "suffixes")
     judged = suffixes.repartitionByRange("suffix", "content", "doc_id", "run").mapInArrow(
@@ -223,7 +225,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     )
     judged = scratch.save(judged, "judged")
     scratch.drop("suffixes")
-    blocks = spans.with_runs(docs, judged.where("compare")).mapInArrow(_blocks(length), _BLOCK_SCHEMA)
+    blocks = spans.with_runs(docs, judged.where("compare").withColumnRenamed("doc_id", "row_id")).mapInArrow(_blocks(length), _BLOCK_SCHEMA)
     found = scratch.save(
         blocks.repartitionByRange("suffix", "core", "doc_id", "at").mapInArrow(_compare, "key long, other long, doc_id long, run long"),
         "found",
@@ -234,6 +236,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         judged.where("repeated").select("doc_id", "run")
         .unionByName(found.where("key is null").select("doc_id", "run"))
         .unionByName(edges.join(across, ["key", "other"], "left_semi").select("doc_id", "run"))
+        .withColumnRenamed("doc_id", "row_id")
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,14 +252,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                 cuts.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column("doc_id"),
                     rows.column("document"),
                     pa.array(np.diff(starts)),
                     pa.array(kept, pa.binary()),
                     pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 ],
-                ["doc_id", "document", "n_bytes", "kept", "removed"],
+                ["document", "n_bytes", "kept", "removed"],
             )
 
-    schema = f"doc_id long, document {docs.schema['document'].dataType.simpleString()}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
-    return spans.with_runs(docs, gone).mapInArrow(cut, schema)
+    schema = f"document {docs.schema['document'].dataType.simpleString()}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
+    return spans.with_runs(docs, gone).mapInArrow(cut, schema).select(F.col("document.doc_id").cast("long").alias("doc_id"), "*")

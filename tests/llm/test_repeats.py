@@ -61,7 +61,8 @@ def made_up_rows(seed, n=60):
         if rng.random() < 0.2 and len(rows) > 8:
             parts = [rows[-1][1].replace("dog", "cat", 1)]
         rows.append((i, rng.choice([" ", "\n"]).join(parts), i))
-    return rows + [rows[10], rows[12]]
+    # Copies, and other texts under ids that are in use.
+    return rows + [rows[10], rows[12], (3, passages[1] + " end", 0), (1001, passages[2], 0), (1003, rows[20][1], 0)]
 
 
 def test_repeated_windows_equal_brute_force(spark):
