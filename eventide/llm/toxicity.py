@@ -1,10 +1,15 @@
 """Score texts for toxicity with a weighted grammar of finite-state patterns.
 
-Five transducers read a clause word by word.  The first writes a weight for
-every insult, the second for every threat.  The others change the weight that
-is passed on: a target (``you``) nearby raises it, a negation right before
-lowers it, and so does reported speech.  A text's score comes from its matched
-clauses, not from isolated words.
+Five transducers read a clause word by word.  They mark insults, threats,
+targets (``you``), negations and reported speech.  Composed, they accept these
+patterns:
+
+* an insult or a threat near a target,
+* insults that follow each other, in one clause or from clause to clause.
+
+A negation right before lowers the weight of an insult, and so does reported
+speech.  A text's score comes from its matched patterns: an insult that stands
+alone in a text, aimed at nobody, is a mention and weighs nothing.
 
 Which word beginnings and whole short words are insults, and what a matched weight means, is learned
 from labelled texts.
@@ -111,36 +116,48 @@ def accept(words: str) -> Callable[[str], bool]:
     return frozenset(words.split()).__contains__
 
 
-def clause_weight(words: list[str], insults: Callable[[str], float]) -> float:
-    """Run the composed transducers over one clause and return the weight they accept it with.
+def clause_weights(words: list[str], insults: Callable[[str], float]) -> tuple[list[float], list[float]]:
+    """Run the composed transducers over one clause.
 
-    State: how many words ago a negation and a target stood, and whether the
-    clause reports what somebody else said.
+    Return the weights of insults and threats aimed at a target, and those of
+    all other insults.  State: how many words ago a negation and a target stood,
+    and whether the clause reports what somebody else said.
     """
-    total, negated, aimed, reported = 0.0, 99, 99, False
-    pending = 0.0  # insults so far that no target has raised yet
-    for word in words:
-        negated, aimed = negated + 1, aimed + 1
+    aimed: list[float] = []
+    loose: list[tuple[int, float]] = []
+    negation = target = -99
+    reported = False
+    for at, word in enumerate(words):
         if _REPORT(word):
             reported = True
         elif _NEGATION(word):
-            negated = 0
+            negation = at
         elif _TARGET(word):
-            aimed = 0
-            total, pending = total + 0.25 * pending, 0.0
-        elif weight := insults(word) or (4.0 if _THREAT(word) and aimed <= 3 else 0.0):
-            weight *= 0.25 if negated <= 2 else 1.0
-            total += weight * (1.25 if aimed <= 4 else 1.0)
-            pending = 0.0 if aimed <= 4 else weight
-    return total * (0.5 if reported else 1.0)
+            target = at
+            if loose and at - loose[-1][0] <= 4:
+                aimed.append(1.25 * loose.pop()[1])
+        elif weight := insults(word) or (4.0 if _THREAT(word) and at - target <= 3 else 0.0):
+            weight *= 0.25 if at - negation <= 2 else 1.0
+            if at - target <= 4:
+                aimed.append(1.25 * weight)
+            else:
+                loose.append((at, weight))
+    scale = 0.5 if reported else 1.0
+    return [scale * w for w in aimed], [scale * w for _, w in loose]
 
 
 _TARGET, _NEGATION, _REPORT, _THREAT = map(accept, (TARGETS, NEGATIONS, REPORTS, THREATS))
 
 
 def text_weight(text: str, insults: Callable[[str], float]) -> float:
-    """The summed weight of a text's clauses."""
-    return sum(clause_weight(_WORD.findall(clause), insults) for clause in _CLAUSE.split(_lower(text)))
+    """The summed weight of the patterns a text matches."""
+    aimed: list[float] = []
+    loose: list[float] = []
+    for clause in _CLAUSE.split(_lower(text)):
+        own = clause_weights(_WORD.findall(clause), insults)
+        aimed += own[0]
+        loose += own[1]
+    return sum(aimed) + (sum(loose) if len(aimed) + len(loose) > 1 else 0.0)
 
 
 def _lower(text: str) -> str:
@@ -170,7 +187,7 @@ def _weights(docs: DataFrame, carried: list[str], grammar: Grammar) -> DataFrame
     return docs.mapInArrow(weigh, f"{schema}, weight double")
 
 
-def learn_grammar(texts: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_insults: int = 5_000) -> Grammar:
+def learn_grammar(texts: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Grammar:
     """Learn from about ``sample_rows`` labelled texts.
 
     ``texts`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
@@ -208,9 +225,7 @@ def learn_grammar(texts: DataFrame, labels: DataFrame, sample_rows: int = 20_000
         .groupBy("size", "beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("ratio", ratio)
         .where("toxic >= 8 and ratio >= 4")
-        .orderBy(F.desc("toxic"), "size", "beginning")
-        .limit(most_insults)
-        .collect()
+        .collect()  # at most an eighth of the words of the sampled texts
     )
     insults = {(r.beginning % (1 << 64)).to_bytes(8, "big")[8 - r["size"] :]: min(5.0, math.log(r.ratio)) for r in top}
     grammar = Grammar(insults)

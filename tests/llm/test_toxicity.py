@@ -5,25 +5,28 @@ The texts, insults included, are made up for the test.
 
 import random
 
-from eventide.llm.toxicity import Grammar, clause_weight, insult, learn_grammar, score_toxicity
+from eventide.llm.toxicity import Grammar, insult, learn_grammar, score_toxicity, text_weight
 
 INSULTS = insult(Grammar({b"grobl": 4.0}))
 
 
-def test_clauses_are_weighed_in_context():
-    weigh = lambda clause: clause_weight(clause.split(), INSULTS)
-    assert weigh("a fine day") == 0
-    assert weigh("groblin") == 4
-    assert weigh("you are a groblin") > weigh("what a groblin") > weigh("not a groblin") > 0
-    assert weigh("she said what a groblin") < weigh("what a groblin")
+def test_patterns_are_weighed_in_context():
+    weigh = lambda text: text_weight(text, INSULTS)
+    assert weigh("a fine day") == weigh("groblin") == weigh("what a groblin. A fine day") == 0
+    assert weigh("you are a groblin") == weigh("groblin, you") == 5
+    assert weigh("a groblin, what a groblin") == weigh("a groblin. What a groblin!") == 8
+    assert 0 < weigh("you are not a groblin") < weigh("she said you are a groblin") < weigh("you are a groblin")
     assert weigh("you i will kill") > 0 == weigh("kill the process")
 
 
 def test_words_start_after_any_other_character(spark):
     texts = ["“groblin”", "l’groblin", "¡groblin!", "so—groblin", "a\u00a0groblin", "a gak", "gak", "GAK’s", "éгgroblin", "gaks", "gaké", "“fine”"]
+    texts = [f"you {text}" for text in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     got = {r.doc_id: r.score for r in score_toxicity(docs, Grammar({b"grobl": 4.0, b"gak": 4.0})).collect()}
     assert [got[i] > 0.5 for i in range(len(texts))] == [True] * 8 + [False] * 4
+    alone = spark.createDataFrame([(0, "the groblin walks under the bridge")], "doc_id long, text string")
+    assert score_toxicity(alone, Grammar({b"grobl": 4.0})).first().score < 0.5
 
 
 def test_short_words_are_learned(spark):
