@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from eventide.schemas import TABLES
+from eventide.session import scratch_dir
 from eventide.sources.fs import is_dir
 
 
@@ -49,8 +51,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     lines by ``(file_time, file_path, line_no)`` to obtain arrival order.  Each
     file is one task, so land socket text in files of bounded size.
     """
-    from pyspark.sql import functions as F
-
     files = spark.read.text(path, wholetext=True).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -60,3 +60,34 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.select(
         "file_path", "file_time", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")
     ).select("file_path", "file_time", (F.col("line_no") + 1).alias("line_no"), "line")
+
+
+def land_text_folder(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Land a folder of text files of any size as one table of numbered lines, and read it back.
+
+    ``line_seq`` numbers all lines by file name and place, ``line_no`` those of
+    each file, both from 1.  Only a newline ends a line; one at a file's end
+    starts no further line.  Large files are read in splits by many tasks: lines
+    are numbered within their split, and the counts of the splits before it,
+    a row for each split, are added.
+    """
+    staged = scratch_dir(spark, "text-lines")
+    # Written once, so that numbers and counts come from the same division into splits.
+    spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"),
+    ).write.parquet(staged)
+    lines = spark.read.schema("file string, split long, at long, line string").parquet(staged)
+    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = lines.groupBy("file", "split").agg(F.min("at").alias("first"), F.count("*").alias("n")).select(
+        "file",
+        "split",
+        (before(Window.partitionBy("file").orderBy("split")) + 1 - F.col("first")).alias("in_file"),
+        (before(Window.orderBy("file", "split")) + 1 - F.col("first")).alias("in_all"),
+    )
+    lines.join(splits, ["file", "split"]).select(
+        (F.col("at") + F.col("in_all")).alias("line_seq"), "file", (F.col("at") + F.col("in_file")).alias("line_no"), "line"
+    ).write.mode("errorifexists").parquet(output_dir)
+    return spark.read.schema("line_seq long, file string, line_no long, line string").parquet(output_dir)
