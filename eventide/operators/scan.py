@@ -34,24 +34,35 @@ DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Contiguous ranges of a numeric order column, each from one of ``borders`` to the next."""
+    """Contiguous ranges of a numeric order column, each from one of ``borders`` to the next, with about ``rows`` rows."""
 
     borders: tuple[float, ...] = ()
+    rows: int = DEFAULT_ROWS_PER_BLOCK
 
     @property
     def count(self) -> int:
         return len(self.borders) + 1
 
     def number(self, df: DataFrame, order: Column, name: str) -> DataFrame:
-        """Add ``name``, the number of the block that ``order`` falls in (a null: the first)."""
-        if not self.borders:
-            return df.withColumn(name, F.lit(0))
+        """Add ``name``, the number of the block that ``order`` falls in (a null: the first).
+
+        Without borders, rows are cut at 0: a constant number would turn the join
+        of what earlier blocks carry into a cartesian product.
+        """
         lowest = float("-inf")
-        splits = [lowest, *self.borders, float("inf")]
+        splits = [lowest, *(self.borders or (0.0,)), float("inf")]
         df = df.withColumn(f"{name}_order", F.coalesce(order.cast("double"), F.lit(lowest)))
         numbered = Bucketizer(splits=splits, inputCol=f"{name}_order", outputCol=name).transform(df)
         return numbered.withColumn(name, F.col(name).cast("int")).drop(f"{name}_order")
 
+    def busy(self, df: DataFrame, key: str) -> Column | None:
+        """Whether a row's ``key`` has more rows in ``df`` than a block, so that it must be split; None if no key has."""
+        if not self.borders:
+            return None
+        sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > self.rows)
+        found = [r[0] for r in sizes.where(F.col(key).isNotNull()).select(key).collect()]  # at most as many as there are blocks
+        return F.coalesce(F.col(key).isin(found), F.lit(False)) if found else None
+
 
 def plan_blocks(
     source: DataFrame,
@@ -71,7 +82,7 @@ def plan_blocks(
         return Blocks()
     shares = [i / count for i in range(1, count)]
     found = source.agg(F.percentile_approx(order.cast("double"), shares, max(10_000, 10 * count))).first()[0]
-    return Blocks(tuple(sorted(set(found))))
+    return Blocks(tuple(sorted(set(found))), rows_per_block)
 
 
 @dataclass(frozen=True)
@@ -88,7 +99,7 @@ class Scan:
     inclusive: bool = True
 
 
-_BLK = "_blk"
+BLOCK = _BLK = "_blk"  # the column with the block of a row
 
 
 def prefix_scan(
@@ -98,27 +109,38 @@ def prefix_scan(
     blocks: Blocks,
     block_order: Column,
     keys: Sequence[str] = (),
+    backwards: bool = False,
+    split: Column | bool | None = True,
 ) -> DataFrame:
     """Add one column per :class:`Scan` with its running value in ``order``.
 
     ``block_order`` is a numeric expression that never decreases along
     ``order`` (normally the first order column); ``blocks`` cuts it into ranges.
+    ``backwards`` runs from the last row to the first, so ``last`` is the next
+    value in ``order``.
+
+    By default all keys are split.  With ``split`` only those for which it holds
+    are (None: none), as :meth:`Blocks.busy` tells.  They are few, so what their
+    blocks carry is broadcast.  Rows then keep their block in the column
+    ``BLOCK``, and a later scan over finer keys finds them where they are, without
+    a shuffle.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    df = blocks.number(df, block_order, _BLK)
+    along = (lambda c: F.col(c).desc()) if backwards else F.col
+    if split is True:
+        df = blocks.number(df, block_order, _BLK)
+    elif _BLK not in df.columns:
+        df = df.withColumn(_BLK, F.lit(-1)) if split is None else blocks.number(df, block_order, _BLK).withColumn(_BLK, F.when(split, F.col(_BLK)).otherwise(-1))
     part = keys + [_BLK]
-    w_inc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_exc = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-
-    vals = {s.out: f"_v_{s.out}" for s in scans}
-    for s in scans:
-        df = df.withColumn(vals[s.out], s.value)
+    in_order = Window.partitionBy(*part).orderBy(*map(along, order))
+    w_inc = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_exc = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
+    # Values are taken from the rows as they are: a copy in a column of its own would be shuffled too.
     within = df
     for s in scans:
-        w = w_inc if s.inclusive else w_exc
-        v = F.col(vals[s.out])
+        w, v = w_inc if s.inclusive else w_exc, s.value
         if s.kind == "sum":
             expr = F.sum(v).over(w)
         elif s.kind == "max":
@@ -129,23 +151,27 @@ def prefix_scan(
             raise ValueError(f"unknown scan kind {s.kind}")
         within = within.withColumn(f"_in_{s.out}", expr)
 
+    if split is None:
+        return within.withColumnsRenamed({f"_in_{s.out}": s.out for s in scans})
+
     order_struct = F.struct(*order_cols)
+    newest_by = F.min_by if backwards else F.max_by
     summary_aggs = []
     for s in scans:
-        v = F.col(vals[s.out])
+        v = s.value
         if s.kind == "sum":
             summary_aggs.append(F.sum(v).alias(f"_bk_{s.out}"))
         elif s.kind == "max":
             summary_aggs.append(F.max(v).alias(f"_bk_{s.out}"))
         else:
-            summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), order_struct)).alias(f"_bk_{s.out}"))
+            summary_aggs.append(newest_by(v, F.when(v.isNotNull(), order_struct)).alias(f"_bk_{s.out}"))
     # The summary aggregates the input with map-side partial aggregation, so
     # it shuffles one row per (key, block) and task.  A shuffle upstream of the
     # input is shared with the window branch through exchange reuse at run
     # time; only map-side work upstream (a scan, a parse) runs twice.
-    summary = df.groupBy(*part).agg(*summary_aggs)
+    summary = (df if split is True else df.where(split)).groupBy(*part).agg(*summary_aggs)
 
-    w_prev = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*keys).orderBy(along(_BLK)).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for s in scans:
         b = F.col(f"_bk_{s.out}")
@@ -158,7 +184,7 @@ def prefix_scan(
         carry_cols.append(c.alias(f"_cy_{s.out}"))
     carry = summary.select(*part, *carry_cols)
 
-    out = within.join(carry, on=part, how="left")
+    out = within.join(carry if split is True else F.broadcast(carry), on=part, how="left")
     for s in scans:
         inside, prev = F.col(f"_in_{s.out}"), F.col(f"_cy_{s.out}")
         if s.kind == "sum":
@@ -168,5 +194,5 @@ def prefix_scan(
         else:
             res = F.coalesce(inside, prev)
         out = out.withColumn(s.out, res)
-    drop = [_BLK] + list(vals.values()) + [f"_in_{s.out}" for s in scans] + [f"_cy_{s.out}" for s in scans]
+    drop = [_BLK] * (split is True) + [f"_in_{s.out}" for s in scans] + [f"_cy_{s.out}" for s in scans]
     return out.drop(*drop)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import window_start
 from eventide.operators.feeds import first_delivery
-from eventide.operators.scan import Blocks, Scan, prefix_scan
+from eventide.operators.scan import BLOCK, Blocks, Scan, prefix_scan
 
 ARGMAX_COLUMNS = [
     "window_start_ms",
@@ -79,9 +79,10 @@ def tag_history(events: DataFrame, blocks: Blocks) -> DataFrame:
     """``vehicle_id, tag_id, from_seq, from_ms, to_ms``: from when to when each tag was on a vehicle.
 
     Comparing a record with the vehicle's record before it gives the tags that
-    came and those that went.  These alternate for a tag, so its n-th start
-    belongs to its n-th end.  Both the record before and n come from scans over
-    ``blocks`` of event time, which split a busy vehicle.
+    came and those that went.  These alternate for a tag, so the change after a
+    start is its end.  Both the record before and the change after come from
+    scans that split busy vehicles by ``blocks`` of event time.  The second finds
+    the changes where the first left them, so only the records are shuffled.
     """
     none = F.array().cast("array<int>")
     records = events.where("vehicle_id is not null").select(
@@ -89,22 +90,15 @@ def tag_history(events: DataFrame, blocks: Blocks) -> DataFrame:
     )
     time = F.col("event_time_ms")
     before = Scan("before", "last", F.col("tags"), inclusive=False)
-    seen = prefix_scan(records, [before], EVENT_ORDER, blocks, time, keys=["vehicle_id"])
+    busy = blocks.busy(records, "vehicle_id")
+    seen = prefix_scan(records, [before], EVENT_ORDER, blocks, time, keys=["vehicle_id"], split=busy)
     came = F.array_except("tags", F.coalesce("before", none))
     went = F.array_except(F.coalesce("before", none), "tags")
     label = lambda tags, start: F.transform(tags, lambda t: F.struct(t.alias("tag_id"), F.lit(start).alias("start")))
-    changes = seen.select("vehicle_id", *EVENT_ORDER, F.inline(F.concat(label(came, True), label(went, False))))
-    nth = Scan("n", "sum", F.lit(1).cast("bigint"))
-    numbered = prefix_scan(changes, [nth], EVENT_ORDER, blocks, time, keys=["vehicle_id", "tag_id", "start"])
-    return (
-        numbered.groupBy("vehicle_id", "tag_id", "n")
-        .agg(
-            F.max(F.when(F.col("start"), F.col("seq"))).alias("from_seq"),
-            F.max(F.when(F.col("start"), time)).alias("from_ms"),
-            F.max(F.when(~F.col("start"), time)).alias("to_ms"),
-        )
-        .drop("n")
-    )
+    changes = seen.select("vehicle_id", BLOCK, *EVENT_ORDER, F.inline(F.concat(label(came, True), label(went, False))))
+    after = Scan("to_ms", "last", time, inclusive=False)
+    ended = prefix_scan(changes, [after], EVENT_ORDER, blocks, time, keys=["vehicle_id", "tag_id"], backwards=True, split=busy)
+    return ended.where("start").select("vehicle_id", "tag_id", F.col("seq").alias("from_seq"), time.alias("from_ms"), "to_ms")
 
 
 def tag_backlog(history: DataFrame) -> DataFrame:

@@ -117,3 +117,17 @@ def test_rollup_counts_every_event(spark, scale):
     n = feeds.vehicle_tag_hourly_rollup(spark, source).select(F.explode("type_counts.n").alias("n")).agg(F.sum("n")).first()[0]
     accepted = feeds.vehicle_tag_ingest(spark, source).where("reject_reason is null and content is not null")
     assert n == accepted.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+@pytest.mark.parametrize("rows_per_block", [3, 100])
+def test_tag_history_shuffles_only_the_records(spark, rows_per_block):
+    # Vehicle 1 has more records than a block holds, the others have fewer.
+    records = [(i, i, 1 if i % 2 else i, 1000 * i, [i // 4 % 3, 9], None, None) for i in range(20)]
+    events = tag_events(spark, records)
+    blocks = plan_blocks(events, F.col("event_time_ms"), rows_per_block)
+    got = V.tag_history(events, blocks)
+    whole = V.tag_history(events, plan_blocks(events, F.col("event_time_ms"), 1))
+    assert rows(got, "vehicle_id", "tag_id", "from_seq") == rows(whole, "vehicle_id", "tag_id", "from_seq")
+    assert (1, 9, 1, 1000, None) in rows(got, "vehicle_id")
+    if rows_per_block == 100:
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
