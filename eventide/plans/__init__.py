@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from eventide.session import scratch_dir
+
 
 def write_table(df: DataFrame, output_dir: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``output_dir`` and return the location.
@@ -24,3 +26,14 @@ def write_table(df: DataFrame, output_dir: str, mode: str = "errorifexists", par
         writer = writer.partitionBy(*partition_by)
     writer.parquet(output_dir)
     return output_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and return it as read back.
+
+    For rows that are costly to make and read several times.  Parquet takes a
+    fraction of a checkpoint's space, and each reader takes only the columns it
+    needs.
+    """
+    path = write_table(df, scratch_dir(df.sparkSession, purpose))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -131,3 +131,9 @@ def test_tag_history_shuffles_only_the_records(spark, rows_per_block):
     assert (1, 9, 1, 1000, None) in rows(got, "vehicle_id")
     if rows_per_block == 100:
         assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_stored_tag_events_hold_only_what_is_needed(spark):
+    backlog = feeds.vehicle_tag_backlog(spark, os.path.join(data_root(), "sf0.001"))
+    stored = backlog.inputFiles()
+    assert stored and set(spark.read.parquet(*stored).columns) == {"vehicle_id", "all_tag_ids", *V.EVENT_ORDER}
