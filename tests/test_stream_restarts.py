@@ -200,3 +200,23 @@ def test_copies_in_a_later_batch_count_once(spark, scratch):
 
     expected = spark_rows(AR.archive_rows(read_table(spark, source, "word_lines")).select("hour", "line"))
     assert spark_rows(AR.read_archive(spark, out)) == expected
+
+
+def test_running_counts_need_no_python_on_executors(spark, scratch):
+    """A frequent word is counted by the engine: no task gathers all its tokens in a Python worker."""
+    source = os.path.join(data_root(), SCALE)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    plans = []
+    start = S.run_available
+
+    def watched(state, stream, process, checkpoint_dir, **kwargs):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        return start(state, stream, process, checkpoint_dir, **kwargs)
+
+    S.run_available = watched
+    try:
+        S.run_running_word_count_stream(spark, source, out, ckpt, rows_per_block=50)
+    finally:
+        S.run_available = start
+    assert plans and not any("Pandas" in p or "Python" in p for p in plans)
+    assert spark_rows(S.read_running_word_count_stream(spark, out)) == spark_rows(words.running_word_count(spark, source))
