@@ -55,10 +55,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, least: int = 8)
     rare = last.copy()  # places whose pair is known to be too rare; it cannot become frequent again
     while len(rules) < free and not rare.all():
         live = np.flatnonzero(~rare)
-        pairs = (symbols[live] << np.uint32(16)) | symbols[live + 1]
-        by_pair = np.sort((pairs.astype(np.uint64) << np.uint64(32)) | live.astype(np.uint64))
-        pairs, at = (by_pair >> np.uint64(32)).astype(np.int64), (by_pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs = ((symbols[:-1] << np.uint32(16)) | symbols[1:])[live]  # the last place is the end of a document
+        by_pair = np.sort((pairs.astype(np.uint64) << np.uint64(32)) | live.view(np.uint64))
+        pairs, at = (by_pair >> np.uint64(32)).view(np.int64), (by_pair & np.uint64(0xFFFFFFFF)).view(np.int64)
+        first = np.append(0, np.flatnonzero(pairs[1:] != pairs[:-1]) + 1)
         n = np.diff(first, append=len(pairs))
         rare[at[np.repeat(n < least, n)]] = True
         frequent = np.flatnonzero(n >= max(least, n.max() // 16))
@@ -77,10 +77,11 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int, least: int = 8)
             rules.append((left, right))
             if len(rules) == free:
                 break
-        new = np.repeat(symbol, n)
-        at, new = at[new > 0], new[new > 0]
-        order = np.argsort(at)
-        at, new = at[order], new[order]
+        chosen = np.flatnonzero(symbol)  # only their places are looked at from here on
+        sizes = n[chosen]
+        places = np.arange(sizes.sum()) + np.repeat(first[chosen] - np.cumsum(sizes) + sizes, sizes)
+        replaced = np.sort((at[places] << 16) | np.repeat(symbol[chosen], sizes))
+        at, new = replaced >> 16, (replaced & 0xFFFF).astype(np.uint32)
         begin = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         every_other = (np.arange(len(at)) - np.repeat(begin, np.diff(begin, append=len(at)))) % 2 == 0
         at, new = at[every_other], new[every_other]
