@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from eventide.llm import spans
 from eventide.llm.anchors import BYTE_TOKENS, Rolling, mix
 from eventide.llm.scratch import Scratch
-from eventide.llm.texts import pieces, words
+from eventide.llm.texts import pieces, releasing, words
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _WHITE = np.isin(np.arange(256), [0x20, 9, 10, 11, 12, 13])
@@ -226,7 +226,7 @@ def own_counts(dealt: DataFrame, levels: list[DataFrame], blocks: int) -> DataFr
     bucket = F.shiftright("key", 8) % _PRIME % buckets
     model = rows.select("lang", bucket.alias("bucket"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), "key", "n", "total", "spread")
     by = ["lang", "bucket", "part"]
-    return wanted.groupBy(*by).cogroup(model.groupBy(*by)).applyInArrow(filled, "block long, lang string, counts binary")
+    return wanted.groupBy(*by).cogroup(model.groupBy(*by)).applyInArrow(releasing(filled), "block long, lang string, counts binary")
 
 
 def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -410,7 +410,7 @@ def measure(blocks: DataFrame, carried: StructType, order: int, counts: DataFram
         return pa.Table.from_batches(out)
 
     schema = StructType([*carried, *StructType.fromDDL(_MEASURES)])
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(measured, schema)
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(releasing(measured), schema)
 
 
 def _verdict(measured: DataFrame, bands: DataFrame) -> DataFrame:

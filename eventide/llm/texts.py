@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,3 +55,27 @@ def words(flat: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     after[cuts[1:] - 1] = False
     first = np.flatnonzero(inside & ~before)
     return first, np.flatnonzero(inside & ~after) + 1, np.searchsorted(first, starts)
+
+
+def release_memory() -> None:
+    """Give the memory of freed arrays back to the system, where the C library can.
+
+    Spark keeps Python workers from task to task; what they hold on to is missing
+    in later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """``work`` on a pair of groups, followed by :func:`release_memory`."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        try:
+            return work(left, right)
+        finally:
+            release_memory()
+
+    return run
