@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 import sys
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from types import ModuleType
 
 import numpy as np
@@ -16,11 +18,18 @@ from tokenizers import Tokenizer
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LETTER = np.isin(np.arange(256) | 0x20, np.arange(ord("a"), ord("z") + 1))
-_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_STOP = np.isin(np.arange(256), list(string.punctuation.encode()))
+#: The letters of two bytes in UTF-8 that words are often made of: Latin and Cyrillic.  Those
+#: left out are signs, or become two characters in lower case.
+_WIDE_LETTERS = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u047f"
+_WIDE_LETTER = np.zeros(1 << 16, dtype=bool)
+_WIDE_LETTER[[int.from_bytes(chr(c).encode()) for c in range(0x80, 0x800) if re.match(f"[{_WIDE_LETTERS}]", chr(c))]] = True
 #: White space of two and three bytes in UTF-8, and the bytes it starts with.
 _WIDE = [int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
 _WIDE_STARTS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_LETTERS_ONLY = "^ ?[A-Za-z]+$"
+_LETTERS_ONLY = f"^ ?[A-Za-z{_WIDE_LETTERS}]+$"
+#: The characters that stand for bytes in a byte-level vocabulary, where they differ from Latin-1.
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 _MOST_WORDS = 500_000
 _MARK = "0"  # a digit is always a token of its own where white space is dropped
 
@@ -73,12 +82,16 @@ class WordEncoder:
     def _parts(self, flat: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """Cut texts where no token can cross; return the parts and the first of each text.
 
-        Such places lie between a letter and a stop, before white space and
-        after a single line break or tab.  Where the tokenizer drops white
-        space, so do the parts, and each word starts one.
+        Such places lie between a letter and a punctuation mark, before white
+        space and after a single line break or tab.  Where the tokenizer drops
+        white space, so do the parts, and each word starts one.  Where it lowers
+        letters, so do the parts, except before a character that may combine
+        with the letter.
         """
-        space, new = _SPACE[flat], np.zeros(len(flat) + 1, dtype=bool)
-        new[1:-1] = _LETTER[flat[:-1]] & _STOP[flat[1:]]
+        space, stop, new = _SPACE[flat], _STOP[flat], np.zeros(len(flat) + 1, dtype=bool)
+        new[1:-1] = _LETTER[flat[:-1]] & stop[1:]
+        wide = np.flatnonzero((flat[1:-1] >= 0x80) & stop[2:]) + 2
+        new[wide[_WIDE_LETTER[flat[wide - 2].astype(np.uint16) << 8 | flat[wide - 1]]]] = True
         if self._drops_spaces:
             new[1:-1] |= space[:-1]
         else:
@@ -90,6 +103,10 @@ class WordEncoder:
             new[:-1] &= ~space
         new[-1] = False
         at = np.flatnonzero(new)
+        if self._lowers:
+            upper = flat - np.uint8(ord("A")) < 26
+            upper[:-1] &= flat[1:] < 0x80
+            flat = flat | upper.view(np.uint8) << np.uint8(5)
         data, begin = flat, at
         if self._drops_spaces:
             data, begin = flat[~space], np.flatnonzero(new[:-1][~space])
@@ -111,8 +128,11 @@ class WordEncoder:
         return (self._word(w) if plain else next(found) for w, plain in zip(new, letters, strict=True))
 
     def _word(self, word: str) -> list[int]:
-        """Ids of ASCII letters after at most one space: they need no splitting, only the merges."""
-        return [t.id for t in self._merges((word.lower() if self._lowers else word).replace(" ", "\u0120"))]
+        """Ids of letters after at most one space: they need no splitting, only the merges."""
+        if self._lowers:
+            word = word.lower()
+        word = word.replace(" ", "\u0120") if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [t.id for t in self._merges(word)]
 
     def _cut(self, ids: list[int]) -> Iterator[list[int]]:
         begin = 0
@@ -130,12 +150,15 @@ class WordEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._at) > _MOST_WORDS:
             self._clear()
-        new = [w for w in distinct if w not in self._at]
-        for word, found in zip(new, self._encode(new), strict=True):
-            self._at[word] = len(self._starts) - 1
+        at = np.fromiter(map(self._at.get, distinct, repeat(-1)), np.int64, len(distinct))
+        unseen = np.flatnonzero(at < 0)
+        new = [distinct[i] for i in unseen.tolist()]
+        at[unseen] = np.arange(len(new)) + len(self._starts) - 1
+        for found in self._encode(new):
             self._ids.extend(found)
             self._starts.append(len(self._ids))
-        at = np.fromiter(map(self._at.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        self._at.update(zip(new, at[unseen].tolist(), strict=True))
+        at = at[coded.indices.to_numpy()]
         starts = np.frombuffer(self._starts, dtype=np.int64)
         begin, lengths = starts[at], starts[at + 1] - starts[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])

@@ -30,6 +30,19 @@ def test_encoder_equals_the_tokenizer(name):
             assert ids[starts[i] : starts[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_encoded_once_in_any_case_and_before_any_mark():
+    texts = ["River RIVER river. river%%% river' Été, été. été$$ ÉTÉ Река река#", "J\u030cT\u0308 J\u030c! \u0130! i\u0307. \u00d7! t\u0308"]
+    content = tokenizer_file("word_bpe_49k.json")
+    encoder, plain, merged = WordEncoder(content), Tokenizer.from_str(content), []
+    merges = encoder._merges
+    encoder._merges = lambda word: merged.append(word) or merges(word)
+    for text in texts:
+        ((_, flat, text_starts),) = pieces([pa.RecordBatch.from_pydict({"text": [text]})])
+        assert encoder.encode(flat, text_starts)[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    # Upper case stays only in letters of two bytes: Été and été, ÉTÉ, Река and река.
+    assert merged.count("river") == 1 and len(merged) <= 6
+
+
 def fewest(lengths, capacity):
     """The least number of sequences, by exhaustive search."""
 
