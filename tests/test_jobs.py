@@ -37,10 +37,11 @@ def test_writers_split_outputs(spark, scratch):
 
     arch = streams.run_hourly_line_archive(spark, src, os.path.join(scratch, "archive"))
     n_lines = read_table(spark, src, "word_lines").select("seq").distinct().count()
-    assert spark.read.option("lineSep", "\n").text(arch).count() == n_lines
+    archived = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True)  # the files lie in a folder for each hour
+    assert archived.text(arch).count() == n_lines
     # appending adds new files next to the earlier ones
     streams.run_hourly_line_archive(spark, src, arch)
-    assert spark.read.option("lineSep", "\n").text(arch).count() == 2 * n_lines
+    assert archived.text(arch).count() == 2 * n_lines
 
     wwc = eventtime.run_windowed_word_count(spark, src, os.path.join(scratch, "wwc"))
     assert spark.read.parquet(wwc["invalid"]).where(F.col("status") == "kept").count() == 0
