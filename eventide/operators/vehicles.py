@@ -40,15 +40,15 @@ def window_argmax(events: DataFrame, size_ms: int = 5000) -> DataFrame:
     A null ``city_id`` ranks below every value and ties go to the later
     arrival (larger ``seq``); a null ``vehicle_id`` is one group.  ``max_by``
     aggregates partially on the map side, so a vehicle with a third of all
-    rows costs one small row per task before the shuffle.
+    rows costs one small row per task before the shuffle.  ``events`` may lack
+    columns of the record that do not decide; the result then lacks them too.
     """
     w = with_window(events, size_ms)
     rank = F.struct(F.col("city_id").isNotNull(), F.coalesce(F.col("city_id"), F.lit(0)), F.col("seq"))
-    best = F.max_by(F.struct(*_RECORD), rank)
+    record = [c for c in _RECORD if c in events.columns]
+    best = F.max_by(F.struct(*record), rank)
     out = w.groupBy("vehicle_id", "window_start_ms", "window_end_ms").agg(best.alias("r"))
-    return out.select("window_start_ms", "window_end_ms", "vehicle_id", *[F.col(f"r.{c}").alias(c) for c in _RECORD]).select(
-        *ARGMAX_COLUMNS
-    )
+    return out.select("window_start_ms", "window_end_ms", "vehicle_id", *[F.col(f"r.{c}").alias(c) for c in record])
 
 
 def hourly_rollup(events: DataFrame) -> DataFrame:

@@ -225,16 +225,23 @@ def run_vehicle_city_argmax_stream(
         events = decode_tag_events(batch).where(F.col("outcome") == "accepted")
         events = events.persist()
         blocks = plan_blocks(events.select("seq"), F.col("seq"), rows_per_block)
+        # A block's rows are sorted in one task, so they carry what decides a window and not the bodies.
+        deciding = ["seq", "vehicle_id", "city_id", "event_time_ms"]
         rows = prefix_scan(
-            events, [Scan("max_before", "max", F.col("event_time_ms"), inclusive=False)], ["seq"], blocks, F.col("seq")
+            events.select(*deciding),
+            [Scan("max_before", "max", F.col("event_time_ms"), inclusive=False)],
+            ["seq"],
+            blocks,
+            F.col("seq"),
         )
         before = F.greatest(F.col("max_before"), F.lit(carried).cast("bigint")) - F.lit(delay_ms)
         rows = with_window(rows, size_ms)
         on_time = rows.where(~(before.isNotNull() & (before >= F.col("window_end_ms") - 1)))
-        candidates = window_argmax(on_time.drop("window_start_ms", "window_end_ms", "max_before"), size_ms)
-        merged = window_argmax(
-            state.load("open", prev).unionByName(candidates).drop("window_start_ms", "window_end_ms"), size_ms
-        ).persist()
+        winners = window_argmax(on_time.select(*deciding), size_ms)
+        same = [F.col(f"event.{c}").eqNullSafe(F.col(f"winner.{c}")) for c in deciding]
+        candidates = events.alias("event").join(winners.alias("winner"), same, "left_semi")
+        still_open = state.load("open", prev).drop("window_start_ms", "window_end_ms")
+        merged = window_argmax(still_open.unionByName(candidates.select(*still_open.columns)), size_ms).persist()
         stats = events.agg(F.max("event_time_ms").alias("m")).first()
         new_max = max([v for v in (carried, stats["m"]) if v is not None], default=None)
         closed = F.lit(False) if new_max is None else (F.col("window_end_ms") - 1 <= F.lit(new_max - delay_ms))
@@ -245,7 +252,10 @@ def run_vehicle_city_argmax_stream(
         merged.unpersist()
         events.unpersist()
 
-    run_available(state, stream_table(spark, source_dir, "tag_feed", max_files_per_trigger), process, checkpoint_dir)
+    # Spark keeps no state store here, so shuffles follow the session's count, which grows with the input, not the cores.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    feed = stream_table(spark, source_dir, "tag_feed", max_files_per_trigger)
+    run_available(state, feed, process, checkpoint_dir, shuffle_partitions=partitions)
 
 
 def read_vehicle_city_argmax_stream(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ a restart in between, one file per micro-batch.  The final result must equal
 the batch query over the whole table.
 """
 
+import json
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from eventide.plans import codes, eventtime, feeds, streams, words
+from eventide.schemas import TABLES
 from eventide.sources import archive as AR
 from eventide.streaming import jobs as J
 from eventide.streaming import sinks as S
@@ -220,3 +223,35 @@ def test_running_counts_need_no_python_on_executors(spark, scratch):
         S.run_available = start
     assert plans and not any("Pandas" in p or "Python" in p for p in plans)
     assert spark_rows(S.read_running_word_count_stream(spark, out)) == spark_rows(words.running_word_count(spark, source))
+
+
+def land_tag_bodies(spark, landing, bodies):
+    """Land made-up tag records, ``(seq, body)``, as one more file of the feed."""
+    rows = [(seq, "tags", 0, seq, None, body and bytearray(body.encode()), datetime(2026, 3, 1)) for seq, body in bodies]
+    spark.createDataFrame(rows, TABLES["tag_feed"]).coalesce(1).write.mode("append").parquet(f"{landing}/tag_feed.parquet")
+
+
+@pytest.mark.parametrize("rows_per_block", [3, 100])
+def test_argmax_finds_winners_without_sorting_bodies(spark, scratch, monkeypatch, rows_per_block):
+    # (seq, vehicle, city, event time): nulls, ties, rows that come twice, late rows, a window open over both batches.
+    first = [(1, 7, 3, 1000), (2, 7, 3, 1000), (2, 7, 3, 1000), (3, None, None, 2000), (4, None, -5, 2500), (5, 8, None, 11_000), (6, 7, 9, 4000)]
+    second = [(7, 8, 1, 12_000), (8, 8, 1, 10_000), (9, 7, 2, 9999), (10, 9, 4, 40_000), (11, 8, 5, 14_000), (12, 9, None, 41_000)]
+    scanned, scan = [], J.prefix_scan
+    monkeypatch.setattr(J, "prefix_scan", lambda df, *a, **k: scanned.append(df.columns) or scan(df, *a, **k))
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    best, newest = {}, None
+    for batch in (first, second):
+        bodies = [(s, json.dumps({"vehicleId": v, "cityId": c, "eventTime": t, "tagName": f"n{s}"})) for s, v, c, t in batch]
+        land_tag_bodies(spark, landing, [*bodies, (90, None), (91, "{}")])
+        J.run_vehicle_city_argmax_stream(spark, landing, out, ckpt, rows_per_block=rows_per_block)
+        for s, v, c, t in batch:
+            start = t // 5000 * 5000
+            if newest is None or newest - 5000 < start + 4999:
+                best[v, start] = max(best.get((v, start), ()), (c is not None, c or 0, s, c, t))
+            newest = max(t, newest or t)
+    got = J.read_vehicle_city_argmax_stream(spark, out).collect()
+    assert len(got) == len(best)
+    assert {(r.vehicle_id, r.window_start_ms): (r.seq, r.city_id, r.event_time_ms, r.tag_name) for r in got} == {
+        k: (s, c, t, f"n{s}") for k, (_, _, s, c, t) in best.items()
+    }
+    assert scanned and not any({"content", "tag_name", "all_tag_ids"} & set(columns) for columns in scanned)
