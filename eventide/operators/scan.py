vehicle_tag_history: sort one row for a tag that comes and ends with a record

Symptom: A busy vehicle's task spilled, as it sorted two rows for each time that a tag was on the vehicle, each with all five columns that order records.
Evidence: Over 11.5 million records (decoded ones repeated ten times with later times), one vehicle with over a million of them took 906 MB in its task and spilled 86 MB.
Fix: The first scan also gives the record after each record, so a tag's end is known where it happens, and a tag on one record is one row. Rows carry their record's number instead of the ordering columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1200 -> 1135 s, shuffle 0.54 -> 0.54 GB, spill 0.18 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 67 -> 66 s, peak JVM execution memory of a task 872 -> 604 MB; at 6 GB of input CPU 6097 -> 5637 s, shuffle 3.55 -> 3.55 GB, spill 7.14 -> 0.00 GB, read 9.49 -> 9.49 GB, longest task 130 -> 129 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 1273 -> 1312 s, shuffle 0.54 -> 0.54 GB, spill 0.18 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 74 -> 76 s, peak JVM execution memory of a task 872 -> 604 MB.

@@ -87,10 +87,11 @@ def plan_blocks(
 
 @dataclass(frozen=True)
 class Scan:
-    """One running aggregate: ``kind`` is ``sum``, ``max`` or ``last``.
+    """One running aggregate: ``kind`` is ``sum``, ``max``, ``last`` or ``next``.
 
     ``last`` is the latest non-null ``value`` in scan order.  ``inclusive``
-    says whether the current row is part of its own running value.
+    says whether the current row is part of its own running value.  ``next`` is
+    the ``value`` of the row after, which must not be null; the last row has none.
     """
 
     out: str
@@ -147,6 +148,8 @@ def prefix_scan(
             expr = F.max(v).over(w)
         elif s.kind == "last":
             expr = F.last(v, ignorenulls=True).over(w)
+        elif s.kind == "next":
+            expr = F.lead(v).over(in_order)
         else:
             raise ValueError(f"unknown scan kind {s.kind}")
         within = within.withColumn(f"_in_{s.out}", expr)
@@ -155,7 +158,7 @@ def prefix_scan(
         return within.withColumnsRenamed({f"_in_{s.out}": s.out for s in scans})
 
     order_struct = F.struct(*order_cols)
-    newest_by = F.min_by if backwards else F.max_by
+    oldest_by, newest_by = (F.max_by, F.min_by) if backwards else (F.min_by, F.max_by)
     summary_aggs = []
     for s in scans:
         v = s.value
@@ -163,6 +166,8 @@ def prefix_scan(
             summary_aggs.append(F.sum(v).alias(f"_bk_{s.out}"))
         elif s.kind == "max":
             summary_aggs.append(F.max(v).alias(f"_bk_{s.out}"))
+        elif s.kind == "next":
+            summary_aggs.append(oldest_by(v, order_struct).alias(f"_bk_{s.out}"))
         else:
             summary_aggs.append(newest_by(v, F.when(v.isNotNull(), order_struct)).alias(f"_bk_{s.out}"))
     # The summary aggregates the input with map-side partial aggregation, so
@@ -171,7 +176,8 @@ def prefix_scan(
     # time; only map-side work upstream (a scan, a parse) runs twice.
     summary = (df if split is True else df.where(split)).groupBy(*part).agg(*summary_aggs)
 
-    w_prev = Window.partitionBy(*keys).orderBy(along(_BLK)).rowsBetween(Window.unboundedPreceding, -1)
+    w_blocks = Window.partitionBy(*keys).orderBy(along(_BLK))
+    w_prev = w_blocks.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for s in scans:
         b = F.col(f"_bk_{s.out}")
@@ -179,6 +185,8 @@ def prefix_scan(
             c = F.sum(b).over(w_prev)
         elif s.kind == "max":
             c = F.max(b).over(w_prev)
+        elif s.kind == "next":
+            c = F.lead(b).over(w_blocks)
         else:
             c = F.last(b, ignorenulls=True).over(w_prev)
         carry_cols.append(c.alias(f"_cy_{s.out}"))

@@ -78,27 +78,38 @@ EVENT_ORDER = ["event_time_ms", "kafka_ts", "kafka_partition", "kafka_offset", "
 def tag_history(events: DataFrame, blocks: Blocks) -> DataFrame:
     """``vehicle_id, tag_id, from_seq, from_ms, to_ms``: from when to when each tag was on a vehicle.
 
-    Comparing a record with the vehicle's record before it gives the tags that
-    came and those that went.  These alternate for a tag, so the change after a
-    start is its end.  Both the record before and the change after come from
-    scans that split busy vehicles by ``blocks`` of event time.  The second finds
-    the changes where the first left them, so only the records are shuffled.
+    Comparing a record with the vehicle's records before and after it gives the
+    tags that came with it and those that end with it.  Most of what is held is a
+    row for each of these, so a tag that does both is one row, and rows carry
+    their record's number instead of all that orders it.  For other tags, the end
+    after a start is its own.  Both scans split busy vehicles by ``blocks`` of
+    event time.  The second finds its rows where the first left them, so only the
+    records are shuffled.
     """
     none = F.array().cast("array<int>")
     records = events.where("vehicle_id is not null").select(
         "vehicle_id", *EVENT_ORDER, F.coalesce("all_tag_ids", none).alias("tags")
     )
     time = F.col("event_time_ms")
-    before = Scan("before", "last", F.col("tags"), inclusive=False)
+    around = [
+        Scan("before", "last", F.col("tags"), inclusive=False),
+        Scan("after", "next", F.struct(time.alias("ms"), "tags")),
+        Scan("nth", "sum", F.lit(1)),
+    ]
     busy = blocks.busy(records, "vehicle_id")
-    seen = prefix_scan(records, [before], EVENT_ORDER, blocks, time, keys=["vehicle_id"], split=busy)
-    came = F.array_except("tags", F.coalesce("before", none))
-    went = F.array_except(F.coalesce("before", none), "tags")
-    label = lambda tags, start: F.transform(tags, lambda t: F.struct(t.alias("tag_id"), F.lit(start).alias("start")))
-    changes = seen.select("vehicle_id", BLOCK, *EVENT_ORDER, F.inline(F.concat(label(came, True), label(went, False))))
-    after = Scan("to_ms", "last", time, inclusive=False)
-    ended = prefix_scan(changes, [after], EVENT_ORDER, blocks, time, keys=["vehicle_id", "tag_id"], backwards=True, split=busy)
-    return ended.where("start").select("vehicle_id", "tag_id", F.col("seq").alias("from_seq"), time.alias("from_ms"), "to_ms")
+    seen = prefix_scan(records, around, EVENT_ORDER, blocks, time, keys=["vehicle_id"], split=busy)
+    came = F.array_except("tags", F.coalesce("before", none)).alias("came")
+    ends = F.array_except("tags", F.coalesce("after.tags", none)).alias("ends")
+    seen = seen.select("vehicle_id", BLOCK, "nth", "seq", time, came, ends, F.col("after.ms").alias("next_ms"))
+    row = lambda start, end_ms: lambda t: F.struct(t.alias("tag_id"), F.lit(start).alias("start"), end_ms.alias("end_ms"))
+    both = F.transform(F.array_intersect("came", "ends"), row(True, F.col("next_ms")))
+    starts = F.transform(F.array_except("came", "ends"), row(True, F.lit(None).cast("bigint")))
+    others = F.transform(F.array_except("ends", "came"), row(False, F.col("next_ms")))
+    changes = seen.select("vehicle_id", BLOCK, "nth", "seq", time, F.inline(F.concat(both, starts, others)))
+    later = Scan("later_ms", "last", F.col("end_ms"), inclusive=False)
+    ended = prefix_scan(changes, [later], ["nth"], blocks, time, keys=["vehicle_id", "tag_id"], backwards=True, split=busy)
+    to = F.coalesce("end_ms", "later_ms").alias("to_ms")
+    return ended.where("start").select("vehicle_id", "tag_id", F.col("seq").alias("from_seq"), time.alias("from_ms"), to)
 
 
 def tag_backlog(history: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Histories, rollups and audits of the feeds, on made-up rows and by the laws they keep."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from eventide.operators import feeds as FD
 from eventide.operators import lookup as L
 from eventide.operators import vehicles as V
 from eventide.operators.dictionary import name_history
-from eventide.operators.scan import plan_blocks
+from eventide.operators.scan import Scan, plan_blocks, prefix_scan
 from eventide.plans import codes, eventtime, feeds
 from tests.conftest import data_root
 
@@ -137,3 +138,55 @@ def test_stored_tag_events_hold_only_what_is_needed(spark):
     backlog = feeds.vehicle_tag_backlog(spark, os.path.join(data_root(), "sf0.001"))
     stored = backlog.inputFiles()
     assert stored and set(spark.read.parquet(*stored).columns) == {"vehicle_id", "all_tag_ids", *V.EVENT_ORDER}
+
+
+def sequential_history(records):
+    """What ``tag_history`` returns, by going through each vehicle's records in order."""
+    found, on, last = [], {}, {}
+    for seq, offset, vehicle, ms, tags, *_ in sorted(records, key=lambda r: (r[3], r[1], r[0])):
+        if vehicle is None:
+            continue
+        now, before = set(tags or ()), last.get(vehicle, set())
+        found += [(vehicle, t, *on.pop((vehicle, t)), ms) for t in before - now]
+        on |= {(vehicle, t): (seq, ms) for t in now - before}
+        last[vehicle] = now
+    return [*found, *((v, t, *start, None) for (v, t), start in on.items())]
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 7, 30, 1000])
+def test_tag_history_of_odd_records(spark, rows_per_block):
+    # Null vehicles and lists, repeated tags, equal times, and records delivered twice.
+    # Null elements, which decoding rejects, only where no vehicle is split.
+    r = random.Random(5)
+    lists = [None, [], [1], [1, 2], [2, 2, 3], [3, None if rows_per_block == 1000 else 4], [1, 2, 3]]
+    records = [(i, i, r.choice([None, 7, 7, 7, 8, 9]), 1000 * r.randrange(40), r.choice(lists), None, None) for i in range(120)]
+    records += [(200 + i, *records[i][1:]) for i in range(0, 120, 9)]
+    events = tag_events(spark, records)
+    got = V.tag_history(events, plan_blocks(events, F.col("event_time_ms"), rows_per_block))
+    key = lambda row: (row[0], row[1] is not None, row[1] or 0, row[2])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(sequential_history(records), key=key)
+
+
+def test_a_tag_on_one_record_is_sorted_as_one_row(spark, monkeypatch):
+    scanned, scan = [], V.prefix_scan
+    monkeypatch.setattr(V, "prefix_scan", lambda df, *a, **k: scanned.append(df) or scan(df, *a, **k))
+    events = tag_events(spark, [(i, i, 7, 1000 * i, [2 * i, 2 * i + 1], None, None) for i in range(10)])
+    got = V.tag_history(events, plan_blocks(events, F.col("event_time_ms"), 100))
+    assert got.count() == 20
+    changes = scanned[1]
+    assert changes.count() == 20
+    assert not {"kafka_ts", "kafka_partition", "kafka_offset"} & set(changes.columns)
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+@pytest.mark.parametrize("rows_per_block", [1, 3, 100])
+def test_next_row_may_be_in_a_later_block(spark, rows_per_block, backwards):
+    df = spark.createDataFrame([(i, "a" if i % 5 else "b") for i in range(12)], "seq long, k string")
+    blocks = plan_blocks(df, F.col("seq"), rows_per_block)
+    after = Scan("after", "next", F.col("seq"))
+    got = prefix_scan(df, [after], ["seq"], blocks, F.col("seq"), keys=["k"], backwards=backwards)
+    expected = []
+    for k in "ab":
+        seqs = sorted((i for i in range(12) if (i % 5 > 0) == (k == "a")), reverse=backwards)
+        expected += [(k, *pair) for pair in zip(seqs, [*seqs[1:], None])]
+    assert rows(got.select("k", "seq", "after"), "k", "seq") == sorted(expected, key=lambda r: r[:2])
